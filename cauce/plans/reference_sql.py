@@ -1,7 +1,12 @@
-"""Reference SQL (DuckDB dialect) stating the result of some jobs over their
-input tables, registered as views under the table names. Each statement sits
-beside the plans as a .sql file named for what it computes; tests compare the
-Spark job with it."""
+"""Reference SQL (DuckDB dialect) stating the result of jobs over their input
+tables, registered as views under the table names (``muestras_calidad``,
+``prestadores_csv``, ``prestadores_api``, ...).
+
+The statements are written independently of the Spark plans, from the rules
+alone, and tests compare each job with its statement. Shared parts live in
+.sql files beside this module, named for what they compute; this module
+assembles complete statements from them.
+"""
 
 from __future__ import annotations
 
@@ -9,13 +14,181 @@ from pathlib import Path
 
 _HERE = Path(__file__).parent
 
-# Job name -> SQL file computing the same rows.
-SQL_FILES: dict[str, str] = {}
+FOLD_FROM = "ÁÉÍÓÚÄËÏÖÜáéíóúäëïöüÑñ"
+FOLD_TO = "AEIOUAEIOUaeiouaeiouNn"
 
 
 def read_sql(file_name: str) -> str:
-    return (_HERE / file_name).read_text()
+    """A .sql file of this folder without its leading comment lines."""
+    lines = (_HERE / file_name).read_text().splitlines()
+    return "\n".join(ln for ln in lines if not ln.startswith("--"))
+
+
+def _annotated() -> str:
+    return f"annotated AS ({read_sql('water_quality_rows.sql')})"
+
+
+_PARSED_COLS = "fila, departamento, municipio, fecha_muestra, parametro, valor, unidad, nombre_punto, latitud, longitud"
+_CLEAN_COLS = "departamento, municipio, fecha_muestra, parametro, valor, unidad, nombre_punto, latitud, longitud"
+
+
+def _clean_prefix() -> str:
+    return (f"WITH {_annotated()},\nparsed AS (SELECT {_PARSED_COLS} FROM annotated WHERE motivo IS NULL),\n"
+            f"{read_sql('clean_water_quality.sql')}")
+
+
+def _merge_prefix(fold: bool = False) -> str:
+    body = read_sql("lenient_provider_merge.sql")
+    place = (lambda x: f"translate({x}, '{FOLD_FROM}', '{FOLD_TO}')") if fold else (lambda x: x)
+    for c in ("departamento_prestacion", "departamento_domicilio", "municipio_prestacion", "municipio_domicilio"):
+        body = body.replace(f"PLACE({c})", place(c))
+    return f"WITH {body}"
+
+
+def _quality_dim() -> str:
+    return """dim AS (
+  SELECT departamento, municipio, max(fecha_muestra) AS fecha_ult_muestra,
+    CASE WHEN NOT bool_or(upper(parametro) LIKE '%PH%') THEN 'SIN_DATO'
+         WHEN coalesce(bool_or(upper(parametro) LIKE '%PH%' AND (valor < 0 OR valor > 14)), false) THEN 'ALERTA'
+         ELSE 'OK' END AS estado_ph,
+    CASE WHEN NOT bool_or(upper(parametro) LIKE '%CLORO%') THEN 'SIN_DATO'
+         WHEN coalesce(bool_or(upper(parametro) LIKE '%CLORO%' AND (valor < 0 OR valor > 5)), false) THEN 'ALERTA'
+         ELSE 'OK' END AS estado_cloro,
+    CAST(count(DISTINCT coalesce(nombre_punto, chr(0))) AS BIGINT) AS puntos_monitoreo,
+    CAST(count(*) AS BIGINT) AS mediciones,
+    CAST(count(DISTINCT parametro) AS BIGINT) AS parametros_distintos
+  FROM clean GROUP BY departamento, municipio)"""
+
+
+def _provision() -> str:
+    return """norm AS (
+  SELECT upper(trim(coalesce(departamento, ''))) AS departamento, upper(trim(coalesce(municipio, ''))) AS municipio,
+         provider_id, upper(trim(coalesce(servicio, ''))) AS servicio, upper(trim(coalesce(estado, ''))) AS estado
+  FROM merged),
+provision AS (
+  SELECT departamento, municipio,
+    CAST(count(DISTINCT provider_id) AS BIGINT) AS total_prestadores,
+    CAST(count(DISTINCT CASE WHEN servicio LIKE '%ACUED%' THEN provider_id END) AS BIGINT) AS acueducto_total,
+    CAST(count(DISTINCT CASE WHEN servicio LIKE '%ALCANT%' THEN provider_id END) AS BIGINT) AS alcantarillado_total,
+    CAST(count(DISTINCT CASE WHEN servicio LIKE '%ASEO%' THEN provider_id END) AS BIGINT) AS aseo_total,
+    CAST(count(DISTINCT CASE WHEN estado LIKE '%OPER%' THEN provider_id END) AS BIGINT) AS operativos_total,
+    CAST(count(DISTINCT CASE WHEN estado LIKE '%SUSP%' THEN provider_id END) AS BIGINT) AS suspendidos_total
+  FROM norm GROUP BY departamento, municipio)"""
+
+
+def _lower_median(value: str, table: str, keys: str) -> str:
+    """Rows (keys, med) with the ceil(n/2)-th smallest non-NULL value."""
+    return f"""(SELECT {keys}, {value} AS med FROM (
+      SELECT {keys}, {value}, row_number() OVER (PARTITION BY {keys} ORDER BY {value}) AS rn,
+             count(*) OVER (PARTITION BY {keys}) AS n
+      FROM {table} WHERE {value} IS NOT NULL) WHERE rn = CAST(ceil(n / 2.0) AS BIGINT))"""
 
 
 def reference_queries() -> dict[str, str]:
-    return {job: read_sql(f) for job, f in SQL_FILES.items()}
+    """Job name -> DuckDB statement returning the same rows."""
+    q: dict[str, str] = {}
+    q["parse_measurement_rows"] = f"WITH {_annotated()} SELECT {_PARSED_COLS} FROM annotated WHERE motivo IS NULL"
+    q["measurement_rejects"] = f"""WITH {_annotated()},
+ranked AS (SELECT fila, row_number() OVER (PARTITION BY departamento, municipio, parametro, fecha_muestra,
+                                           nombre_punto ORDER BY fila) AS rn
+           FROM annotated WHERE motivo IS NULL)
+SELECT fila, motivo FROM annotated WHERE motivo IS NOT NULL
+UNION ALL SELECT fila, 'duplicado' FROM ranked WHERE rn > 1"""
+    q["clean_measurements"] = f"{_clean_prefix()}\nSELECT {_CLEAN_COLS} FROM clean"
+    q["imputation_summary"] = f"""{_clean_prefix()}
+SELECT parametro, CAST(count(*) AS BIGINT) AS filas,
+       CAST(count(*) FILTER (WHERE unidad_imputada) AS BIGINT) AS unidad_imputada,
+       CAST(count(*) FILTER (WHERE valor_origen = 1) AS BIGINT) AS valor_imputado_departamento,
+       CAST(count(*) FILTER (WHERE valor_origen = 2) AS BIGINT) AS valor_imputado_parametro,
+       CAST(count(*) FILTER (WHERE valor_origen IS NULL) AS BIGINT) AS valor_nulo
+FROM clean GROUP BY parametro"""
+    q["build_dim_calidad_geo"] = f"{_clean_prefix()},\n{_quality_dim()}\nSELECT * FROM dim"
+    q["department_quality_summary"] = f"""{_clean_prefix()},
+{_quality_dim()}
+SELECT departamento, CAST(count(*) AS BIGINT) AS municipios,
+  CAST(count(*) FILTER (WHERE estado_ph = 'OK') AS BIGINT) AS ph_ok,
+  CAST(count(*) FILTER (WHERE estado_ph = 'ALERTA') AS BIGINT) AS ph_alerta,
+  CAST(count(*) FILTER (WHERE estado_ph = 'SIN_DATO') AS BIGINT) AS ph_sin_dato,
+  CAST(count(*) FILTER (WHERE estado_cloro = 'OK') AS BIGINT) AS cloro_ok,
+  CAST(count(*) FILTER (WHERE estado_cloro = 'ALERTA') AS BIGINT) AS cloro_alerta,
+  CAST(count(*) FILTER (WHERE estado_cloro = 'SIN_DATO') AS BIGINT) AS cloro_sin_dato
+FROM dim GROUP BY departamento"""
+    q["calidad_daily_agg"] = f"""{_clean_prefix()},
+meds AS {_lower_median('valor', 'clean', 'departamento, municipio, fecha_muestra, parametro')},
+units AS (
+  SELECT departamento, municipio, fecha_muestra, parametro, unidad FROM (
+    SELECT *, row_number() OVER (PARTITION BY departamento, municipio, fecha_muestra, parametro
+                                 ORDER BY c DESC, unidad) AS rn
+    FROM (SELECT departamento, municipio, fecha_muestra, parametro, unidad, count(*) AS c FROM clean
+          WHERE unidad IS NOT NULL AND trim(unidad) <> '' GROUP BY ALL)) WHERE rn = 1),
+groups AS (SELECT DISTINCT departamento, municipio, fecha_muestra, parametro FROM clean)
+SELECT g.departamento, g.municipio, g.fecha_muestra, g.parametro, m.med AS valor_mediana, u.unidad AS unidad_moda
+FROM groups g
+LEFT JOIN meds m USING (departamento, municipio, fecha_muestra, parametro)
+LEFT JOIN units u USING (departamento, municipio, fecha_muestra, parametro)"""
+    q["monthly_parameter_trend"] = f"""{_clean_prefix()},
+m AS (SELECT *, date_trunc('month', fecha_muestra)::DATE AS mes FROM clean),
+meds AS {_lower_median('valor', 'm', 'departamento, parametro, mes')}
+SELECT departamento, parametro, mes, CAST(count(*) AS BIGINT) AS lecturas,
+       CAST(count(DISTINCT municipio) AS BIGINT) AS municipios, avg(valor) AS valor_promedio,
+       any_value(meds.med) AS valor_mediana
+FROM m LEFT JOIN meds USING (departamento, parametro, mes) GROUP BY departamento, parametro, mes"""
+    q["municipality_coordinates"] = f"""{_clean_prefix()}
+SELECT departamento, municipio, avg(latitud) AS latitud_media, avg(longitud) AS longitud_media,
+       CAST(count(*) AS BIGINT) AS lecturas, CAST(count(DISTINCT coalesce(nombre_punto, chr(0))) AS BIGINT) AS puntos
+FROM clean WHERE latitud IS NOT NULL AND longitud IS NOT NULL GROUP BY departamento, municipio"""
+    q["point_latest_reading"] = f"""{_clean_prefix()}
+SELECT departamento, municipio, nombre_punto, parametro, fecha_muestra, valor, unidad FROM (
+  SELECT *, row_number() OVER (PARTITION BY departamento, municipio, nombre_punto, parametro
+                               ORDER BY fecha_muestra DESC) AS rn
+  FROM clean WHERE nombre_punto IS NOT NULL) WHERE rn = 1"""
+    q["late_arrival_report"] = f"""WITH {_annotated()}
+SELECT archivo, CAST(count(*) AS BIGINT) AS filas,
+  CAST(count(fecha_muestra) AS BIGINT) AS con_fecha,
+  CAST(count(*) FILTER (WHERE fecha_muestra IS NOT NULL
+                        AND recibido > CAST(fecha_muestra + INTERVAL 31 DAY AS TIMESTAMP)) AS BIGINT) AS tardias,
+  CAST(max(date_diff('day', fecha_muestra, CAST(recibido AS DATE))) AS INTEGER) AS max_retraso_dias
+FROM annotated GROUP BY archivo"""
+    q["merge_providers_lenient"] = f"{_merge_prefix()}\nSELECT * FROM merged"
+    q["merge_providers_folded"] = f"{_merge_prefix(fold=True)}\nSELECT * FROM merged"
+    q["build_dim_prestacion_geo"] = f"{_merge_prefix()},\n{_provision()}\nSELECT * FROM provision"
+    q["operating_share"] = f"""{_merge_prefix()},
+{_provision()}
+SELECT departamento, municipio, total_prestadores,
+  CASE WHEN total_prestadores <> 0 THEN 100.0 * operativos_total / total_prestadores END AS pct_operativos,
+  CASE WHEN total_prestadores <> 0 THEN 100.0 * suspendidos_total / total_prestadores END AS pct_suspendidos
+FROM provision"""
+    q["providers_by_service"] = f"""{_merge_prefix()}
+SELECT departamento, municipio, servicio, CAST(count(DISTINCT provider_id) AS BIGINT) AS prestadores
+FROM merged GROUP BY departamento, municipio, servicio"""
+    q["provider_key_collisions"] = f"""{_merge_prefix()}
+SELECT provider_id, CAST(count(DISTINCT nombre) AS BIGINT) AS nombres, CAST(count(*) AS BIGINT) AS filas,
+       min(nombre) AS nombre_min, max(nombre) AS nombre_max
+FROM merged GROUP BY provider_id HAVING count(DISTINCT nombre) >= 2"""
+    q["department_spelling_audit"] = f"""WITH raw AS (
+  SELECT departamento AS d FROM muestras_calidad
+  UNION ALL SELECT departamento_prestacion FROM prestadores_csv
+  UNION ALL SELECT departamento_prestacion FROM prestadores_api),
+counted AS (SELECT d, CAST(count(*) AS BIGINT) AS filas FROM raw WHERE d IS NOT NULL GROUP BY d)
+SELECT d AS departamento_crudo,
+  nullif(upper(trim(translate(d, '{FOLD_FROM}', '{FOLD_TO}'))), '') AS normalizado,
+  coalesce(nullif(upper(trim(translate(d, '{FOLD_FROM}', '{FOLD_TO}'))), '') IN ('AMAZONAS', 'ANTIOQUIA', 'ARAUCA',
+    'ATLANTICO', 'BOLIVAR', 'BOYACA', 'CALDAS', 'CAQUETA', 'CASANARE', 'CAUCA', 'CESAR', 'CHOCO', 'CORDOBA',
+    'CUNDINAMARCA', 'GUAINIA', 'GUAJIRA', 'GUAVIARE', 'HUILA', 'MAGDALENA', 'META', 'NARINO', 'NORTE DE SANTANDER',
+    'PUTUMAYO', 'QUINDIO', 'RISARALDA', 'SAN ANDRES Y PROVIDENCIA', 'SANTANDER', 'SUCRE', 'TOLIMA',
+    'VALLE DEL CAUCA', 'VAUPES', 'VICHADA', 'BOGOTA D.C.'), false) AS en_catalogo,
+  filas
+FROM counted"""
+    q["null_patterns"] = """SELECT
+  CASE WHEN nombre IS NULL THEN '1' ELSE '0' END || CASE WHEN departamento_prestacion IS NULL THEN '1' ELSE '0' END
+  || CASE WHEN municipio_prestacion IS NULL THEN '1' ELSE '0' END
+  || CASE WHEN departamento_domicilio IS NULL THEN '1' ELSE '0' END
+  || CASE WHEN municipio_domicilio IS NULL THEN '1' ELSE '0' END || CASE WHEN servicio IS NULL THEN '1' ELSE '0' END
+  || CASE WHEN estado IS NULL THEN '1' ELSE '0' END || CASE WHEN clasificacion IS NULL THEN '1' ELSE '0' END AS patron,
+  CAST(count(*) AS BIGINT) AS filas
+FROM prestadores_api GROUP BY patron"""
+    q["duplicate_rows"] = """SELECT nit, nombre, departamento_prestacion, municipio_prestacion, departamento_domicilio,
+  municipio_domicilio, servicio, estado, clasificacion, direccion, telefono, email, tipo_inscripcion,
+  representante_legal, CAST(count(*) - 1 AS BIGINT) AS copias
+FROM prestadores_csv GROUP BY ALL HAVING count(*) > 1"""
+    return q
