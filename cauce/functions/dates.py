@@ -22,12 +22,13 @@ def parse_sample_date(c: str | Column) -> Column:
       * ``M/d/yyyy`` (month first).
     Impossible calendar dates (``31/02/2020``) give NULL. A shape guard runs
     before each parser so that a permissive parser never accepts a partial
-    match such as a bare year.
+    match such as a bare year. The shapes exclude each other, so the order
+    of the attempts (most frequent first) does not change the result.
     """
     s = F.trim(col_of(c))
     spaced = F.regexp_replace(s, " +", " ")
     long_form = F.when(
-        spaced.rlike(r"^\d{4} [A-Za-z]{3} \d{1,2} \d{1,2}:\d{2}:\d{2} [AaPp][Mm]$"),
+        s.rlike(r"^\d{4} +[A-Za-z]{3} +\d{1,2} +\d{1,2}:\d{2}:\d{2} +[AaPp][Mm]$"),
         F.to_date(F.try_to_timestamp(spaced, F.lit("yyyy MMM dd hh:mm:ss a"))),
     )
     iso = F.when(
@@ -37,7 +38,7 @@ def parse_sample_date(c: str | Column) -> Column:
     slashed = F.when(s.rlike(r"^\d{4}/\d{2}/\d{2}$"), F.try_to_date(s, "yyyy/MM/dd"))
     compact = F.when(s.rlike(r"^\d{8}$"), F.try_to_date(s, "yyyyMMdd"))
     month_first = F.when(s.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$"), F.try_to_date(s, "M/d/yyyy"))
-    return F.coalesce(long_form, iso, slashed, compact, month_first)
+    return F.coalesce(iso, long_form, month_first, slashed, compact)
 
 
 def in_date_range(c: str | Column, start: dt.date, as_of: dt.date) -> Column:

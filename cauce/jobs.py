@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cauce.operators import profiling as P
+from cauce.plans import anomalies as AN
 from cauce.plans import entities as EN
 from cauce.plans import gate as GT
+from cauce.plans import incremental as IN
 from cauce.plans import geography as G
 from cauce.plans import measurement_reports as MR
 from cauce.plans import measurements as M
@@ -28,10 +30,12 @@ from cauce.plans import providers as PR
 from cauce.plans import quality_dimension as Q
 from cauce.plans import rules
 from cauce.plans import star as ST
+from cauce.plans import warehouse as WH
 from cauce.session import materialize, run_folder
 from cauce.sources import api_pages as AP
 from cauce.sources import csv_lines as CL
 from cauce.sources.tables import read_table
+from cauce.streaming import measurements as SM
 
 
 def _samples(spark: SparkSession, folder: str) -> DataFrame:
@@ -426,3 +430,85 @@ def ingest_provider_csv(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_provider_api(spark: SparkSession, folder: str) -> DataFrame:
     """Provider staging records from recorded API pages."""
     return AP.read_api_pages(read_table(spark, folder, "paginas_api"))
+
+
+# --- warehouse run, refreshes and views ----------------------------------------------------
+
+def build_warehouse(spark: SparkSession, folder: str, as_of: dt.date = rules.DEFAULT_AS_OF,
+                    warehouse: str | None = None, run_id: str | None = None) -> DataFrame:
+    """The daily run: clean, gate, build and upsert the dimensions, backfill
+    and validate geography, publish all tables together. Returns the
+    geography joined to the provision and water-quality dimensions."""
+    warehouse = warehouse or run_folder(spark, "warehouse")
+    return WH.build_warehouse(spark, _csv(spark, folder), _api(spark, folder), _samples(spark, folder),
+                              read_table(spark, folder, "prestadores_previos"), warehouse, as_of, run_id)
+
+
+def publish_preview_views(spark: SparkSession, folder: str, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
+    """Register the preview views and return the water-quality preview."""
+    clean = materialize(clean_measurements(spark, folder, as_of))
+    WH.publish_preview_views(merge_providers_lenient(spark, folder), clean)
+    return spark.table("v_clean_calidad_preview")
+
+
+def incremental_measurement_refresh(spark: SparkSession, folder: str, as_of: dt.date = rules.DEFAULT_AS_OF,
+                                    state: str | None = None, files_per_refresh: int | None = None) -> DataFrame:
+    """Refresh the clean water-quality table delivery by delivery; returns
+    the clean table after every pending delivery is processed."""
+    state = state or run_folder(spark, "incremental")
+    IN.refresh(spark, _samples(spark, folder), state, as_of, files_per_refresh)
+    return IN.current_clean(spark, state)
+
+
+def learned_reading_anomalies(spark: SparkSession, folder: str, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
+    """Anomaly score of every clean reading against its parameter, place and season."""
+    clean = materialize(clean_measurements(spark, folder, as_of))
+    return AN.score_readings(clean)
+
+
+# --- streaming ----------------------------------------------------------------------------------
+
+def _stream_source(spark: SparkSession, folder: str) -> DataFrame:
+    return SM.measurement_stream(spark, folder, pattern="muestras_calidad.parquet")
+
+
+def _run_to_end(query) -> None:
+    query.awaitTermination()
+    if query.exception():
+        raise query.exception()
+
+
+def stream_measurement_ingest(spark: SparkSession, folder: str, as_of: dt.date = rules.DEFAULT_AS_OF,
+                              out_dir: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Stream the measurement rows, append one row per sample key; returns
+    the output table once everything available has arrived."""
+    base = run_folder(spark, "streams", "ingest")
+    out_dir, checkpoint = out_dir or f"{base}/out", checkpoint or f"{base}/checkpoint"
+    _run_to_end(SM.start_ingest(_stream_source(spark, folder), out_dir, checkpoint, as_of))
+    return SM.read_ingested(spark, out_dir)
+
+
+def stream_daily_sample_counts(spark: SparkSession, folder: str, as_of: dt.date = rules.DEFAULT_AS_OF,
+                               out_dir: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Streaming on-time sample counts per municipality, parameter and day."""
+    base = run_folder(spark, "streams", "daily_counts")
+    out_dir, checkpoint = out_dir or f"{base}/out", checkpoint or f"{base}/checkpoint"
+    _run_to_end(SM.start_daily_counts(_stream_source(spark, folder), out_dir, checkpoint, as_of))
+    result = SM.read_latest(spark, out_dir)
+    if result is None:
+        return spark.createDataFrame([], "departamento string, municipio string, parametro string, "
+                                         "fecha_muestra date, muestras long, puntos long")
+    return result.select(*SM.DAILY_KEYS, "muestras", "puntos")
+
+
+def stream_quality_alerts(spark: SparkSession, folder: str, as_of: dt.date = rules.DEFAULT_AS_OF,
+                          out_dir: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Streaming pH and chlorine alerts per municipality, day and family."""
+    base = run_folder(spark, "streams", "alerts")
+    out_dir, checkpoint = out_dir or f"{base}/out", checkpoint or f"{base}/checkpoint"
+    _run_to_end(SM.start_quality_alerts(_stream_source(spark, folder), out_dir, checkpoint, as_of))
+    result = SM.read_latest(spark, out_dir)
+    if result is None:
+        return spark.createDataFrame([], "departamento string, municipio string, familia string, fecha_muestra date, "
+                                         "primera_llegada timestamp_ntz, lecturas long, peor_valor double")
+    return result.select(*SM.ALERT_KEYS, "primera_llegada", "lecturas", "peor_valor")

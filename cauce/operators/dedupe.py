@@ -35,3 +35,15 @@ def duplicate_losers(df: DataFrame, keys: Sequence[str], order_by: Sequence[str
     winners = df.groupBy(*keys).agg(F.min_by(F.struct(*[F.col(c) for c in id_cols]), order).alias("_w"))
     winners = winners.select(*[F.col(f"_w.{c}").alias(c) for c in id_cols])
     return df.join(winners, list(id_cols), "left_anti")
+
+
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """Keep each row's computed columns from being recomputed by later filters.
+
+    Catalyst pushes a filter below the projection that computes its columns
+    by substituting their expressions, so an expensive parser referenced by a
+    filter runs again for every reference. Passing the rows through a
+    one-element ``inline`` makes the columns generator output, which filters
+    cannot be pushed beneath; each expression then runs once per row.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from cauce.functions.dates import parse_sample_date
 from cauce.functions.numbers import extract_number, to_double_strict
 from cauce.functions.text import normalize_name, trimmed
-from cauce.operators.dedupe import dedupe_by_key, duplicate_losers
+from cauce.operators.dedupe import dedupe_by_key, duplicate_losers, evaluate_once
 from cauce.operators.impute import impute_median, impute_mode
 from cauce.plans import rules
 from cauce.session import materialize
@@ -91,7 +91,8 @@ def annotate_measurements(raw: DataFrame, as_of: dt.date = rules.DEFAULT_AS_OF)
         .when(~fecha.between(F.lit(rules.FIRST_SAMPLE_DATE), F.lit(as_of)), F.lit("fecha_fuera_de_rango"))
         .when(~dep.isin(*rules.DEPARTMENTS), F.lit("departamento_fuera_de_catalogo"))
     )
-    return parsed.withColumn("valor", plausible_value(par, F.col("valor_leido"))).withColumn("motivo", motivo)
+    out = parsed.withColumn("valor", plausible_value(par, F.col("valor_leido"))).withColumn("motivo", motivo)
+    return evaluate_once(out)
 
 
 def parse_measurement_rows(raw: DataFrame, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
