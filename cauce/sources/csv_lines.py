@@ -25,8 +25,8 @@ from pyspark.sql.types import ArrayType, StringType
 
 from cauce.plans import rules
 
-# A token no delivered field can contain: it keeps empty fields as '' when
-# parsing, so that an empty surplus field still counts as a field.
+# A token no delivered field can contain, so that the parser itself never
+# turns a field into NULL; NA tokens are applied afterwards.
 _NO_NULL = "\u0000\u0001no-null\u0001\u0000"
 _BOM = b"\xef\xbb\xbf"
 
@@ -72,8 +72,12 @@ def read_csv_lines(lines: DataFrame, columns: Sequence[str], max_fields: int = 6
     """
     decoded = decode_files(lines)
     width = max_fields + 1
-    fields = decoded.select("archivo", "numero", _split(F.col("texto"), width).alias("f"))
-    n_fields = F.size(F.filter("f", lambda x: x.isNotNull()))
+    # Fields are counted from the separators outside quoted runs, so an empty
+    # surplus field still makes a line too long.
+    unquoted = F.regexp_replace(F.col("texto"), r'"([^"]|"")*"', "")
+    fields = decoded.select("archivo", "numero", _split(F.col("texto"), width).alias("f"),
+                            F.size(F.split(unquoted, ",", -1)).alias("_n"))
+    n_fields = F.col("_n")
     headers = fields.where(F.col("numero") == 1).select(
         "archivo", _normalize_headers(F.filter("f", lambda x: x.isNotNull())).alias("h"))
     positions = headers.select("archivo", F.size("h").alias("_width"),

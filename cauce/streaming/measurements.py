@@ -11,7 +11,8 @@ checkpoint folder, so a stopped query resumes where it stopped.
   output folder is named by its batch id and overwritten on replay, so a
   restart neither loses nor repeats rows.
 * :func:`start_daily_counts` counts on-time samples per municipality,
-  parameter and day in a stateful aggregation with an event-time watermark.
+  parameter and day in a stateful aggregation; rows received more than the
+  on-time bound after their sample day are ignored.
 * :func:`start_quality_alerts` keeps one alert per municipality, day and
   parameter family with an out-of-range pH or chlorine reading.
 
@@ -35,11 +36,11 @@ from cauce.plans import rules
 # Marker standing for an unnamed monitoring point inside a set of points.
 _NO_POINT = "\u0000"
 
-# Event-time delay of the aggregations: a sample day's state closes once a
-# sample dated this much later has arrived. It exceeds the on-time bound, so
-# an on-time row is only dropped if a sample dated more than a month after
-# its arrival came earlier.
-WATERMARK_DELAY = "62 days"
+# The lateness bound is a per-row rule comparing arrival time with the
+# sample day, so it does not depend on arrival order. A watermark on the
+# sample day cannot evict state safely: samples dated after their own arrival
+# push it past days that can still receive on-time rows. Aggregation state is
+# therefore kept per key (one small row per output row) in the checkpoint.
 
 
 def measurement_stream(spark: SparkSession, source_dir: str, pattern: str | None = None,
@@ -130,10 +131,6 @@ def read_latest(spark: SparkSession, out_dir: str) -> DataFrame | None:
     return _latest_version(spark, out_dir)
 
 
-def _event_time(df: DataFrame) -> DataFrame:
-    return df.withColumn("_dia", F.col("fecha_muestra").cast("timestamp"))
-
-
 DAILY_KEYS = ["departamento", "municipio", "parametro", "fecha_muestra"]
 
 
@@ -145,8 +142,7 @@ def start_daily_counts(stream: DataFrame, out_dir: str, checkpoint: str, as_of:
     rows = _accepted(stream, as_of)
     deadline = F.to_timestamp_ntz(F.date_add("fecha_muestra", on_time_days).cast("string"))
     on_time = rows.where(F.col("recibido") <= deadline)
-    agg = (_event_time(on_time).withWatermark("_dia", WATERMARK_DELAY)
-           .groupBy(*DAILY_KEYS, "_dia")
+    agg = (on_time.groupBy(*DAILY_KEYS)
            .agg(F.count(F.lit(1)).alias("muestras"),
                 F.collect_set(F.coalesce(F.col("nombre_punto"), F.lit(_NO_POINT))).alias("_puntos")))
     out = agg.select(*DAILY_KEYS, "muestras", F.size("_puntos").cast("long").alias("puntos"))
@@ -174,8 +170,7 @@ def start_quality_alerts(stream: DataFrame, out_dir: str, checkpoint: str, as_of
     alerting = rows.withColumn("familia", fam).where(
         F.col("familia").isNotNull() & v.isNotNull() & ((v < lo) | (v > hi)))
     alerting = alerting.withColumn("_dist", F.greatest(lo - v, v - hi))
-    agg = (_event_time(alerting).withWatermark("_dia", WATERMARK_DELAY)
-           .groupBy(*ALERT_KEYS, "_dia")
+    agg = (alerting.groupBy(*ALERT_KEYS)
            .agg(F.min("recibido").alias("primera_llegada"), F.count(F.lit(1)).alias("lecturas"),
                 F.min_by("valor_leido", F.struct(-F.col("_dist"), F.col("valor_leido"))).alias("peor_valor")))
     out = agg.select(*ALERT_KEYS, "primera_llegada", "lecturas", "peor_valor")
