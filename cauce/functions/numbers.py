@@ -45,19 +45,16 @@ def parse_number_like(c: str | Column) -> Column:
     is_pct = s.endswith("%")
     body = F.when(is_pct, s.substr(F.lit(1), F.length(s) - 1)).otherwise(s)
     kept = F.regexp_replace(body, r"[^0-9,.\-]", "")
-    has_comma = kept.contains(",")
-    has_dot = kept.contains(".")
-    # The comma is the decimal mark when no dot follows the last comma.
-    comma_is_decimal = kept.rlike(r",[^.]*$")
+    # Distance of the last comma and of the last dot from the end (0: absent).
+    last_comma = F.locate(",", F.reverse(kept))
+    last_dot = F.locate(".", F.reverse(kept))
+    comma_is_decimal = (last_dot == 0) | ((last_comma > 0) & (last_comma < last_dot))
     unified = (
-        F.when(has_comma & has_dot & comma_is_decimal,
-               F.regexp_replace(F.regexp_replace(kept, r"\.", ""), ",", "."))
-        .when(has_comma & has_dot, F.regexp_replace(kept, ",", ""))
-        .when(has_comma, F.regexp_replace(kept, ",", "."))
+        F.when((last_comma > 0) & comma_is_decimal, F.translate(F.translate(kept, ".", ""), ",", "."))
+        .when(last_comma > 0, F.translate(kept, ",", ""))
         .otherwise(kept)
     )
-    valid = unified.rlike(r"^-?\d*\.?\d*$") & unified.rlike(r"\d")
-    value = F.when(valid & (s != ""), unified.try_cast("double"))
+    value = F.when(unified.rlike(r"^-?(\d+\.?\d*|\.\d+)$"), unified.try_cast("double"))
     return F.when(is_pct, value / 100.0).otherwise(value)
 
 

@@ -34,12 +34,12 @@ from cauce.plans import warehouse as WH
 from cauce.session import materialize, run_folder
 from cauce.sources import api_pages as AP
 from cauce.sources import csv_lines as CL
-from cauce.sources.tables import read_table
+from cauce.sources.tables import read_table, spread
 from cauce.streaming import measurements as SM
 
 
 def _samples(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "muestras_calidad")
+    return spread(read_table(spark, folder, "muestras_calidad"))
 
 
 # --- measurements -----------------------------------------------------------
@@ -196,7 +196,7 @@ def build_dim_geo(spark: SparkSession, folder: str, as_of: dt.date = rules.DEFAU
 def geo_key_validation(spark: SparkSession, folder: str, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
     """Places added to a provider-only geography so that the three geographic
     dimensions have no orphan; fails if an orphan remains."""
-    merged = merge_providers_lenient(spark, folder)
+    merged = materialize(merge_providers_lenient(spark, folder))
     clean = clean_measurements(spark, folder, as_of)
     base = G.conformed_places(merged)
     children = [("dim_prestadores", RP.build_dim_prestadores(merged, read_table(spark, folder, "prestadores_previos"))),
@@ -227,7 +227,7 @@ def sampled_without_provider(spark: SparkSession, folder: str, as_of: dt.date =
 
 def coverage_gaps(spark: SparkSession, folder: str, as_of: dt.date = rules.DEFAULT_AS_OF, dias: int = 90) -> DataFrame:
     """Municipalities without a recent sample, including those never sampled."""
-    clean = clean_measurements(spark, folder, as_of)
+    clean = materialize(clean_measurements(spark, folder, as_of))
     dim_geo = G.build_dim_geo(merge_providers_lenient(spark, folder), clean)
     return G.coverage_gaps(dim_geo, Q.quality_by_geo(clean), as_of, dias)
 
@@ -278,7 +278,9 @@ def approx_parameter_quantiles(spark: SparkSession, folder: str, as_of: dt.date
 
 def quality_gate(spark: SparkSession, folder: str, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
     """The twelve gate metrics over the clean tables (report only, no raise)."""
-    return GT.quality_gate(merge_providers_lenient(spark, folder), clean_measurements(spark, folder, as_of), as_of)
+    merged = materialize(merge_providers_lenient(spark, folder))
+    clean = materialize(clean_measurements(spark, folder, as_of))
+    return GT.quality_gate(merged, clean, as_of)
 
 
 def run_expectation_suite(spark: SparkSession, folder: str, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
@@ -320,7 +322,7 @@ def infer_numeric_columns(spark: SparkSession, folder: str, min_ratio: float = 0
 
 def describe_table(spark: SparkSession, folder: str) -> DataFrame:
     """Descriptive statistics of the delivered water-quality columns."""
-    m, _ = PF.numeric_measurements(_samples(spark, folder))
+    m, _ = PF.numeric_measurements(_samples(spark, folder), keep_text=True)
     return P.describe_table(m)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from cauce.functions.numbers import parse_number_like
 from cauce.operators import profiling as P
 from cauce.plans import rules
+from cauce.session import materialize
 
 
 def delivered_measurements(samples: DataFrame) -> DataFrame:
@@ -22,12 +23,18 @@ def delivered_measurements(samples: DataFrame) -> DataFrame:
     return samples.select(*rules.MEASUREMENT_CSV_COLUMNS)
 
 
-def numeric_measurements(samples: DataFrame, min_ratio: float = 0.7) -> tuple[DataFrame, list[str]]:
+def numeric_measurements(samples: DataFrame, min_ratio: float = 0.7,
+                         keep_text: bool = False) -> tuple[DataFrame, list[str]]:
     """The delivered measurement columns with the mostly-numeric ones
-    converted, and the names of the converted columns."""
+    converted, and the names of the converted columns.
+
+    The converted columns are checkpointed once, because every profile reads
+    them several times and the number rule is the costly part; text columns
+    are kept only when ``keep_text`` asks for them."""
     converted, report = P.infer_numeric_columns(delivered_measurements(samples), min_ratio=min_ratio)
     numeric = [c for c in rules.MEASUREMENT_CSV_COLUMNS if c in set(P.numeric_columns(converted))]
-    return converted, numeric
+    cols = list(rules.MEASUREMENT_CSV_COLUMNS) if keep_text else numeric
+    return materialize(converted.select(*cols)), numeric
 
 
 def registry_without_position(csv: DataFrame) -> DataFrame:

@@ -191,4 +191,78 @@ FROM prestadores_api GROUP BY patron"""
   municipio_domicilio, servicio, estado, clasificacion, direccion, telefono, email, tipo_inscripcion,
   representante_legal, CAST(count(*) - 1 AS BIGINT) AS copias
 FROM prestadores_csv GROUP BY ALL HAVING count(*) > 1"""
+    reports = """reports AS (
+  SELECT provider_id, coalesce(lower(trim(servicio)), 'acueducto') AS servicio, fecha, min(upper(trim(estado))) AS estado
+  FROM servicio_stage
+  WHERE provider_id IS NOT NULL AND provider_id <> '' AND fecha IS NOT NULL AND estado IS NOT NULL
+  GROUP BY ALL)"""
+    q["provider_status_history"] = f"""WITH {reports},
+marked AS (SELECT *, CASE WHEN lag(estado) OVER w = estado THEN 0 ELSE 1 END AS chg FROM reports
+           WINDOW w AS (PARTITION BY provider_id, servicio ORDER BY fecha)),
+runs AS (SELECT *, sum(chg) OVER (PARTITION BY provider_id, servicio ORDER BY fecha) AS run FROM marked)
+SELECT provider_id, servicio, any_value(estado) AS estado, min(fecha) AS desde, max(fecha) AS hasta,
+       CAST(count(*) AS BIGINT) AS reportes
+FROM runs GROUP BY provider_id, servicio, run"""
+    q["latest_service_status_asof"] = f"""WITH {reports},
+latest AS (SELECT *, row_number() OVER (PARTITION BY provider_id, servicio ORDER BY fecha DESC) AS rn
+           FROM reports WHERE fecha <= DATE '2024-06-30')
+SELECT provider_id, servicio, estado, fecha AS fecha_reporte,
+       CAST((2024 * 12 + 6) - (year(fecha) * 12 + month(fecha)) AS INTEGER) AS meses_desde_reporte
+FROM latest WHERE rn = 1"""
+    q["rolling_ph_alert_rate"] = f"""WITH {_annotated()},
+ph AS (SELECT departamento, municipio, fecha_muestra, valor_leido FROM annotated
+       WHERE motivo IS NULL AND parametro = 'PH' AND valor_leido IS NOT NULL),
+days AS (SELECT DISTINCT departamento, municipio, fecha_muestra FROM ph)
+SELECT d.departamento, d.municipio, d.fecha_muestra, CAST(count(*) AS BIGINT) AS lecturas_30d,
+       CAST(count(*) FILTER (WHERE p.valor_leido < 0 OR p.valor_leido > 14) AS BIGINT) AS fuera_30d,
+       count(*) FILTER (WHERE p.valor_leido < 0 OR p.valor_leido > 14) / count(*) AS tasa
+FROM days d JOIN ph p ON p.departamento = d.departamento AND p.municipio = d.municipio
+ AND p.fecha_muestra BETWEEN d.fecha_muestra - INTERVAL 29 DAY AND d.fecha_muestra
+GROUP BY d.departamento, d.municipio, d.fecha_muestra"""
+    q["sampling_gaps_by_point"] = f"""{_clean_prefix()},
+days AS (SELECT DISTINCT departamento, municipio, nombre_punto, fecha_muestra FROM clean WHERE nombre_punto IS NOT NULL),
+gaps AS (SELECT *, date_diff('day', lag(fecha_muestra) OVER (PARTITION BY departamento, municipio, nombre_punto
+                                                             ORDER BY fecha_muestra), fecha_muestra) AS gap FROM days)
+SELECT departamento, municipio, nombre_punto, min(fecha_muestra) AS primer_dia, max(fecha_muestra) AS ultimo_dia,
+       CAST(count(*) AS BIGINT) AS dias_muestreados, CAST(coalesce(max(gap), 0) AS INTEGER) AS max_brecha_dias
+FROM gaps GROUP BY departamento, municipio, nombre_punto"""
+    q["unit_inconsistency"] = f"""WITH {_annotated()},
+counts AS (SELECT parametro, unidad, count(*) AS n FROM annotated WHERE motivo IS NULL AND unidad IS NOT NULL
+           GROUP BY parametro, unidad),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY parametro ORDER BY n DESC, unidad) AS rn,
+                  sum(n) OVER (PARTITION BY parametro) AS total, count(*) OVER (PARTITION BY parametro) AS k FROM counts)
+SELECT parametro, list_sort(list(unidad)) AS unidades, max(CASE WHEN rn = 1 THEN unidad END) AS unidad_moda,
+       max(CASE WHEN rn = 1 THEN n END) / max(total) AS proporcion_moda
+FROM ranked WHERE k >= 2 GROUP BY parametro"""
+    norm = lambda c: f"nullif(upper(trim(translate({c}, '{FOLD_FROM}', '{FOLD_TO}'))), '')"
+    q["cross_source_provider_overlap"] = f"""WITH c AS (
+  SELECT {norm('nombre')} AS nombre, {norm('departamento_prestacion')} AS departamento,
+         {norm('municipio_prestacion')} AS municipio, nullif(trim(nit), '') AS nit FROM prestadores_csv),
+a AS (
+  SELECT {norm('nombre')} AS nombre, {norm('departamento_prestacion')} AS departamento,
+         {norm('municipio_prestacion')} AS municipio FROM prestadores_api),
+cc AS (SELECT nombre, departamento, municipio, CAST(count(*) AS BIGINT) AS filas_csv,
+              list_sort(list(DISTINCT nit) FILTER (WHERE nit IS NOT NULL)) AS nits
+       FROM c WHERE nombre IS NOT NULL AND departamento IS NOT NULL AND municipio IS NOT NULL GROUP BY ALL),
+ac AS (SELECT nombre, departamento, municipio, CAST(count(*) AS BIGINT) AS filas_api
+       FROM a WHERE nombre IS NOT NULL AND departamento IS NOT NULL AND municipio IS NOT NULL GROUP BY ALL)
+SELECT cc.nombre, cc.departamento, cc.municipio, filas_csv, filas_api, coalesce(nits, []) AS nits
+FROM cc JOIN ac USING (nombre, departamento, municipio)"""
+    q["geo_spelling_conflicts"] = f"""{_clean_prefix()},
+{_merge_prefix()[len('WITH '):]},
+p AS (SELECT DISTINCT departamento, municipio FROM merged),
+m AS (SELECT DISTINCT departamento, municipio FROM clean)
+SELECT p.departamento AS departamento_prestador, p.municipio AS municipio_prestador,
+       m.departamento AS departamento_calidad, m.municipio AS municipio_calidad
+FROM p JOIN m ON translate(p.departamento, '{FOLD_FROM}', '{FOLD_TO}') = translate(m.departamento, '{FOLD_FROM}', '{FOLD_TO}')
+ AND translate(p.municipio, '{FOLD_FROM}', '{FOLD_TO}') = translate(m.municipio, '{FOLD_FROM}', '{FOLD_TO}')
+WHERE p.departamento <> m.departamento OR p.municipio <> m.municipio"""
+    q["coverage_gaps"] = f"""{_clean_prefix()},
+{_merge_prefix()[len('WITH '):]},
+{_quality_dim()},
+geo AS (SELECT departamento, municipio FROM merged UNION SELECT departamento, municipio FROM clean)
+SELECT g.departamento, g.municipio, d.fecha_ult_muestra,
+       CAST(date_diff('day', d.fecha_ult_muestra, DATE '2026-12-31') AS INTEGER) AS dias_sin_muestra
+FROM geo g LEFT JOIN dim d USING (departamento, municipio)
+WHERE d.fecha_ult_muestra IS NULL OR d.fecha_ult_muestra < DATE '2026-12-31' - INTERVAL 90 DAY"""
     return q
