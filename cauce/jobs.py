@@ -251,7 +251,7 @@ def sampling_gaps_by_point(spark: SparkSession, folder: str, as_of: dt.date = ru
 
 def rolling_ph_alert_rate(spark: SparkSession, folder: str, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
     """Trailing 30-day share of out-of-range pH readings per municipality."""
-    return MR.rolling_ph_alert_rate(M.annotate_measurements(_samples(spark, folder), as_of))
+    return MR.rolling_ph_alert_rate(M.annotate_measurements(_samples(spark, folder), as_of, keep=()))
 
 
 def unit_inconsistency(spark: SparkSession, folder: str, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:

@@ -61,11 +61,12 @@ def sanitize_coordinates(lat, lon):
     return F.when(both, lat), F.when(both, lon)
 
 
-def annotate_measurements(raw: DataFrame, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
+def annotate_measurements(raw: DataFrame, as_of: dt.date = rules.DEFAULT_AS_OF,
+                          keep: tuple[str, ...] = ("archivo", "recibido")) -> DataFrame:
     """Apply the per-row rules to every delivered row and say why a row is
     rejected.
 
-    Returns ``fila``, ``archivo``, ``recibido``, the parsed columns,
+    Returns ``fila``, the delivered columns named in ``keep``, the parsed columns,
     ``valor_leido`` (the number before the plausibility rule) and ``motivo``:
     NULL for an accepted row, else the first of ``clave_vacia``,
     ``fecha_invalida``, ``fecha_fuera_de_rango``,
@@ -73,7 +74,7 @@ def annotate_measurements(raw: DataFrame, as_of: dt.date = rules.DEFAULT_AS_OF)
     """
     lat, lon = sanitize_coordinates(to_double_strict("latitud"), to_double_strict("longitud"))
     parsed = raw.select(
-        "fila", "archivo", "recibido",
+        "fila", *keep,
         normalize_name("departamento").alias("departamento"),
         normalize_name("municipio").alias("municipio"),
         parse_sample_date("fecha").alias("fecha_muestra"),
@@ -97,7 +98,7 @@ def annotate_measurements(raw: DataFrame, as_of: dt.date = rules.DEFAULT_AS_OF)
 
 def parse_measurement_rows(raw: DataFrame, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
     """Accepted rows after the per-row rules, one per input row, with ``fila``."""
-    return annotate_measurements(raw, as_of).where(F.col("motivo").isNull()).select(*PARSED_COLUMNS)
+    return annotate_measurements(raw, as_of, keep=()).where(F.col("motivo").isNull()).select(*PARSED_COLUMNS)
 
 
 def _keep_first_sample(parsed: DataFrame) -> DataFrame:
@@ -137,7 +138,7 @@ def measurement_rejects(raw: DataFrame, as_of: dt.date = rules.DEFAULT_AS_OF) ->
     """Every delivered row that cleaning drops, by ``fila``, with the first
     reason: the per-row reasons, then ``duplicado`` for a row whose sample
     key survives through a row with a lower fila."""
-    annotated = annotate_measurements(raw, as_of)
+    annotated = annotate_measurements(raw, as_of, keep=())
     per_row = annotated.where(F.col("motivo").isNotNull()).select("fila", "motivo")
     accepted = annotated.where(F.col("motivo").isNull()).select(*PARSED_COLUMNS)
     dups = duplicate_losers(accepted, SAMPLE_KEY, ["fila"], ["fila"]).select("fila", F.lit("duplicado").alias("motivo"))

@@ -58,7 +58,7 @@ def measurement_stream(spark: SparkSession, source_dir: str, pattern: str | None
 
 
 def _accepted(stream: DataFrame, as_of: dt.date) -> DataFrame:
-    return M.annotate_measurements(stream, as_of).where(F.col("motivo").isNull())
+    return M.annotate_measurements(stream, as_of, keep=("recibido",)).where(F.col("motivo").isNull())
 
 
 def _batches(spark: SparkSession, out_dir: str, below: int | None = None) -> DataFrame | None:
