@@ -45,6 +45,24 @@ def _merge_prefix(fold: bool = False) -> str:
     return f"WITH {body}"
 
 
+def _strict_prefix() -> str:
+    rows = read_sql("strict_provider_rows.sql").replace("FOLD_FROM", FOLD_FROM).replace("FOLD_TO", FOLD_TO)
+    return f"""WITH strict_rows AS ({rows}),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY provider_id, servicio, departamento, municipio
+                                        ORDER BY src, id) AS rn
+           FROM strict_rows WHERE motivo IS NULL),
+kept AS (SELECT * FROM ranked WHERE rn = 1),
+class_mode AS (
+  SELECT servicio, clasificacion AS moda FROM (
+    SELECT servicio, clasificacion, row_number() OVER (PARTITION BY servicio ORDER BY count(*) DESC, clasificacion) AS r
+    FROM kept WHERE clasificacion IS NOT NULL GROUP BY servicio, clasificacion) WHERE r = 1),
+filled AS (
+  SELECT k.* REPLACE (coalesce(k.clasificacion, m.moda) AS clasificacion),
+    (coalesce(k.provider_id, '') = '' OR coalesce(k.nombre, '') = '' OR coalesce(k.departamento, '') = ''
+     OR coalesce(k.municipio, '') = '' OR coalesce(k.servicio, '') = '') AS blank_key
+  FROM kept k LEFT JOIN class_mode m ON k.servicio = m.servicio)"""
+
+
 def _quality_dim() -> str:
     return """dim AS (
   SELECT departamento, municipio, max(fecha_muestra) AS fecha_ult_muestra,
@@ -265,4 +283,64 @@ SELECT g.departamento, g.municipio, d.fecha_ult_muestra,
        CAST(date_diff('day', d.fecha_ult_muestra, DATE '2026-12-31') AS INTEGER) AS dias_sin_muestra
 FROM geo g LEFT JOIN dim d USING (departamento, municipio)
 WHERE d.fecha_ult_muestra IS NULL OR d.fecha_ult_muestra < DATE '2026-12-31' - INTERVAL 90 DAY"""
+    both = f"{_clean_prefix()},\n{_merge_prefix()[len('WITH '):]}"
+    q["quality_gate"] = f"""{both},
+s AS (SELECT count(*) AS n,
+        count(*) FILTER (WHERE provider_id IS NULL OR nombre IS NULL OR departamento IS NULL OR municipio IS NULL
+                         OR servicio IS NULL) AS nulls FROM merged),
+c AS (SELECT count(*) AS n,
+        count(*) FILTER (WHERE departamento IS NULL OR municipio IS NULL OR fecha_muestra IS NULL OR parametro IS NULL) AS nulls,
+        count(*) FILTER (WHERE fecha_muestra < DATE '2000-01-01' OR fecha_muestra > DATE '2026-12-31') AS fechas,
+        count(*) FILTER (WHERE (latitud IS NULL) <> (longitud IS NULL)) AS despareados,
+        count(*) FILTER (WHERE latitud < -5 OR latitud > 15 OR longitud < -82 OR longitud > -66) AS coords,
+        count(*) FILTER (WHERE parametro = 'PH' AND valor IS NOT NULL AND (valor < 0 OR valor > 14)) AS ph,
+        count(*) FILTER (WHERE starts_with(parametro, 'CLORO') AND valor IS NOT NULL AND (valor < 0 OR valor > 5)) AS cloro
+      FROM clean),
+d1 AS (SELECT count(*) AS n FROM (SELECT 1 FROM merged GROUP BY provider_id, servicio, departamento, municipio
+                                  HAVING count(*) > 1)),
+d2 AS (SELECT count(*) AS n FROM (SELECT 1 FROM clean GROUP BY departamento, municipio, parametro, fecha_muestra,
+                                  coalesce(nombre_punto, '') HAVING count(*) > 1)),
+d3 AS (SELECT count(*) AS n FROM (SELECT 1 FROM clean GROUP BY departamento, municipio, parametro, fecha_muestra
+                                  HAVING count(*) > 1)),
+metrics AS (
+  SELECT 1 AS orden, 'rows_clean_staging' AS metrica, (SELECT n FROM s) AS valor, true AS bloqueante
+  UNION ALL SELECT 2, 'rows_clean_calidad', (SELECT n FROM c), true
+  UNION ALL SELECT 3, 'nulls_clean_staging', (SELECT nulls FROM s), true
+  UNION ALL SELECT 4, 'nulls_clean_calidad', (SELECT nulls FROM c), true
+  UNION ALL SELECT 5, 'dups_clean_staging', (SELECT n FROM d1), true
+  UNION ALL SELECT 6, 'dups_calidad_punto', (SELECT n FROM d2), true
+  UNION ALL SELECT 7, 'colisiones_calidad_muni_dia', (SELECT n FROM d3), false
+  UNION ALL SELECT 8, 'fechas_fuera_rango', (SELECT fechas FROM c), true
+  UNION ALL SELECT 9, 'latlon_despareados', (SELECT despareados FROM c), true
+  UNION ALL SELECT 10, 'coords_fuera_col', (SELECT coords FROM c), true
+  UNION ALL SELECT 11, 'ph_fuera_0_14', (SELECT ph FROM c), true
+  UNION ALL SELECT 12, 'cloro_fuera_0_5', (SELECT cloro FROM c), true)
+SELECT CAST(orden AS INTEGER) AS orden, metrica, CAST(valor AS BIGINT) AS valor, bloqueante,
+  CASE WHEN starts_with(metrica, 'rows_') THEN valor > 0 WHEN NOT bloqueante THEN true ELSE valor = 0 END AS aprobado
+FROM metrics
+WHERE starts_with(metrica, 'rows_') OR ((SELECT n FROM s) > 0 AND (SELECT n FROM c) > 0)"""
+    q["build_dim_prestadores"] = f"""{_merge_prefix()},
+src AS (SELECT upper(trim(departamento)) AS departamento, upper(trim(municipio)) AS municipio, provider_id,
+          max(nombre) AS nombre, max(servicio) AS servicio, max(estado) AS estado, max(clasificacion) AS clasificacion,
+          max(direccion) AS direccion, max(telefono) AS telefono, max(email) AS email
+        FROM merged GROUP BY ALL),
+tgt AS (SELECT DISTINCT ON (departamento, municipio, provider_id) * FROM prestadores_previos)
+SELECT coalesce(s.departamento, t.departamento) AS departamento, coalesce(s.municipio, t.municipio) AS municipio,
+  coalesce(s.provider_id, t.provider_id) AS provider_id,
+  CASE WHEN s.provider_id IS NOT NULL THEN s.nombre ELSE t.nombre END AS nombre,
+  CASE WHEN s.provider_id IS NOT NULL THEN s.servicio ELSE t.servicio END AS servicio,
+  CASE WHEN s.provider_id IS NOT NULL THEN s.estado ELSE t.estado END AS estado,
+  CASE WHEN s.provider_id IS NOT NULL THEN s.clasificacion ELSE t.clasificacion END AS clasificacion,
+  CASE WHEN s.provider_id IS NOT NULL THEN s.direccion ELSE t.direccion END AS direccion,
+  CASE WHEN s.provider_id IS NOT NULL THEN s.telefono ELSE t.telefono END AS telefono,
+  CASE WHEN s.provider_id IS NOT NULL THEN s.email ELSE t.email END AS email,
+  t.es_publica
+FROM src s FULL OUTER JOIN tgt t
+  ON s.departamento = t.departamento AND s.municipio = t.municipio AND s.provider_id = t.provider_id"""
+    q["clean_providers_strict"] = f"""{_strict_prefix()}
+SELECT provider_id, nombre, departamento, municipio, servicio, estado, clasificacion FROM filled WHERE NOT blank_key"""
+    q["provider_rejects_strict"] = f"""{_strict_prefix()}
+SELECT fuente, id, motivo FROM strict_rows WHERE motivo IS NOT NULL
+UNION ALL SELECT fuente, id, 'duplicado' FROM ranked WHERE rn > 1
+UNION ALL SELECT fuente, id, 'clave_vacia' FROM filled WHERE blank_key"""
     return q
