@@ -487,7 +487,12 @@ def stream_measurement_ingest(spark: SparkSession, folder: str, as_of: dt.date =
     base = run_folder(spark, "streams", "ingest")
     out_dir, checkpoint = out_dir or f"{base}/out", checkpoint or f"{base}/checkpoint"
     _run_to_end(SM.start_ingest(_stream_source(spark, folder), out_dir, checkpoint, as_of))
-    return SM.read_ingested(spark, out_dir)
+    result = SM.read_ingested(spark, out_dir)
+    if result is None:
+        return spark.createDataFrame([], "fila long, recibido timestamp_ntz, departamento string, municipio string, "
+                                         "fecha_muestra date, parametro string, valor double, unidad string, "
+                                         "nombre_punto string, latitud double, longitud double")
+    return result
 
 
 def stream_daily_sample_counts(spark: SparkSession, folder: str, as_of: dt.date = rules.DEFAULT_AS_OF,

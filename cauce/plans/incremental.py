@@ -1,16 +1,17 @@
 """File-by-file refresh of the clean water-quality table.
 
 Deliveries (the ``archivo`` groups of the measurement table) are taken in
-order of their earliest arrival, ties by name. The state folder keeps:
-
-* ``kept/v=<n>``: the accepted rows that survive de-duplication so far
-  (lowest ``fila`` per sample key across every processed file), before
-  imputation;
-* ``log/v=<n>``: the files processed by refresh ``n``, written after its
-  ``kept`` version, so that a version without its log entry is an
-  interrupted refresh and is simply redone;
-* ``clean/v=<n>``: the clean table after refresh ``n``: imputation is
-  recomputed from all kept rows, so the result equals a full rebuild.
+order of their earliest arrival, ties by name. The state folder keeps, per
+refresh ``n`` and attempt ``a``:
+
+* ``kept/v=<n>/attempt=<a>``: the accepted rows that survive
+  de-duplication so far (lowest ``fila`` per sample key across every
+  processed file), before imputation;
+* ``clean/v=<n>/attempt=<a>``: the clean table after the refresh;
+  imputation is recomputed from all kept rows, so it equals a full rebuild;
+* ``log/refresh-<n>-<a>``: the files of the refresh, written last. It is
+  the commit: a refresh without its log record was interrupted and is
+  redone in a fresh attempt, and nothing written before is deleted.
 
 Rerunning with no new file changes nothing.
 """
@@ -18,6 +19,7 @@ Rerunning with no new file changes nothing.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,22 +36,24 @@ def delivery_order(samples: DataFrame) -> list[str]:
     return [r["archivo"] for r in files.orderBy("_first", "archivo").collect()]
 
 
-def _log(spark: SparkSession, state: str) -> DataFrame | None:
+def _log_rows(spark: SparkSession, state: str) -> list:
     try:
-        return spark.read.schema("archivo string, version long").parquet(f"{state}/log")
+        reader = spark.read.option("recursiveFileLookup", "true").schema("archivo string, version long, attempt string")
+        return reader.parquet(f"{state}/log").collect()
     except AnalysisException:
-        return None
+        return []
 
 
 def processed(spark: SparkSession, state: str) -> tuple[set[str], int]:
     """Files already committed and the last committed version (0 if none)."""
-    log = _log(spark, state)
-    if log is None:
-        return set(), 0
-    rows = log.collect()
+    rows = _log_rows(spark, state)
     return {r["archivo"] for r in rows}, max((r["version"] for r in rows), default=0)
 
 
+def _attempt_of(spark: SparkSession, state: str, version: int) -> str:
+    return [r["attempt"] for r in _log_rows(spark, state) if r["version"] == version][0]
+
+
 def refresh(spark: SparkSession, samples: DataFrame, state: str, as_of: dt.date = rules.DEFAULT_AS_OF,
             files_per_refresh: int | None = None, max_refreshes: int | None = None) -> int:
     """Process pending deliveries, ``files_per_refresh`` at a time (all at
@@ -64,20 +68,24 @@ def refresh(spark: SparkSession, samples: DataFrame, state: str, as_of: dt.date
         names = spark.createDataFrame([(f,) for f in batch], "archivo string")
         new_rows = M.parse_measurement_rows(samples.join(F.broadcast(names), "archivo", "left_semi"), as_of)
         if version:
-            kept = spark.read.parquet(f"{state}/kept/v={version}").unionByName(new_rows)
+            previous = spark.read.parquet(f"{state}/kept/v={version}/attempt={_attempt_of(spark, state, version)}")
+            kept = previous.unionByName(new_rows)
         else:
             kept = new_rows
         kept = dedupe_by_key(kept, M.SAMPLE_KEY, ["fila"])
-        nxt = version + 1
-        kept.write.mode("overwrite").parquet(f"{state}/kept/v={nxt}")
-        clean = M.impute_measurements(spark.read.parquet(f"{state}/kept/v={nxt}")).select(*M.CLEAN_COLUMNS)
-        clean.write.mode("overwrite").parquet(f"{state}/clean/v={nxt}")
-        names.withColumn("version", F.lit(nxt).cast("long")).coalesce(1).write.mode("overwrite") \
-            .parquet(f"{state}/log/v={nxt}")
+        nxt, attempt = version + 1, uuid.uuid4().hex
+        kept_path = f"{state}/kept/v={nxt}/attempt={attempt}"
+        kept.write.mode("errorifexists").parquet(kept_path)
+        clean = M.impute_measurements(spark.read.parquet(kept_path)).select(*M.CLEAN_COLUMNS)
+        clean.write.mode("errorifexists").parquet(f"{state}/clean/v={nxt}/attempt={attempt}")
+        names.select("archivo", F.lit(nxt).cast("long").alias("version"), F.lit(attempt).alias("attempt")) \
+            .coalesce(1).write.mode("errorifexists").parquet(f"{state}/log/refresh-{nxt:06d}-{attempt}")
         version, refreshes = nxt, refreshes + 1
     return version
 
 
 def current_clean(spark: SparkSession, state: str) -> DataFrame | None:
     _, version = processed(spark, state)
-    return spark.read.parquet(f"{state}/clean/v={version}") if version else None
+    if not version:
+        return None
+    return spark.read.parquet(f"{state}/clean/v={version}/attempt={_attempt_of(spark, state, version)}")

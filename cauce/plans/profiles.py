@@ -94,7 +94,7 @@ def export_profile(api: DataFrame, out_dir: str, top_k: int = 20) -> dict[str, s
         # Per-column reports are small and go to one file; the duplicate
         # report grows with the data and keeps its partitions.
         small = df if name == "duplicados" else df.coalesce(1)
-        small.write.mode("overwrite").option("header", True).csv(path)
+        small.write.mode("errorifexists").option("header", True).csv(path)
         paths[name] = path
     return paths
 

@@ -60,20 +60,28 @@ def build_warehouse(spark: SparkSession, csv: DataFrame, api: DataFrame, samples
     joined to the provision and water-quality dimensions.
 
     ``run_id`` names the run (default: the as-of date); rerunning the same
-    run after a stop rewrites its own versions and publishes the same tables.
+    run after a stop writes fresh attempt folders and publishes the same
+    tables.
     The upserts start from the latest committed version of each dimension
     of an earlier run (for the provider dimension, ``previous_prestadores``
     when none was published yet).
     """
     run_id = run_id or as_of.strftime("%Y%m%d")
+    attempt = PB.new_attempt()
+    paths: dict[str, str] = {}
+
+    def write(df, name):
+        out, paths[name] = PB.write_version(df, warehouse, name, run_id, attempt)
+        return out
+
     merged = (PR.merge_providers(csv, api) if provider_mode == "lenient"
               else PR.clean_providers_strict(csv, api).select(
                   *PR.STRICT_COLUMNS, *[F.lit(None).cast("string").alias(c) for c in PR.CONTACT_COLUMNS]))
     # Every table is written straight to its version of this run; nothing is
     # visible to readers until the commit at the end. The clean tables are
     # materialised once here and read back by every later step.
-    merged = PB.write_version(merged, warehouse, "clean_staging", run_id)
-    clean = PB.write_version(M.clean_measurements(samples, as_of), warehouse, "clean_calidad", run_id)
+    merged = write(merged, "clean_staging")
+    clean = write(M.clean_measurements(samples, as_of), "clean_calidad")
 
     GT.enforce_gate(GT.quality_gate(merged, clean, as_of))
 
@@ -87,17 +95,16 @@ def build_warehouse(spark: SparkSession, csv: DataFrame, api: DataFrame, samples
     dim_calidad = _upsert_or_new(prev("dim_calidad_geo"), Q.quality_by_geo(clean), GEO, CALIDAD_ATTRS)
     dim_geo = G.build_dim_geo(merged, clean, prev("dim_geo"))
 
-    staged = {name: PB.write_version(df, warehouse, name, run_id) for name, df in [
+    staged = {name: write(df, name) for name, df in [
         ("dim_prestadores", dim_prestadores), ("dim_prestacion_geo", dim_prestacion),
         ("dim_calidad_geo", dim_calidad), ("dim_geo_base", dim_geo)]}
     children = [("dim_prestadores", staged["dim_prestadores"]), ("dim_prestacion_geo", staged["dim_prestacion_geo"]),
                 ("dim_calidad_geo", staged["dim_calidad_geo"])]
     added = G.backfill_geo(staged["dim_geo_base"], children)
-    geo = PB.write_version(staged["dim_geo_base"].unionByName(added.select(*GEO)), warehouse, "dim_geo", run_id)
+    geo = write(staged["dim_geo_base"].unionByName(added.select(*GEO)), "dim_geo")
     G.validate_geo_keys(geo, children)
 
-    PB.commit(spark, warehouse, run_id, ["clean_staging", "clean_calidad", "dim_prestadores", "dim_prestacion_geo",
-                                         "dim_calidad_geo", "dim_geo"])
+    PB.commit(spark, warehouse, run_id, attempt, {k: v for k, v in paths.items() if k != "dim_geo_base"})
     publish_preview_views(merged, clean)
     out = geo.join(staged["dim_prestacion_geo"], GEO, "left").join(staged["dim_calidad_geo"], GEO, "left")
     return out.select(*GEO, "total_prestadores", "operativos_total", "suspendidos_total", "fecha_ult_muestra",

@@ -1,47 +1,52 @@
 """Versioned, all-or-nothing publishing of warehouse tables on plain files.
 
-A warehouse folder holds one sub-folder per table with one version per run
-(``<table>/run=<run_id>``) and a commit log (``_commits/run=<run_id>``). A
-run first writes every table, then appends its commit record; readers only
-see tables of committed runs, so a run that stops half-way publishes
-nothing, and the previous versions stay readable until the new ones are
-complete. Writing the same run again overwrites its own folders, so a
-restart after a stop is safe and gives the same tables.
+A warehouse folder holds, per table and run, attempt folders
+(``<table>/run=<run_id>/attempt=<id>``) and a commit log
+(``_commits/run=<run_id>/attempt=<id>``) whose records name the attempt
+folder of every table of a run. A run first writes every table, then writes
+its commit record; readers only see tables through committed records, so a
+run that stops half-way publishes nothing and the previous versions stay
+readable until the new ones are complete. A rerun writes fresh attempt
+folders and a newer commit record; nothing already written is deleted or
+overwritten.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
+_COMMIT_SCHEMA = "run_id string, paths map<string, string>, committed_at timestamp"
 
-def _commits_path(base: str) -> str:
-    return f"{base.rstrip('/')}/_commits"
 
+def new_attempt() -> str:
+    return uuid.uuid4().hex
 
-def table_version_path(base: str, table: str, run_id: str) -> str:
-    return f"{base.rstrip('/')}/{table}/run={run_id}"
+
+def _commits_path(base: str) -> str:
+    return f"{base.rstrip('/')}/_commits"
 
 
 def committed_runs(spark: SparkSession, base: str) -> list[dict]:
-    """Commit records, oldest first (one small row per run)."""
+    """Commit records, oldest first (one small row per committed attempt)."""
     try:
-        log = spark.read.schema("run_id string, tables array<string>, committed_at timestamp").json(_commits_path(base))
+        log = spark.read.option("recursiveFileLookup", "true").schema(_COMMIT_SCHEMA).json(_commits_path(base))
     except AnalysisException:
         return []
-    return [r.asDict() for r in log.orderBy("committed_at", "run_id").collect()]
+    return [r.asDict() for r in log.select("run_id", "paths", "committed_at").orderBy("committed_at").collect()]
 
 
 def current_path(spark: SparkSession, base: str, table: str, before_run: str | None = None) -> str | None:
-    """Path of the latest committed version of ``table`` (optionally of a
-    run other than ``before_run``), or None when it was never published."""
+    """Folder of the latest committed version of ``table``, skipping records
+    of ``before_run``; None when it was never published."""
     for rec in reversed(committed_runs(spark, base)):
         if before_run is not None and rec["run_id"] == before_run:
             continue
-        if table in (rec["tables"] or []):
-            return table_version_path(base, table, rec["run_id"])
+        if table in (rec["paths"] or {}):
+            return rec["paths"][table]
     return None
 
 
@@ -50,29 +55,24 @@ def read_current(spark: SparkSession, base: str, table: str, before_run: str | N
     return spark.read.parquet(path) if path else None
 
 
-def write_version(df: DataFrame, base: str, table: str, run_id: str) -> DataFrame:
-    """Write one table version of a run and return it read back."""
-    path = table_version_path(base, table, run_id)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def write_version(df: DataFrame, base: str, table: str, run_id: str, attempt: str) -> tuple[DataFrame, str]:
+    """Write one table of a run into a fresh attempt folder; returns the
+    table read back and its folder."""
+    path = f"{base.rstrip('/')}/{table}/run={run_id}/attempt={attempt}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path), path
 
 
-def commit(spark: SparkSession, base: str, run_id: str, tables: list[str]) -> None:
+def commit(spark: SparkSession, base: str, run_id: str, attempt: str, paths: dict[str, str]) -> None:
     """Make every table of the run visible at once."""
-    record = spark.createDataFrame([(run_id, tables, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-                                   "run_id string, tables array<string>, committed_at timestamp")
-    record.coalesce(1).write.mode("overwrite").json(f"{_commits_path(base)}/run={run_id}")
-
-
-def publish(spark: SparkSession, base: str, run_id: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write every table of the run, then commit them together."""
-    written = {name: write_version(df, base, name, run_id) for name, df in tables.items()}
-    commit(spark, base, run_id, list(tables))
-    return written
-
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    record = spark.createDataFrame([(run_id, paths, now)], _COMMIT_SCHEMA)
+    record.coalesce(1).write.mode("errorifexists").json(f"{_commits_path(base)}/run={run_id}/attempt={attempt}")
 
-def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Full refresh of a staging or clean table at ``path``; repeatable."""
-    df.write.mode("overwrite").format(fmt).save(path)
-    return df.sparkSession.read.format(fmt).load(path)
 
+def write_table(df: DataFrame, folder: str, fmt: str = "parquet") -> tuple[DataFrame, str]:
+    """Full refresh of a staging or clean table: a fresh version under
+    ``folder`` (the newest version is the table), read back."""
+    path = f"{folder.rstrip('/')}/version={dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{new_attempt()}"
+    df.write.mode("errorifexists").format(fmt).save(path)
+    return df.sparkSession.read.format(fmt).load(path), path

@@ -7,9 +7,9 @@ checkpoint folder, so a stopped query resumes where it stopped.
 
 * :func:`start_ingest` appends one row per sample key, the earliest
   arrival, to an append-only table. Each micro-batch keeps its earliest row
-  per key and drops keys that earlier batches already accepted; a batch's
-  output folder is named by its batch id and overwritten on replay, so a
-  restart neither loses nor repeats rows.
+  per key and drops keys that earlier batches already accepted; a replayed
+  batch's newer attempt replaces the older one for readers, so a restart
+  neither loses nor repeats rows.
 * :func:`start_daily_counts` counts on-time samples per municipality,
   parameter and day in a stateful aggregation; rows received more than the
   on-time bound after their sample day are ignored.
@@ -17,13 +17,16 @@ checkpoint folder, so a stopped query resumes where it stopped.
   parameter family with an out-of-range pH or chlorine reading.
 
 Aggregations run in update mode; each micro-batch merges its updated keys
-into a versioned result table (one version per batch id), so replays are
-idempotent and the latest version is the current result.
+into a new version of the result table, so the newest committed version is
+the current result. Every batch output goes to a fresh attempt folder
+followed by a small commit marker; a replayed batch adds a newer attempt
+instead of overwriting, so replays are idempotent without deleting data.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,12 +64,36 @@ def _accepted(stream: DataFrame, as_of: dt.date) -> DataFrame:
     return M.annotate_measurements(stream, as_of, keep=("recibido",)).where(F.col("motivo").isNull())
 
 
-def _batches(spark: SparkSession, out_dir: str, below: int | None = None) -> DataFrame | None:
+def _write_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
+    """Write a micro-batch's output into a fresh attempt folder, then a marker
+    naming it. A replayed batch writes a new attempt and a newer marker;
+    readers take the newest marker of each batch, so nothing is deleted."""
+    attempt = uuid.uuid4().hex
+    path = f"{out_dir}/data/batch-{batch_id:09d}-{attempt}"
+    df.write.mode("errorifexists").parquet(path)
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    marker = df.sparkSession.createDataFrame([(batch_id, path, now)], _MARKER_SCHEMA)
+    marker.coalesce(1).write.mode("errorifexists").json(f"{out_dir}/commits/batch-{batch_id:09d}-{attempt}")
+
+
+_MARKER_SCHEMA = "batch long, path string, committed_at timestamp"
+
+
+def _committed(spark: SparkSession, out_dir: str, below: int | None = None) -> list[tuple[int, str]]:
+    """(batch, folder) of every committed batch, newest attempt per batch."""
     try:
-        df = spark.read.parquet(out_dir)
+        markers = spark.read.option("recursiveFileLookup", "true").schema(_MARKER_SCHEMA).json(f"{out_dir}/commits")
     except AnalysisException:
-        return None
-    return df if below is None else df.where(F.col("batch") < below)
+        return []
+    if below is not None:
+        markers = markers.where(F.col("batch") < below)
+    latest = markers.groupBy("batch").agg(F.max_by("path", "committed_at").alias("path"))
+    return sorted((r["batch"], r["path"]) for r in latest.collect())
+
+
+def _batches(spark: SparkSession, out_dir: str, below: int | None = None) -> DataFrame | None:
+    paths = [p for _, p in _committed(spark, out_dir, below)]
+    return spark.read.parquet(*paths) if paths else None
 
 
 # --- ingest -------------------------------------------------------------------------
@@ -86,7 +113,7 @@ def _ingest_batch(out_dir: str):
         if earlier is not None:
             seen = earlier.select(*key)
             first = first.join(seen, [first[k].eqNullSafe(seen[k]) for k in key], "left_anti")
-        first.select(*INGEST_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+        _write_batch(first.select(*INGEST_COLUMNS), out_dir, batch_id)
     return run
 
 
@@ -98,8 +125,9 @@ def start_ingest(stream: DataFrame, out_dir: str, checkpoint: str, as_of: dt.dat
     return (writer.trigger(availableNow=True) if trigger_once else writer).start()
 
 
-def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir).select(*INGEST_COLUMNS)
+def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    batches = _batches(spark, out_dir)
+    return None if batches is None else batches.select(*INGEST_COLUMNS)
 
 
 # --- merged aggregates ------------------------------------------------------------------
@@ -112,19 +140,14 @@ def _merge_updates(out_dir: str, keys: list[str]):
         previous = _latest_version(spark, out_dir, below=batch_id)
         merged = updates if previous is None else previous.join(updates.select(*keys), keys, "left_anti") \
             .unionByName(updates)
-        merged.write.mode("overwrite").parquet(f"{out_dir}/v={batch_id}")
+        _write_batch(merged, out_dir, batch_id)
     return run
 
 
 def _latest_version(spark: SparkSession, out_dir: str, below: int | None = None) -> DataFrame | None:
-    try:
-        versions = spark.read.parquet(out_dir).select("v").distinct()
-    except AnalysisException:
-        return None
-    if below is not None:
-        versions = versions.where(F.col("v") < below)
-    last = versions.agg(F.max("v")).first()[0]
-    return None if last is None else spark.read.parquet(f"{out_dir}/v={last}")
+    """The result table as of the newest committed batch (before ``below``)."""
+    committed = _committed(spark, out_dir, below)
+    return spark.read.parquet(committed[-1][1]) if committed else None
 
 
 def read_latest(spark: SparkSession, out_dir: str) -> DataFrame | None:
