@@ -6,10 +6,15 @@ profiles (one group per column) this module instead:
 
 1. counts rows per (group, value), combined map-side, so only distinct
    values are shuffled;
-2. runs a cumulative-count window over the distinct values of each group,
-   which sorts with spilling instead of holding a map;
-3. picks the values at the wanted ranks with an aggregate over the same
-   partitioning (no further shuffle).
+2. splits each group's distinct values into range buckets whose bounds come
+   from a ``percentile_approx`` sketch of the distinct values (a small array
+   per group, broadcast), and sums the counts per bucket;
+3. turns bucket sums into offsets with a window over the buckets of a group
+   (a few hundred rows), and ranks values inside each bucket with a window
+   partitioned by (group, bucket), so no task sorts a whole group;
+4. picks the values at the wanted ranks with one aggregate.
+
+The sketch only decides how the work is split; the result is exact.
 """
 
 from __future__ import annotations
@@ -21,7 +26,7 @@ from pyspark.sql import functions as F
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
-                    method: str = "linear", names: Sequence[str] | None = None) -> DataFrame:
+                    method: str = "linear", names: Sequence[str] | None = None, buckets: int = 64) -> DataFrame:
     """Quantiles of ``value`` per ``keys`` group, NULLs ignored.
 
     ``method="linear"`` interpolates at position (n - 1) * q of the sorted
@@ -32,14 +37,24 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     """
     keys = list(keys)
     names = list(names or [f"q{i}" for i in range(len(probs))])
-    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    running = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys)
-    ranked = counts.select(*keys, value, "_c", F.sum("_c").over(running).alias("_hi"),
-                           F.sum("_c").over(whole).alias("_n"))
+    present = df.where(F.col(value).isNotNull())
+    counts = present.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    cuts = [i / buckets for i in range(1, buckets)]
+    # Bounds split the distinct values evenly, which is what balances the
+    # windows below; they are sketched from the count table, not the rows.
+    bounds = counts.groupBy(*keys).agg(F.percentile_approx(value, cuts, 1000).alias("_bounds"))
+    v = F.col(value)
+    bucketed = counts.join(F.broadcast(bounds), keys).withColumn(
+        "_b", F.size(F.filter("_bounds", lambda b: b < v))).drop("_bounds")
+    per_bucket = bucketed.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(*keys, "_b", F.coalesce(F.sum("_bc").over(before), F.lit(0)).alias("_off"),
+                                F.sum("_bc").over(Window.partitionBy(*keys)).alias("_n"))
+    inside = Window.partitionBy(*keys, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = bucketed.join(offsets, [*keys, "_b"]).select(
+        *keys, value, "_c", "_n", (F.col("_off") + F.sum("_c").over(inside)).alias("_hi"))
     lo = F.col("_hi") - F.col("_c")
     n = F.col("_n")
-    v = F.col(value)
 
     def at(pos):
         return F.max(F.when((lo <= pos) & (pos < F.col("_hi")), v))
