@@ -337,6 +337,13 @@ SELECT coalesce(s.departamento, t.departamento) AS departamento, coalesce(s.muni
   t.es_publica
 FROM src s FULL OUTER JOIN tgt t
   ON s.departamento = t.departamento AND s.municipio = t.municipio AND s.provider_id = t.provider_id"""
+    q["calidad_grouping_sets"] = f"""{_clean_prefix()}
+SELECT CASE GROUPING(departamento, parametro) WHEN 0 THEN 'departamento_parametro' WHEN 1 THEN 'departamento'
+            WHEN 2 THEN 'parametro' ELSE 'total' END AS nivel,
+       departamento, parametro, CAST(count(*) AS BIGINT) AS mediciones,
+       CAST(count(DISTINCT (departamento, municipio)) AS BIGINT) AS municipios,
+       quantile_disc(valor, 0.5) AS valor_mediana
+FROM clean GROUP BY GROUPING SETS ((departamento, parametro), (departamento), (parametro), ())"""
     q["clean_providers_strict"] = f"""{_strict_prefix()}
 SELECT provider_id, nombre, departamento, municipio, servicio, estado, clasificacion FROM filled WHERE NOT blank_key"""
     q["provider_rejects_strict"] = f"""{_strict_prefix()}

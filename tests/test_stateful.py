@@ -117,3 +117,32 @@ def test_incremental_refresh_equals_full_rebuild_after_a_stop(spark, samples):
     got = IN.current_clean(spark, state)
     want = M.clean_measurements(samples, dt.date(2026, 12, 31))
     assert _sorted(got.collect()) == _sorted(want.collect())
+
+
+def test_stream_alerts_match_batch(spark, samples):
+    base = tempfile.mkdtemp(prefix="cauce-test-alerts-")
+    parts = _split_by_arrival(samples, os.path.join(base, "parts"))
+    source, out, ckpt = (os.path.join(base, x) for x in ("source", "out", "ckpt"))
+    for i, p in enumerate(parts):
+        _land(p, source, f"p{i}")
+        SM.start_quality_alerts(SM.measurement_stream(spark, source), out, ckpt).awaitTermination()
+    got = SM.read_latest(spark, out).select(*SM.ALERT_KEYS, "primera_llegada", "lecturas", "peor_valor").collect()
+    rows = M.annotate_measurements(samples).where(F.col("motivo").isNull()).select(
+        "departamento", "municipio", "parametro", "fecha_muestra", "recibido", "valor_leido").collect()
+    want = {}
+    for r in rows:
+        fam = "PH" if r.parametro == "PH" else ("CLORO" if r.parametro.startswith("CLORO") else None)
+        if fam is None or r.valor_leido is None:
+            continue
+        lo, hi = (0.0, 14.0) if fam == "PH" else (0.0, 5.0)
+        v = r.valor_leido
+        if lo <= v <= hi:
+            continue
+        k = (r.departamento, r.municipio, fam, r.fecha_muestra)
+        first, n, worst = want.get(k, (r.recibido, 0, v))
+        dist = lambda x: max(lo - x, x - hi)
+        if dist(v) > dist(worst) or (dist(v) == dist(worst) and v < worst):
+            worst = v
+        want[k] = (min(first, r.recibido), n + 1, worst)
+    assert {(r.departamento, r.municipio, r.familia, r.fecha_muestra): (r.primera_llegada, r.lecturas, r.peor_valor)
+            for r in got} == want
