@@ -6,10 +6,10 @@ per-row rules of the batch cleaner and keeps its progress and state in a
 checkpoint folder, so a stopped query resumes where it stopped.
 
 * :func:`start_ingest` appends one row per sample key, the earliest
-  arrival, to an append-only table. Each micro-batch keeps its earliest row
-  per key and drops keys that earlier batches already accepted; a replayed
-  batch's newer attempt replaces the older one for readers, so a restart
-  neither loses nor repeats rows.
+  arrival, to an append-only table. The earliest row per key lives in the
+  streaming state store, so each micro-batch only looks up its own keys; a
+  replayed batch's newer attempt replaces the older one for readers, so a
+  restart neither loses nor repeats rows.
 * :func:`start_daily_counts` counts on-time samples per municipality,
   parameter and day in a stateful aggregation; rows received more than the
   on-time bound after their sample day are ignored.
@@ -101,33 +101,41 @@ def _batches(spark: SparkSession, out_dir: str, below: int | None = None) -> Dat
 INGEST_COLUMNS = ["fila", "recibido", *M.CLEAN_COLUMNS[:4], "valor", "unidad", "nombre_punto", "latitud", "longitud"]
 
 
-def _ingest_batch(out_dir: str):
+def _append_batch(out_dir: str):
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        key = list(M.SAMPLE_KEY)
-        first = (batch.groupBy(*key)
-                 .agg(F.min_by(F.struct(*[c for c in INGEST_COLUMNS if c not in key]), F.struct("recibido", "fila"))
-                      .alias("_r"))
-                 .select(*key, "_r.*"))
-        earlier = _batches(spark, out_dir, below=batch_id)
-        if earlier is not None:
-            seen = earlier.select(*key)
-            first = first.join(seen, [first[k].eqNullSafe(seen[k]) for k in key], "left_anti")
-        _write_batch(first.select(*INGEST_COLUMNS), out_dir, batch_id)
+        _write_batch(batch.select(*INGEST_COLUMNS), out_dir, batch_id)
     return run
 
 
 def start_ingest(stream: DataFrame, out_dir: str, checkpoint: str, as_of: dt.date = rules.DEFAULT_AS_OF,
                  trigger_once: bool = True) -> StreamingQuery:
-    """Clean arriving rows and append the earliest row of each new sample key."""
+    """Clean arriving rows and append the earliest row of each new sample key.
+
+    A streaming ``min_by`` aggregation keyed by the sample key keeps the
+    earliest (recibido, fila) row per key in the checkpointed state store,
+    so a micro-batch only looks up its own keys. In update mode a key is
+    emitted when it first arrives (and again only if an earlier arrival
+    shows up later); each batch's emitted rows are appended.
+    """
+    key = list(M.SAMPLE_KEY)
     rows = _accepted(stream, as_of).select(*INGEST_COLUMNS)
-    writer = rows.writeStream.foreachBatch(_ingest_batch(out_dir)).option("checkpointLocation", checkpoint)
+    best = rows.groupBy(*key).agg(
+        F.min_by(F.struct(*[c for c in INGEST_COLUMNS if c not in key]), F.struct("recibido", "fila")).alias("_r"))
+    out = best.select(*key, "_r.*").select(*INGEST_COLUMNS)
+    writer = (out.writeStream.outputMode("update").foreachBatch(_append_batch(out_dir))
+              .option("checkpointLocation", checkpoint))
     return (writer.trigger(availableNow=True) if trigger_once else writer).start()
 
 
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """The appended rows; a key emitted twice (an earlier arrival seen late)
+    keeps its earliest row."""
     batches = _batches(spark, out_dir)
-    return None if batches is None else batches.select(*INGEST_COLUMNS)
+    if batches is None:
+        return None
+    key = list(M.SAMPLE_KEY)
+    earliest = F.min_by(F.struct(*[c for c in INGEST_COLUMNS if c not in key]), F.struct("recibido", "fila"))
+    return batches.groupBy(*key).agg(earliest.alias("_r")).select(*key, "_r.*").select(*INGEST_COLUMNS)
 
 
 # --- merged aggregates ------------------------------------------------------------------
