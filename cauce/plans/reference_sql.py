@@ -344,6 +344,19 @@ SELECT CASE GROUPING(departamento, parametro) WHEN 0 THEN 'departamento_parametr
        CAST(count(DISTINCT (departamento, municipio)) AS BIGINT) AS municipios,
        quantile_disc(valor, 0.5) AS valor_mediana
 FROM clean GROUP BY GROUPING SETS ((departamento, parametro), (departamento), (parametro), ())"""
+    folded = f"{_clean_prefix()},\n{_merge_prefix(fold=True)[len('WITH '):]}"
+    q["alert_municipalities_with_providers"] = f"""{folded},
+{_quality_dim()},
+{_provision()}
+SELECT d.departamento, d.municipio, d.estado_ph, d.estado_cloro,
+       CAST(coalesce(p.acueducto_total, 0) AS BIGINT) AS acueducto_total,
+       CAST(coalesce(p.operativos_total, 0) AS BIGINT) AS operativos_total
+FROM dim d LEFT JOIN provision p USING (departamento, municipio)
+WHERE d.estado_ph = 'ALERTA' OR d.estado_cloro = 'ALERTA'"""
+    q["sampled_without_provider"] = f"""{folded},
+{_quality_dim()}
+SELECT d.departamento, d.municipio, d.mediciones, d.fecha_ult_muestra FROM dim d
+WHERE NOT EXISTS (SELECT 1 FROM merged m WHERE m.departamento = d.departamento AND m.municipio = d.municipio)"""
     q["clean_providers_strict"] = f"""{_strict_prefix()}
 SELECT provider_id, nombre, departamento, municipio, servicio, estado, clasificacion FROM filled WHERE NOT blank_key"""
     q["provider_rejects_strict"] = f"""{_strict_prefix()}
