@@ -459,7 +459,12 @@ def incremental_measurement_refresh(spark: SparkSession, folder: str, as_of: dt.
     the clean table after every pending delivery is processed."""
     state = state or run_folder(spark, "incremental")
     IN.refresh(spark, _samples(spark, folder), state, as_of, files_per_refresh)
-    return IN.current_clean(spark, state)
+    clean = IN.current_clean(spark, state)
+    if clean is None:
+        return spark.createDataFrame([], "departamento string, municipio string, fecha_muestra date, parametro string, "
+                                         "valor double, unidad string, nombre_punto string, latitud double, "
+                                         "longitud double")
+    return clean
 
 
 def learned_reading_anomalies(spark: SparkSession, folder: str, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:

@@ -32,6 +32,8 @@ def text_columns(df: DataFrame) -> list[str]:
 def to_long(df: DataFrame, cols: Sequence[str], value_type: str) -> DataFrame:
     """(columna, valor) rows for the given columns, values cast to one type."""
     cols = list(cols)
+    if not cols:
+        return df.sparkSession.createDataFrame([], f"columna string, valor {value_type}")
     casted = df.select(*[F.col(c).cast(value_type).alias(c) for c in cols])
     return casted.unpivot([], cols, "columna", "valor")
 
