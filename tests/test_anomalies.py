@@ -1,6 +1,5 @@
 """Anomaly scores against a numpy version of the same model."""
 
-import numpy as np
 import pandas as pd
 import pytest
 
