@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cauce.session import materialize
+
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
                     method: str = "linear", names: Sequence[str] | None = None, buckets: int = 64) -> DataFrame:
@@ -44,8 +46,10 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     # windows below; they are sketched from the count table, not the rows.
     bounds = counts.groupBy(*keys).agg(F.percentile_approx(value, cuts, 1000).alias("_bounds"))
     v = F.col(value)
-    bucketed = counts.join(F.broadcast(bounds), keys).withColumn(
-        "_b", F.size(F.filter("_bounds", lambda b: b < v))).drop("_bounds")
+    # The sketch may differ between evaluations, so the bucketed counts are
+    # checkpointed once and both the offsets and the ranks read them.
+    bucketed = materialize(counts.join(F.broadcast(bounds), keys).withColumn(
+        "_b", F.size(F.filter("_bounds", lambda b: b < v))).drop("_bounds"))
     per_bucket = bucketed.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
     before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(*keys, "_b", F.coalesce(F.sum("_bc").over(before), F.lit(0)).alias("_off"),

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cauce.session import materialize
+
 
 class DuplicateKeyError(ValueError):
     pass
@@ -84,7 +86,10 @@ def assign_ids(df: DataFrame, order_by: Sequence[str], start_after: int, id_col:
     order_by = list(order_by)
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     ranged = df.repartitionByRange(n, *order_by).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_part").orderBy(*order_by)))
+    # Range bounds are sampled, so two evaluations could split the rows
+    # differently; the numbered rows are checkpointed once and both the
+    # partition sizes and the ids are read from that single evaluation.
+    local = materialize(ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_part").orderBy(*order_by))))
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))

@@ -357,6 +357,24 @@ WHERE d.estado_ph = 'ALERTA' OR d.estado_cloro = 'ALERTA'"""
 {_quality_dim()}
 SELECT d.departamento, d.municipio, d.mediciones, d.fecha_ult_muestra FROM dim d
 WHERE NOT EXISTS (SELECT 1 FROM merged m WHERE m.departamento = d.departamento AND m.municipio = d.municipio)"""
+    q["load_fact_calidad"] = f"""{_clean_prefix()},
+staged AS (
+  SELECT departamento, municipio, parametro, valor, coalesce(fecha_muestra, DATE '2026-12-31') AS fecha, unidad,
+         row_number() OVER (PARTITION BY departamento, municipio, parametro, coalesce(fecha_muestra, DATE '2026-12-31')
+                            ORDER BY nombre_punto NULLS FIRST) AS rn
+  FROM clean WHERE departamento IS NOT NULL AND municipio IS NOT NULL AND parametro IS NOT NULL)
+SELECT CAST(row_number() OVER (ORDER BY departamento, municipio, parametro, fecha) AS BIGINT) AS id,
+       departamento, municipio, parametro, valor, fecha, unidad
+FROM staged WHERE rn = 1"""
+    q["load_star_model"] = """WITH dim AS (SELECT provider_id FROM prestador_stage WHERE provider_id <> ''),
+staged AS (
+  SELECT provider_id, coalesce(servicio, 'acueducto') AS servicio, estado,
+         coalesce(fecha, DATE '2026-12-31') AS fecha,
+         row_number() OVER (PARTITION BY provider_id, coalesce(servicio, 'acueducto'), coalesce(fecha, DATE '2026-12-31')
+                            ORDER BY estado NULLS LAST) AS rn
+  FROM servicio_stage WHERE provider_id IS NOT NULL AND provider_id <> '')
+SELECT CAST(row_number() OVER (ORDER BY provider_id, servicio, fecha) AS BIGINT) AS id, provider_id, servicio, estado, fecha
+FROM staged WHERE rn = 1"""
     q["clean_providers_strict"] = f"""{_strict_prefix()}
 SELECT provider_id, nombre, departamento, municipio, servicio, estado, clasificacion FROM filled WHERE NOT blank_key"""
     q["provider_rejects_strict"] = f"""{_strict_prefix()}
