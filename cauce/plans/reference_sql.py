@@ -375,6 +375,19 @@ staged AS (
   FROM servicio_stage WHERE provider_id IS NOT NULL AND provider_id <> '')
 SELECT CAST(row_number() OVER (ORDER BY provider_id, servicio, fecha) AS BIGINT) AS id, provider_id, servicio, estado, fecha
 FROM staged WHERE rn = 1"""
+    q["geo_key_validation"] = f"""{both},
+base AS (SELECT DISTINCT departamento, municipio FROM merged),
+used AS (
+  SELECT upper(trim(departamento)) AS d, upper(trim(municipio)) AS m, 0 AS r, 'dim_prestadores' AS origen FROM merged
+  UNION ALL SELECT departamento, municipio, 0, 'dim_prestadores' FROM prestadores_previos
+  UNION ALL SELECT upper(trim(coalesce(departamento, ''))), upper(trim(coalesce(municipio, ''))), 1, 'dim_prestacion_geo'
+            FROM merged
+  UNION ALL SELECT departamento, municipio, 2, 'dim_calidad_geo' FROM clean)
+SELECT u.d AS departamento, u.m AS municipio, arg_min(u.origen, u.r) AS origen
+FROM used u
+WHERE u.d IS NOT NULL AND u.m IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM base b WHERE b.departamento = u.d AND b.municipio = u.m)
+GROUP BY u.d, u.m"""
     q["clean_providers_strict"] = f"""{_strict_prefix()}
 SELECT provider_id, nombre, departamento, municipio, servicio, estado, clasificacion FROM filled WHERE NOT blank_key"""
     q["provider_rejects_strict"] = f"""{_strict_prefix()}
