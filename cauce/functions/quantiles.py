@@ -8,7 +8,7 @@ profiles (one group per column) this module instead:
    values are shuffled;
 2. splits each group's distinct values into range buckets whose bounds come
    from a ``percentile_approx`` sketch of the distinct values (a small array
-   per group, broadcast), and sums the counts per bucket;
+   per group), and sums the counts per bucket;
 3. turns bucket sums into offsets with a window over the buckets of a group
    (a few hundred rows), and ranks values inside each bucket with a window
    partitioned by (group, bucket), so no task sorts a whole group;
@@ -48,7 +48,7 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     v = F.col(value)
     # The sketch may differ between evaluations, so the bucketed counts are
     # checkpointed once and both the offsets and the ranks read them.
-    bucketed = materialize(counts.join(F.broadcast(bounds), keys).withColumn(
+    bucketed = materialize(counts.join(bounds, keys).withColumn(
         "_b", F.size(F.filter("_bounds", lambda b: b < v))).drop("_bounds"))
     per_bucket = bucketed.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
     before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)

@@ -46,6 +46,26 @@ def _normalize_headers(names: pd.Series) -> pd.Series:
     return names.apply(lambda arr: None if arr is None else [normalize_header(x) for x in arr])
 
 
+def lines_from_files(spark, path: str) -> DataFrame:
+    """Raw lines of delivered CSV files on storage: ``archivo, numero,
+    contenido`` (line bytes without the line break).
+
+    Each file is read whole as bytes, then split on newlines through the
+    byte-preserving Latin-1 mapping, so the bytes of every line are exactly
+    the file's; a trailing carriage return is dropped. Encoding detection
+    happens later, per file, in :func:`decode_files`.
+    """
+    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    text = F.decode(F.col("content"), "ISO-8859-1")
+    parts = F.split(text, "\n")
+    lines = files.select(F.element_at(F.split("path", "/"), -1).alias("archivo"), F.size(parts).alias("_n"),
+                         F.posexplode(parts).alias("pos", "linea"))
+    # A final line break leaves one empty element after it, which is no line.
+    lines = lines.where(~((F.col("pos") == F.col("_n") - 1) & (F.col("linea") == "") & (F.col("_n") > 1)))
+    return lines.select("archivo", (F.col("pos") + 1).cast("long").alias("numero"),
+                        F.encode(F.regexp_replace("linea", "\r$", ""), "ISO-8859-1").alias("contenido"))
+
+
 def decode_files(lines: DataFrame) -> DataFrame:
     """Decode every line with its file's encoding: ``archivo, numero, texto``."""
     utf8 = lines.groupBy("archivo").agg(F.bool_and(F.is_valid_utf8("contenido")).alias("_utf8"))
