@@ -108,3 +108,21 @@ def test_csv_ingest_matches_plain_python(spark, medium, prefix):
     got = {(r.archivo, r.numero): tuple(r[c] for c in cols) for r in job(lines).collect()}
     want = _brute_force(lines.collect(), prefix, cols)
     assert got == want
+
+
+def test_paged_api_source_reads_every_page(spark):
+    """Page size 2, five records: three pages, the last one short. Records
+    are made up for the test."""
+    import os
+    import tempfile
+    from cauce.sources.paged_api import read_paged_json
+    folder = tempfile.mkdtemp(prefix="cauce-test-pages-")
+    recs = [{"nombre": f"Acueducto {i}", "estado": None if i == 3 else "Activa"} for i in range(5)]
+    for off in range(0, 6, 2):
+        body = recs[off:off + 2]
+        with open(os.path.join(folder, f"{off}.json"), "w", encoding="utf-8") as f:
+            json.dump({"data": body} if off == 2 else body, f)
+    df = read_paged_json(spark, f"file:{folder}", ["nombre", "estado"], page_size=2)
+    got = sorted((r.nombre, r.estado) for r in df.collect())
+    assert got == sorted((r["nombre"], r["estado"]) for r in recs)
+    assert df.rdd.getNumPartitions() == 3
