@@ -1,12 +1,12 @@
-"""Connected components of a graph given as (node, key) links: nodes that
-share a key are linked, and links chain transitively.
-
-The graph is never materialised as node pairs: each key is a hub, and labels
-(the smallest node code of a component) flow node -> key -> node with two
-grouped minimums per round until no label changes. A key shared by many
-nodes costs one aggregate row, not a quadratic number of pairs. Labels are
-checkpointed every round so the plan stays short and survives lost
-executors.
+"""Connected components of a graph given as edges, or as (node, key) links
+where nodes that share a key are linked; links chain transitively.
+
+Node pairs of a key are never built: a key becomes a star around its
+smallest node. Components are found by alternating two contractions of the
+edge set ("large star" and "small star", Kiveris et al. 2014), each a grouped
+minimum and a join. The number of rounds grows with the logarithm of the
+longest chain, and there is no cap on it. Every round is checkpointed, so
+plans stay short and a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -17,7 +17,47 @@ from pyspark.sql import functions as F
 from cauce.session import materialize
 
 
-def connected_components(links: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _fingerprint(edges: DataFrame):
+    """Count and order-free hash sum of an edge set; equal for equal sets."""
+    hashed = F.xxhash64("a", "b").cast("decimal(38,0)")
+    return edges.agg(F.count(F.lit(1)), F.sum(hashed)).first()
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node around it."""
+    around = edges.select(F.col("a").alias("n"), F.col("b").alias("m")).unionByName(
+        edges.select(F.col("b").alias("n"), F.col("b").alias("m")))
+    least = around.groupBy("n").agg(F.min("m").alias("m"))
+    return edges.join(least, edges["b"] == least["n"]).select("a", F.col("m").alias("b")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    least = edges.groupBy(F.col("a").alias("n")).agg(F.min("b").alias("m"))
+    moved = edges.join(least, edges["a"] == least["n"]).where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.unionByName(least.select(F.col("n").alias("a"), F.col("m").alias("b"))).distinct()
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Smallest reachable node of every node that has an edge.
+
+    ``edges``: columns ``a, b`` (bigint); direction, repeats and loops do not
+    matter, rows with a NULL end are ignored. Returns ``node, label`` for each
+    node linked to another one, the smallest node of a component excluded
+    (its label is itself).
+    """
+    current = materialize(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    seen = _fingerprint(current)
+    while seen[0]:
+        current = materialize(_small_star(_large_star(current)))
+        now = _fingerprint(current)
+        if now == seen:
+            break
+        seen = now
+    return current.select(F.col("a").alias("node"), F.col("b").alias("label"))
+
+
+def connected_components(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Component label of every node.
 
     ``nodes``: one column ``node`` (bigint code; the smallest code of a
@@ -25,17 +65,7 @@ def connected_components(links: DataFrame, nodes: DataFrame, max_rounds: int = 1
     several keys. Returns ``node, label``; a node without links is its own
     component.
     """
-    edges = materialize(links.select("node", "key").where(F.col("key").isNotNull()).distinct())
-    labels = materialize(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
-        key_min = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
-        offered = edges.join(key_min, "key").groupBy("node").agg(F.min("klabel").alias("offer"))
-        updated = labels.join(offered, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_changed"))
-        updated = materialize(updated)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if not changed:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    keyed = links.select("node", "key").where(F.col("key").isNotNull())
+    hubs = keyed.groupBy("key").agg(F.min("node").alias("hub"))
+    labels = component_labels(keyed.join(hubs, "key").select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    return nodes.select("node").join(labels, "node", "left").select("node", F.coalesce("label", "node").alias("label"))

@@ -28,13 +28,17 @@ def tax_key(nit):
     return F.when(F.length(digits) == 9, digits)
 
 
+def _link_key(*parts):
+    """One text key for the parts, NULL if any is NULL. Each part follows its
+    length, so values that hold a separator never run into each other."""
+    return F.concat(*[x for p in parts for x in (F.length(p).cast("string"), F.lit(":"), p)])
+
+
 def _name_key(df: DataFrame):
-    parts = [normalize_name("nombre"), normalize_name("departamento_prestacion"), normalize_name("municipio_prestacion")]
-    ok = parts[0].isNotNull() & parts[1].isNotNull() & parts[2].isNotNull()
-    return F.when(ok, F.concat(F.lit("n|"), F.concat_ws("|", *parts)))
+    return _link_key(normalize_name("nombre"), normalize_name("departamento_prestacion"), normalize_name("municipio_prestacion"))
 
 
-def provider_entities(csv: DataFrame, api: DataFrame, max_rounds: int = 100) -> DataFrame:
+def provider_entities(csv: DataFrame, api: DataFrame) -> DataFrame:
     """Group provider rows of both registries into entities linked,
     transitively, by a shared nine-digit tax id (CSV rows) or a shared
     normalised name and place (either source).
@@ -42,13 +46,13 @@ def provider_entities(csv: DataFrame, api: DataFrame, max_rounds: int = 100) ->
     One row per input row: ``fuente, id, entidad_fuente, entidad_id,
     miembros``.
     """
-    c = csv.select(_code("csv", "fila").alias("node"), F.concat(F.lit("t|"), tax_key(F.col("nit"))).alias("tk"),
+    c = csv.select(_code("csv", "fila").alias("node"), _link_key(tax_key(F.col("nit"))).alias("tk"),
                    _name_key(csv).alias("nk"))
     a = api.select(_code("api", "registro").alias("node"), F.lit(None).cast("string").alias("tk"),
                    _name_key(api).alias("nk"))
     rows = c.unionByName(a)
     links = rows.select("node", F.col("tk").alias("key")).unionByName(rows.select("node", F.col("nk").alias("key")))
-    labels = connected_components(links, rows.select("node"), max_rounds)
+    labels = connected_components(links, rows.select("node"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("miembros"))
     out = labels.join(sizes, "label")
 
