@@ -46,7 +46,7 @@ def drop_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text
     goes. A text whose lines all go becomes empty, its row stays. NULL texts
     stay NULL. Rows with equal key and text are treated as one document and
     come out alike; NULL is the smallest key. Chunks with one hash but different
-    bytes are all kept. An empty table gives no rows.
+    bytes are all kept, and so are blank ones. An empty table gives no rows.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "line-chunks")
     rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("id"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
@@ -64,7 +64,7 @@ def drop_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text
     marked.select("id", "version", "m.*", F.array_join(F.slice("all_lines", F.col("m.start") + 1, F.col("m.lines")), "\n").alias("chunk")).write.parquet(folder)
     found = spark.read.parquet(folder)
     kept = found.where("first").groupBy("hash").agg(F.min("chunk").alias("kept"))
-    dropped = found.where("not first").join(kept, "hash").where(F.col("chunk") == F.col("kept")).groupBy("id", "version").agg(
+    dropped = found.where("not first").join(kept, "hash").where((F.col("chunk") == F.col("kept")) & F.col("chunk").rlike(r"\S")).groupBy("id", "version").agg(
         F.collect_set(F.struct("start", "lines")).alias("dropped"))
 
     joined = rows.alias("d").join(dropped.alias("found"), same_document, "left")

@@ -31,7 +31,7 @@ def good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without multi-line passages that an earlier document has."""
-    return drop_repeated_chunks(docs)
+    return drop_repeated_chunks(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
