@@ -15,7 +15,7 @@ import hashlib
 import json
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,20 +30,26 @@ _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _BLANK_BEFORE_WORD = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?=[{_SPACE}][^{_SPACE}])|[{_SPACE}]+")
 _WORD = re.compile(f"[^{_SPACE}]+")
 
+#: The tokenizers' own patterns, as far as ASCII texts need them; they cut finer, so more pieces are known already.
+_ENDINGS = "'s|'t|'re|'ve|'m|'ll|'d"
+_ASCII_BLANK_BEFORE_WORD = re.compile(rf"{_ENDINGS}| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
+_ASCII_WORD = re.compile(rf"{_ENDINGS}|[a-z]+|[0-9]|[^\t-\r a-z0-9]+")
+_SLICE = 1_000_000  # characters of texts that are cut at a time
 
-def _cutter(spec: dict) -> re.Pattern | None:
+
+def _cutter(spec: dict) -> Callable[[str], list[str]] | None:
     """How a text may be cut under this tokenizer; None: not at all."""
     if spec["model"]["type"] != "BPE" or spec.get("post_processor") or spec.get("truncation") or spec.get("padding"):
         return None
     before, normalizer = spec.get("pre_tokenizer") or {}, spec.get("normalizer")
     if before.get("type") == "ByteLevel" and before["use_regex"] and not before["add_prefix_space"] and not normalizer:
-        return _BLANK_BEFORE_WORD
+        return lambda text: (_ASCII_BLANK_BEFORE_WORD if text.isascii() else _BLANK_BEFORE_WORD).findall(text)
     steps = [x["type"] for x in (normalizer or {}).get("normalizers", [])]
     split = (before.get("pretokenizers") or [{}])[0]
-    drops_space = (split.get("type") == "Split" and split["behavior"] == "Removed" and split["invert"]
-                   and "\\s" in split["pattern"].get("Regex", ""))
-    if drops_space and set(steps) <= {"NFC", "Replace", "Lowercase"}:
-        return _WORD
+    words = split.get("type") == "Split" and split["behavior"] == "Removed" and split["invert"] and split["pattern"].get("Regex") == (
+        _ENDINGS + r"|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+    if words and steps == ["NFC", "Replace", "Lowercase"]:
+        return lambda text: _ASCII_WORD.findall(text.lower()) if text.isascii() else _WORD.findall(text)
     return None
 
 
@@ -64,7 +70,17 @@ class Encoder(dict):
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
-        cut = [None if self.cutter is None or any(x in text for x in self.markers) else self.cutter.findall(text) for text in texts]
+        out, some, size = [], [], 0
+        for text in texts:
+            some.append(text)
+            size += len(text)
+            if size >= _SLICE:
+                out += self._encode(some)
+                some, size = [], 0
+        return out + self._encode(some)
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        cut = [None if self.cutter is None or any(x in text for x in self.markers) else self.cutter(text) for text in texts]
         if len(self) > self.most_pieces:
             self.clear()
         new = list({piece for pieces in cut if pieces for piece in pieces if piece not in self})
