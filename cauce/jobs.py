@@ -34,12 +34,12 @@ from cauce.plans import warehouse as WH
 from cauce.session import materialize, run_folder
 from cauce.sources import api_pages as AP
 from cauce.sources import csv_lines as CL
-from cauce.sources.tables import read_table, spread
+from cauce.sources.tables import read_table, table_path
 from cauce.streaming import measurements as SM
 
 
 def _samples(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, "muestras_calidad"))
+    return read_table(spark, folder, "muestras_calidad")
 
 
 # --- measurements -----------------------------------------------------------
@@ -163,12 +163,13 @@ def department_spelling_audit(spark: SparkSession, folder: str) -> DataFrame:
     return RP.department_spelling_audit(_samples(spark, folder), _csv(spark, folder), _api(spark, folder))
 
 
-def approx_providers_per_geo(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct providers per municipality (HyperLogLog++)."""
+def approx_providers_per_geo(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct providers per municipality, by HyperLogLog sketches
+    that start as lists of values and so count small groups exactly."""
     merged = merge_providers_lenient(spark, folder)
     geo = [F.upper(F.trim(F.coalesce(F.col(c), F.lit("")))).alias(c) for c in ("departamento", "municipio")]
     return merged.select(*geo, "provider_id").groupBy("departamento", "municipio").agg(
-        F.approx_count_distinct("provider_id", rsd).cast("long").alias("prestadores_aprox"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("provider_id", F.lit(14))).cast("long").alias("prestadores_aprox"))
 
 
 def provider_entity_resolution(spark: SparkSession, folder: str) -> DataFrame:
@@ -469,14 +470,13 @@ def incremental_measurement_refresh(spark: SparkSession, folder: str, as_of: dt.
 
 def learned_reading_anomalies(spark: SparkSession, folder: str, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
     """Anomaly score of every clean reading against its parameter, place and season."""
-    clean = materialize(clean_measurements(spark, folder, as_of))
-    return AN.score_readings(clean)
+    return AN.score_readings(materialize(M.clean_measurements(_samples(spark, folder), as_of, with_flags=True)))
 
 
 # --- streaming ----------------------------------------------------------------------------------
 
 def _stream_source(spark: SparkSession, folder: str) -> DataFrame:
-    return SM.measurement_stream(spark, folder, pattern="muestras_calidad.parquet")
+    return SM.measurement_stream(spark, table_path(folder, "muestras_calidad"))
 
 
 def _run_to_end(query) -> None:

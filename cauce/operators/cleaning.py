@@ -7,6 +7,7 @@ blocks or inline expressions; these forms take every rule as an argument.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,16 +20,11 @@ from cauce.sources.csv_lines import normalize_header
 def normalize_headers(df: DataFrame) -> DataFrame:
     """Rename columns by the header rule (trim, lower-case, NFKD, ASCII,
     non-word runs to '_'); a name that repeats gets a numeric suffix."""
-    seen: dict[str, int] = {}
-    names = []
-    for c in df.columns:
-        n = normalize_header(c)
-        if n in seen:
-            seen[n] += 1
-            n = f"{n}_{seen[n]}"
-        else:
-            seen[n] = 0
-        names.append(n)
+    plain = [normalize_header(c) for c in df.columns]
+    names: list[str] = []
+    for n in plain:
+        free = (x for x in itertools.chain([n], (f"{n}_{k}" for k in itertools.count(1))) if x not in names and (x == n or x not in plain))
+        names.append(next(free))
     return df.toDF(*names)
 
 

@@ -340,8 +340,9 @@ def top_k_with_other(df: DataFrame, cols: Sequence[str], max_groups: int = 10) -
     big = top.where((F.col("_values") > max_groups) & (F.col("_r") <= max_groups - 1))
     others = big.groupBy("columna", "_all").agg(F.sum("filas").alias("_top")).select(
         "columna", F.lit(OTHER_LABEL).alias("valor"), (F.col("_all") - F.col("_top")).alias("filas"))
+    # A value may itself read OTROS; it then counts with the rest.
     return small.unionByName(big.select("columna", "valor", "filas")).unionByName(others) \
-        .select("columna", "valor", F.col("filas").cast("long"))
+        .groupBy("columna", "valor").agg(F.sum("filas").cast("long").alias("filas"))
 
 
 def value_counts(df: DataFrame, cols: Sequence[str], k: int = 10) -> DataFrame:
@@ -357,10 +358,12 @@ def value_counts(df: DataFrame, cols: Sequence[str], k: int = 10) -> DataFrame:
 
 def categorical_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """NULL rows and distinct non-NULL values (compared exactly) per column."""
-    counts = _value_counts_long(df, cols, None)
-    return counts.groupBy("columna").agg(
-        F.sum(F.when(F.col("valor").isNull(), F.col("filas")).otherwise(0)).cast("long").alias("nulos"),
-        F.count_if(F.col("valor").isNotNull()).cast("long").alias("distintos"))
+    counts = _value_counts_long(df, cols, None).groupBy("columna").agg(
+        F.sum(F.when(F.col("valor").isNull(), F.col("filas")).otherwise(0)).alias("nulos"),
+        F.count_if(F.col("valor").isNotNull()).alias("distintos"))
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "columna string")
+    return names.join(counts, "columna", "left").select(
+        "columna", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("nulos", "distintos")])
 
 
 def column_scorecard(df: DataFrame) -> DataFrame:

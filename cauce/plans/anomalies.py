@@ -24,8 +24,9 @@ LEVELS = (
 
 
 def fit_models(clean: DataFrame) -> dict[str, DataFrame]:
-    """Mean, deviation and support of the values per group, for each level."""
-    values = clean.where(F.col("valor").isNotNull()).withColumn("mes", F.month("fecha_muestra"))
+    """Mean, deviation and support of the measured values per group, for each
+    level. Filled-in values would make the deviations too small."""
+    values = clean.where("valor_origen = 0").withColumn("mes", F.month("fecha_muestra"))
     return {name: values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.avg("valor").alias("media"),
                                             F.stddev_samp("valor").alias("desviacion"))
             for name, keys in LEVELS}
@@ -34,7 +35,8 @@ def fit_models(clean: DataFrame) -> dict[str, DataFrame]:
 def score_readings(clean: DataFrame, models: dict[str, DataFrame] | None = None, min_support: int = 30,
                    threshold: float = 3.5) -> DataFrame:
     """Every clean reading with the level used, its mean and deviation, the
-    score and the anomaly flag. Readings without a value get no score."""
+    score and the anomaly flag. Readings without a measured value get no score.
+    ``clean``: the clean readings with ``valor_origen`` (0: measured)."""
     models = models or fit_models(clean)
     scored = clean.withColumn("mes", F.month("fecha_muestra"))
     for name, keys in LEVELS:
@@ -48,7 +50,7 @@ def score_readings(clean: DataFrame, models: dict[str, DataFrame] | None = None,
     out = scored.withColumn("nivel_modelo", level).withColumn("media_modelo", media) \
         .withColumn("desviacion_modelo", desv)
     score = F.abs(F.col("valor") - F.col("media_modelo")) / F.col("desviacion_modelo")
-    out = out.withColumn("puntaje", F.when(F.col("valor").isNotNull() & F.col("desviacion_modelo").isNotNull(), score))
+    out = out.withColumn("puntaje", F.when((F.col("valor_origen") == 0) & F.col("desviacion_modelo").isNotNull(), score))
     return out.select("departamento", "municipio", "fecha_muestra", "parametro", "valor", "unidad", "nombre_punto",
                       "nivel_modelo", "media_modelo", "desviacion_modelo", "puntaje",
                       F.coalesce(F.col("puntaje") > threshold, F.lit(False)).alias("anomala"))

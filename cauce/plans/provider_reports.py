@@ -79,8 +79,8 @@ def provider_key_collisions(merged: DataFrame) -> DataFrame:
 # E-mail: one '@' with something before it, and after it a dot with text on
 # both sides; no white space anywhere. Phone: 7 or 10 ASCII digits once
 # spaces, dots, dashes and parentheses are removed.
-EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+[.][^@\s]+$"
-PHONE_PATTERN = r"^([0-9]{7}|[0-9]{10})$"
+EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+[.][^@\s]+\z"
+PHONE_PATTERN = r"^([0-9]{7}|[0-9]{10})\z"
 
 
 def check_contact_patterns(merged: DataFrame, table: str = "clean_staging") -> DataFrame:

@@ -24,6 +24,10 @@ class MissingPageError(RuntimeError):
     pass
 
 
+class DamagedPageError(RuntimeError):
+    """A successful response whose body is neither a list of records nor holds one."""
+
+
 def _records(body, fields: Sequence[str]):
     struct = "struct<" + ", ".join(f"`{f}`: string" for f in fields) + ">"
     text = F.trim(body)
@@ -40,13 +44,15 @@ def read_api_pages(pages: DataFrame, fields: Sequence[str] = rules.PROVIDER_API_
 
     The end of each query is found with one aggregate over the (small) page
     table; with ``check_complete`` a query whose pages before the end are not
-    all present fails.
+    all present fails. A successful response that can't be read always fails.
     """
     ok = pages.where(F.col("estado_http") == 200).select(
         "consulta", F.col("desplazamiento").cast("long").alias("desplazamiento"), F.col("limite").cast("long").alias("limite"),
         _records(F.col("cuerpo"), fields).alias("_recs"))
-    ok = ok.withColumn("_n", F.coalesce(F.size("_recs"), F.lit(0)))
-    ok = ok.withColumn("_n", F.when(F.col("_n") < 0, 0).otherwise(F.col("_n")))
+    damaged = [(r["consulta"], r["desplazamiento"]) for r in ok.where(F.col("_recs").isNull()).select("consulta", "desplazamiento").limit(10).collect()]
+    if damaged:
+        raise DamagedPageError(f"responses that can't be read: {damaged}")
+    ok = ok.withColumn("_n", F.size("_recs"))
     ends = ok.where(F.col("_n") < F.col("limite")).groupBy("consulta").agg(F.min("desplazamiento").alias("_end"))
     in_range = ok.join(ends, "consulta").where(F.col("desplazamiento") <= F.col("_end"))
     if check_complete:

@@ -84,26 +84,27 @@ def _split(text, width: int):
     return F.array(*[parsed[f"c{i}"] for i in range(width)])
 
 
-def read_csv_lines(lines: DataFrame, columns: Sequence[str], max_fields: int = 64) -> DataFrame:
+def read_csv_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Parse the files in ``lines`` into ``archivo, numero`` and ``columns``.
 
     Columns are matched to header names after normalisation; a column the
-    header lacks is NULL. ``max_fields`` bounds the number of header fields.
+    header lacks is NULL. Lines are parsed to the width of the widest header,
+    which one aggregate over the headers finds.
     """
     decoded = decode_files(lines)
-    width = max_fields + 1
     # Fields are counted from the separators outside quoted runs, so an empty
     # surplus field still makes a line too long.
-    unquoted = F.regexp_replace(F.col("texto"), r'"([^"]|"")*"', "")
+    unquoted = F.regexp_replace(F.col("texto"), r'"[^"]*+"', "")
+    n_fields = F.size(F.split(unquoted, ",", -1))
+    width = decoded.where(F.col("numero") == 1).agg(F.max(n_fields)).first()[0] or 1
     fields = decoded.select("archivo", "numero", _split(F.col("texto"), width).alias("f"),
-                            F.size(F.split(unquoted, ",", -1)).alias("_n"))
-    n_fields = F.col("_n")
+                            n_fields.alias("_n"))
     headers = fields.where(F.col("numero") == 1).select(
-        "archivo", _normalize_headers(F.filter("f", lambda x: x.isNotNull())).alias("h"))
+        "archivo", _normalize_headers(F.transform(F.slice("f", F.lit(1), F.col("_n")), lambda x: F.coalesce(x, F.lit("")))).alias("h"))
     positions = headers.select("archivo", F.size("h").alias("_width"),
                                *[F.array_position("h", c).alias(f"_p_{c}") for c in columns])
     data = fields.where(F.col("numero") > 1).join(positions, "archivo")
-    kept = data.where(n_fields <= F.col("_width"))
+    kept = data.where(F.col("_n") <= F.col("_width"))
     na = F.lit(list(rules.NA_TOKENS))
 
     def field(c):

@@ -50,7 +50,10 @@ def fetch_page(options: dict, offset: int, limit: int, waits=RETRY_WAITS) -> lis
                     req.add_header("X-App-Token", options["token"])
                 with urllib.request.urlopen(req, timeout=TIMEOUT_SECONDS) as resp:
                     body = json.loads(resp.read().decode("utf-8"))
-            return body.get("data", []) if isinstance(body, dict) else body
+            records = body.get("data") if isinstance(body, dict) else body
+            if not isinstance(records, list):
+                raise ValueError(f"the response at offset {offset} holds no list of records")
+            return records
         except Exception:
             if attempt == len(waits):
                 raise

@@ -34,20 +34,24 @@ def committed_runs(spark: SparkSession, base: str) -> list[dict]:
     """Commit records, oldest first (one small row per committed attempt)."""
     try:
         log = spark.read.option("recursiveFileLookup", "true").schema(_COMMIT_SCHEMA).json(_commits_path(base))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     return [r.asDict() for r in log.select("run_id", "paths", "committed_at").orderBy("committed_at").collect()]
 
 
 def current_path(spark: SparkSession, base: str, table: str, before_run: str | None = None) -> str | None:
-    """Folder of the latest committed version of ``table``, skipping records
-    of ``before_run``; None when it was never published."""
-    for rec in reversed(committed_runs(spark, base)):
-        if before_run is not None and rec["run_id"] == before_run:
-            continue
-        if table in (rec["paths"] or {}):
-            return rec["paths"][table]
-    return None
+    """Folder of the current version of ``table``; None when it was never published.
+
+    Runs are ordered by their first commit, so running an old one again does
+    not make its tables current. ``before_run``: only look at runs before that
+    one, which gives a repeated run the base that it had the first time."""
+    records = committed_runs(spark, base)
+    order = {run: k for k, run in enumerate(dict.fromkeys(r["run_id"] for r in records))}
+    last = order.get(before_run, len(order))
+    earlier = [(order[r["run_id"]], r["committed_at"], r["paths"][table]) for r in records if order[r["run_id"]] < last and table in (r["paths"] or {})]
+    return max(earlier)[2] if earlier else None
 
 
 def read_current(spark: SparkSession, base: str, table: str, before_run: str | None = None) -> DataFrame | None:
@@ -68,11 +72,3 @@ def commit(spark: SparkSession, base: str, run_id: str, attempt: str, paths: dic
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     record = spark.createDataFrame([(run_id, paths, now)], _COMMIT_SCHEMA)
     record.coalesce(1).write.mode("errorifexists").json(f"{_commits_path(base)}/run={run_id}/attempt={attempt}")
-
-
-def write_table(df: DataFrame, folder: str, fmt: str = "parquet") -> tuple[DataFrame, str]:
-    """Full refresh of a staging or clean table: a fresh version under
-    ``folder`` (the newest version is the table), read back."""
-    path = f"{folder.rstrip('/')}/version={dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{new_attempt()}"
-    df.write.mode("errorifexists").format(fmt).save(path)
-    return df.sparkSession.read.format(fmt).load(path), path

@@ -13,16 +13,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``. Column pruning and filters applied
     later reach the Parquet scan."""
     return spark.read.parquet(table_path(folder, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a table over the cluster's cores when its scan has fewer splits.
-
-    Per-row parsing is CPU-bound; a table stored as a few large row groups
-    would otherwise parse in a few tasks. A large table already scans in many
-    more splits than there are cores, and is returned unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -46,18 +46,16 @@ _NO_POINT = "\u0000"
 # therefore kept per key (one small row per output row) in the checkpoint.
 
 
-def measurement_stream(spark: SparkSession, source_dir: str, pattern: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of measurement Parquet files in ``source_dir``."""
+def measurement_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of measurement Parquet files: a folder of them, or one file."""
     schema = ("fila bigint, departamento string, municipio string, fecha string, propiedad_observada string, "
               "resultado string, unidad_del_resultado string, nombre_del_punto_de_monitoreo string, "
               "latitud string, longitud string, archivo string, recibido timestamp_ntz")
     reader = spark.readStream.schema(schema)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    # A pattern may stand for a file or a folder, where a plain path has to be a folder.
+    return reader.parquet(f"{source[:-1]}[{source[-1]}]")
 
 
 def _accepted(stream: DataFrame, as_of: dt.date) -> DataFrame:
@@ -83,7 +81,9 @@ def _committed(spark: SparkSession, out_dir: str, below: int | None = None) -> l
     """(batch, folder) of every committed batch, newest attempt per batch."""
     try:
         markers = spark.read.option("recursiveFileLookup", "true").schema(_MARKER_SCHEMA).json(f"{out_dir}/commits")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     if below is not None:
         markers = markers.where(F.col("batch") < below)

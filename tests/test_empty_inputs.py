@@ -37,5 +37,5 @@ def test_job_on_empty_tables(spark, empty_folder, name):
     elif name == "check_contact_patterns":
         assert df.count() == 2
     elif name not in ("check_sentinel_share", "null_profile", "column_scorecard", "export_profile_reports",
-                      "infer_numeric_columns", "describe_table"):
+                      "infer_numeric_columns", "describe_table", "categorical_summary"):
         assert df.count() == 0, name

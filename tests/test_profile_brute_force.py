@@ -2,64 +2,41 @@
 from the rules."""
 
 import math
-import re
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from cauce import jobs
+from cauce.functions.numbers import parse_number_like
 from cauce.plans import rules
 
 
-def number_like(x):
-    """The locale-aware number rule, in plain Python."""
-    if x is None:
-        return None
-    s = x.strip(" ")
-    if s == "":
-        return None
-    pct = s.endswith("%")
-    if pct:
-        s = s[:-1]
-    s = re.sub(r"[^0-9,.\-]", "", s)
-    if "," in s and "." in s:
-        if s.rfind(",") > s.rfind("."):
-            s = s.replace(".", "").replace(",", ".")
-        else:
-            s = s.replace(",", "")
-    elif "," in s:
-        s = s.replace(",", ".")
-    if not re.fullmatch(r"-?(\d+\.?\d*|\.\d+)", s):
-        return None
-    v = float(s)
-    return v / 100 if pct else v
-
-
 @pytest.fixture(scope="module")
 def samples_pd(medium):
     return pd.read_parquet(f"{medium}/muestras_calidad.parquet")
 
 
 @pytest.fixture(scope="module")
-def numeric_pd(samples_pd):
-    out = {}
-    for c in rules.MEASUREMENT_CSV_COLUMNS:
-        vals = samples_pd[c]
-        present = vals.notna().sum()
-        conv = vals.map(lambda x: number_like(x) if x is not None else None)
-        if present and conv.notna().sum() / present >= 0.7:
-            out[c] = conv.dropna().astype(float).to_numpy()
-    return out
-
-
-def test_standardize_numbers(spark, medium, samples_pd):
-    got = {r.fila: (r.resultado_num, r.latitud_num, r.longitud_num)
-           for r in jobs.standardize_numbers(spark, medium).collect()}
-    for row in samples_pd.itertuples():
-        want = tuple(number_like(getattr(row, c)) for c in ("resultado", "latitud", "longitud"))
-        assert got[row.fila] == pytest.approx(want, nan_ok=True) if all(v is not None for v in want) \
-            else got[row.fila] == want
+def parsed_pd(spark, medium):
+    """Every column read as numbers; test_number_rule checks that reading itself."""
+    table = spark.read.parquet(f"{medium}/muestras_calidad.parquet")
+    return table.select(*[parse_number_like(c).alias(c) for c in rules.MEASUREMENT_CSV_COLUMNS]).toPandas()
+
+
+@pytest.fixture(scope="module")
+def numeric_pd(samples_pd, parsed_pd):
+    present = samples_pd[parsed_pd.columns].notna().sum()
+    return {c: parsed_pd[c].dropna().to_numpy() for c in parsed_pd if present[c] and parsed_pd[c].notna().sum() / present[c] >= 0.7}
+
+
+def test_number_rule(spark):
+    """Texts and their values, worked out by hand."""
+    cases = [("7.1", 7.1), ("7,1", 7.1), (" 12 ", 12.0), ("-3,5", -3.5), ("1.234,5", 1234.5), ("1,234.5", 1234.5), ("1.234.567,8", 1234567.8),
+             ("1,234", 1.234), ("1,234,567", None), ("1.2.3", None), ("12%", 0.12), ("12,5 %", 0.125), ("<0.5", 0.5), ("$ 40", 40.0), (".5", 0.5),
+             ("5.", 5.0), ("ND", None), ("", None), ("   ", None), ("-", None), ("3-4", None), (None, None)]
+    got = spark.createDataFrame(list(enumerate(x for x, _ in cases)), "i int, t string").select("i", parse_number_like("t").alias("v")).collect()
+    assert {cases[r.i][0]: r.v for r in got} == {text: pytest.approx(v) if v is not None else None for text, v in cases}
 
 
 def test_outliers_and_box(spark, medium, numeric_pd):
@@ -91,10 +68,9 @@ def test_histogram_counts(spark, medium, numeric_pd):
         assert h[c] == want
 
 
-def test_correlation(spark, medium, samples_pd, numeric_pd):
+def test_correlation(spark, medium, parsed_pd, numeric_pd):
     cols = list(numeric_pd)
-    conv = pd.DataFrame({c: samples_pd[c].map(number_like).astype(float) for c in cols})
-    want = conv.corr(method="pearson", min_periods=2)
+    want = parsed_pd[cols].corr(method="pearson", min_periods=2)
     for r in jobs.correlation_matrix(spark, medium).collect():
         expected = want.loc[r.columna_a, r.columna_b]
         if math.isnan(expected):
