@@ -28,6 +28,7 @@ from cauce.plans import profiles as PF
 from cauce.plans import provider_reports as RP
 from cauce.plans import providers as PR
 from cauce.plans import quality_dimension as Q
+from cauce.plans import review_reports as RR
 from cauce.plans import rules
 from cauce.plans import star as ST
 from cauce.plans import warehouse as WH
@@ -473,6 +474,21 @@ def learned_reading_anomalies(spark: SparkSession, folder: str, as_of: dt.date =
     return AN.score_readings(materialize(M.clean_measurements(_samples(spark, folder), as_of, with_flags=True)))
 
 
+def delivery_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows without required fields per water-quality delivery file."""
+    return RR.delivery_completeness(_samples(spark, folder))
+
+
+def parameter_exceedance_trend(spark: SparkSession, folder: str, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
+    """Monthly share of readings outside the plausible range."""
+    return RR.exceedance_trend(_samples(spark, folder), as_of)
+
+
+def provider_service_coverage(spark: SparkSession, folder: str, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
+    """Share of sampled municipalities with an operating aqueduct provider."""
+    return RR.service_coverage(clean_measurements(spark, folder, as_of), merge_providers_folded(spark, folder))
+
+
 # --- streaming ----------------------------------------------------------------------------------
 
 def _stream_source(spark: SparkSession, folder: str) -> DataFrame:
