@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cauce.session import materialize
+from cauce.session import materialize, stored
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
@@ -44,7 +44,9 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     cuts = [i / buckets for i in range(1, buckets)]
     # Bounds split the distinct values evenly, which is what balances the
     # windows below; they are sketched from the count table, not the rows.
-    bounds = counts.groupBy(*keys).agg(F.percentile_approx(value, cuts, 1000).alias("_bounds"))
+    # Stored, they have a known size: a few groups are broadcast, so a group
+    # that holds most values does not meet in one task.
+    bounds = stored(counts.groupBy(*keys).agg(F.percentile_approx(value, cuts, 1000).alias("_bounds")), "bounds")
     v = F.col(value)
     # The sketch may differ between evaluations, so the bucketed counts are
     # checkpointed once and both the offsets and the ranks read them.
@@ -80,3 +82,25 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
         else:
             raise ValueError(f"unknown method {method}")
     return ranked.groupBy(*keys).agg(*aggs).select(*keys, F.col("n").cast("long"), *post)
+
+
+def lower_medians(counts: DataFrame, keys: Sequence[str], value: str, count: str, name: str) -> DataFrame:
+    """Lower median (the ceil(n/2)-th smallest value) per group, from a table
+    of values and how often each occurs. NULLs are ignored; a group without
+    values is absent. Returns the keys and the median as ``name``.
+
+    The counts per whole number tell where a group's median lies, so only the
+    values between two whole numbers have to be put in order.
+    """
+    keys = list(keys)
+    values = counts.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.sum(count).alias("_c"))
+    values = values.withColumn("_b", F.floor(value))
+    whole = values.groupBy(*keys, "_b").agg(F.sum("_c").alias("_c")).select(
+        *keys, "_b", "_c", F.sum("_c").over(Window.partitionBy(*keys).orderBy("_b")).alias("_upto"),
+        F.ceil(F.sum("_c").over(Window.partitionBy(*keys)) / 2).alias("_rank"))
+    below = F.col("_upto") - F.col("_c")
+    middle = whole.where((F.col("_upto") >= F.col("_rank")) & (below < F.col("_rank"))).select(
+        *keys, "_b", (F.col("_rank") - below).alias("_rank"))
+    upto = F.sum("_c").over(Window.partitionBy(*keys).orderBy(value))
+    return values.join(middle, [*keys, "_b"]).withColumn("_upto", upto).where(
+        (F.col("_upto") >= F.col("_rank")) & (below < F.col("_rank"))).select(*keys, F.col(value).alias(name))

@@ -192,7 +192,7 @@ def latest_service_status_asof(spark: SparkSession, folder: str, as_of: dt.date
 
 def build_dim_geo(spark: SparkSession, folder: str, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
     """Conformed geography from clean providers and clean water quality."""
-    return G.build_dim_geo(merge_providers_lenient(spark, folder), clean_measurements(spark, folder, as_of))
+    return G.build_dim_geo(merge_providers_lenient(spark, folder), parse_measurement_rows(spark, folder, as_of))
 
 
 def geo_key_validation(spark: SparkSession, folder: str, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
@@ -211,7 +211,7 @@ def geo_key_validation(spark: SparkSession, folder: str, as_of: dt.date = rules.
 
 def geo_spelling_conflicts(spark: SparkSession, folder: str, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
     """Places that providers and water quality spell differently only by accents."""
-    return G.geo_spelling_conflicts(merge_providers_lenient(spark, folder), clean_measurements(spark, folder, as_of))
+    return G.geo_spelling_conflicts(merge_providers_lenient(spark, folder), parse_measurement_rows(spark, folder, as_of))
 
 
 def alert_municipalities_with_providers(spark: SparkSession, folder: str,
@@ -287,26 +287,22 @@ def quality_gate(spark: SparkSession, folder: str, as_of: dt.date = rules.DEFAUL
 
 def run_expectation_suite(spark: SparkSession, folder: str, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
     """The declared expectation suite on the clean water-quality table."""
-    return GT.run_expectations(clean_measurements(spark, folder, as_of))
+    return GT.run_expectations(M.kept_measurements(_samples(spark, folder), as_of))
 
 
 def load_star_model(spark: SparkSession, folder: str, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
     """Star load into an empty model: provider dimension upserted, service
     facts appended; returns the fact table."""
-    dim = ST.empty_like(spark, [(c, "string") for c in ST.PRESTADOR_COLUMNS])
-    facts = ST.empty_like(spark, [("id", "long"), ("provider_id", "string"), ("servicio", "string"),
-                                  ("estado", "string"), ("fecha", "date")])
-    _, new_facts = ST.load_star(dim, facts, read_table(spark, folder, "prestador_stage"),
+    _, new_facts = ST.load_star(ST.empty_dimension(spark), ST.empty_service_facts(spark),
+                                read_table(spark, folder, "prestador_stage"),
                                 read_table(spark, folder, "servicio_stage"), as_of)
     return new_facts
 
 
 def load_fact_calidad(spark: SparkSession, folder: str, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
     """Water-quality facts appended into an empty fact table."""
-    facts = ST.empty_like(spark, [("id", "long"), ("departamento", "string"), ("municipio", "string"),
-                                  ("parametro", "string"), ("valor", "double"), ("fecha", "date"), ("unidad", "string")])
     staged = ST.stage_quality_facts(clean_measurements(spark, folder, as_of), as_of)
-    return ST.append_facts(facts, staged, ST.FACT_CALIDAD_KEY, ST.FACT_CALIDAD_COLUMNS)
+    return ST.append_facts(ST.empty_quality_facts(spark), staged, ST.FACT_CALIDAD_KEY, ST.FACT_CALIDAD_COLUMNS)
 
 
 # --- profiling -----------------------------------------------------------------------
@@ -439,13 +435,31 @@ def ingest_provider_api(spark: SparkSession, folder: str) -> DataFrame:
 # --- warehouse run, refreshes and views ----------------------------------------------------
 
 def build_warehouse(spark: SparkSession, folder: str, as_of: dt.date = rules.DEFAULT_AS_OF,
-                    warehouse: str | None = None, run_id: str | None = None) -> DataFrame:
+                    warehouse: str | None = None, run_id: str | None = None,
+                    provider_mode: str = "lenient") -> DataFrame:
     """The daily run: clean, gate, build and upsert the dimensions, backfill
     and validate geography, publish all tables together. Returns the
     geography joined to the provision and water-quality dimensions."""
     warehouse = warehouse or run_folder(spark, "warehouse")
     return WH.build_warehouse(spark, _csv(spark, folder), _api(spark, folder), _samples(spark, folder),
-                              read_table(spark, folder, "prestadores_previos"), warehouse, as_of, run_id)
+                              read_table(spark, folder, "prestadores_previos"), warehouse, as_of, run_id, provider_mode)
+
+
+def run_daily_etl(spark: SparkSession, folder: str, as_of: dt.date = rules.DEFAULT_AS_OF,
+                  warehouse: str | None = None, run_id: str | None = None) -> DataFrame:
+    """The daily run from delivered CSV lines and API pages to the published
+    dimensions. Returns the stored rows per table."""
+    return WH.run_daily_etl(spark, read_table(spark, folder, "lineas_csv"), read_table(spark, folder, "paginas_api"),
+                            read_table(spark, folder, "prestadores_previos"),
+                            warehouse or run_folder(spark, "warehouse"), as_of, run_id)
+
+
+def build_star_warehouse(spark: SparkSession, folder: str, as_of: dt.date = rules.DEFAULT_AS_OF,
+                         warehouse: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Stored provider dimension, service facts and water-quality facts.
+    Returns the service facts with their provider's attributes."""
+    return WH.build_star_warehouse(spark, _csv(spark, folder), _api(spark, folder), _samples(spark, folder),
+                                   warehouse or run_folder(spark, "star"), as_of, run_id)
 
 
 def publish_preview_views(spark: SparkSession, folder: str, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
@@ -489,6 +503,16 @@ def provider_service_coverage(spark: SparkSession, folder: str, as_of: dt.date =
     return RR.service_coverage(clean_measurements(spark, folder, as_of), merge_providers_folded(spark, folder))
 
 
+def provider_dimension_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """New, changed and vanished providers since the published dimension."""
+    return RR.dimension_changes(read_table(spark, folder, "prestadores_previos"), merge_providers_lenient(spark, folder))
+
+
+def reading_collision_review(spark: SparkSession, folder: str, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
+    """Clean readings that share municipality, day and parameter."""
+    return RR.colliding_readings(clean_measurements(spark, folder, as_of))
+
+
 # --- streaming ----------------------------------------------------------------------------------
 
 def _stream_source(spark: SparkSession, folder: str) -> DataFrame:
@@ -522,7 +546,7 @@ def stream_daily_sample_counts(spark: SparkSession, folder: str, as_of: dt.date
     base = run_folder(spark, "streams", "daily_counts")
     out_dir, checkpoint = out_dir or f"{base}/out", checkpoint or f"{base}/checkpoint"
     _run_to_end(SM.start_daily_counts(_stream_source(spark, folder), out_dir, checkpoint, as_of))
-    result = SM.read_latest(spark, out_dir)
+    result = SM.read_latest(spark, out_dir, SM.DAILY_KEYS)
     if result is None:
         return spark.createDataFrame([], "departamento string, municipio string, parametro string, "
                                          "fecha_muestra date, muestras long, puntos long")
@@ -535,7 +559,7 @@ def stream_quality_alerts(spark: SparkSession, folder: str, as_of: dt.date = rul
     base = run_folder(spark, "streams", "alerts")
     out_dir, checkpoint = out_dir or f"{base}/out", checkpoint or f"{base}/checkpoint"
     _run_to_end(SM.start_quality_alerts(_stream_source(spark, folder), out_dir, checkpoint, as_of))
-    result = SM.read_latest(spark, out_dir)
+    result = SM.read_latest(spark, out_dir, SM.ALERT_KEYS)
     if result is None:
         return spark.createDataFrame([], "departamento string, municipio string, familia string, fecha_muestra date, "
                                          "primera_llegada timestamp_ntz, lecturas long, peor_valor double")

@@ -1,12 +1,23 @@
-"""Imputation by group mode and group lower median."""
+"""Imputation by group mode and group lower median.
+
+Both count the rows of each distinct value first and work on those counts, so
+a group that holds a large share of all rows is reduced in every input
+partition. The resulting fill values, one row per group, are stored and read
+back: the planner then knows their size and leaves the large table in place.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cauce.functions.quantiles import lower_medians
+from cauce.session import materialize, stored
+
 
 def lower_median(c: str) -> Column:
     """Lower median of the non-NULL values: the ceil(n/2)-th smallest.
@@ -23,20 +34,26 @@ def mode_of(c: str | Column) -> Column:
     return F.mode(c, True)
 
 
+def group_modes(df: DataFrame, col: str, by: Sequence[str], name: str) -> DataFrame:
+    """Most frequent non-NULL value of ``col`` per group as ``name``; ties go
+    to the smallest value. Groups without a value are absent."""
+    counts = df.where(F.col(col).isNotNull()).groupBy(*by, col).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.groupBy(*by).agg(F.min_by(col, F.struct(-F.col("_n"), F.col(col))).alias(name))
+
+
 def impute_mode(df: DataFrame, col: str, by: Sequence[str], default: str | None = None,
                 blank_is_missing: bool = True, flag: str | None = None) -> DataFrame:
     """Fill NULL (and, optionally, blank) values of ``col`` with the most
     frequent non-blank value of the same ``by`` group (ties: smallest).
 
-    Groups without any value keep NULL unless ``default`` is given. The mode
-    table has one row per group and is joined back; present values never
-    change. ``flag`` names an optional boolean column marking filled rows.
+    Groups without any value keep NULL unless ``default`` is given. Present
+    values never change. ``flag`` names an optional boolean column marking
+    filled rows. ``df`` is read twice.
     """
     by = list(by)
     value = F.col(col)
     present = value.isNotNull() & (F.trim(value) != "") if blank_is_missing else value.isNotNull()
-    modes = df.where(present).groupBy(*by).agg(mode_of(col).alias("_mode"))
-    joined = df.join(modes, by, "left")
+    joined = df.join(stored(group_modes(df.where(present), col, by, "_mode"), "modes"), by, "left")
     fill = F.col("_mode") if default is None else F.coalesce(F.col("_mode"), F.lit(default))
     filled = F.when(present, value).otherwise(fill)
     if flag:
@@ -47,21 +64,28 @@ def impute_mode(df: DataFrame, col: str, by: Sequence[str], default: str | None
 def impute_median(df: DataFrame, col: str, levels: Sequence[Sequence[str]], flag: str | None = None) -> DataFrame:
     """Fill NULLs of ``col`` with the lower median of successive group levels.
 
+    ``levels`` go from fine to coarse, each holding the columns of the next.
     The first level fills what it can; each later level is computed over the
     values as filled by the earlier ones, so a NULL left by a fine level is
     filled from a coarser one. A group without values stays NULL. ``flag``
     names an optional int column: 0 for an original value, i for a value
-    filled by level i (1-based), NULL when still missing.
+    filled by level i (1-based), NULL when still missing. ``df`` is read
+    twice: once for the counts, once to be filled.
     """
-    out = df
+    finest = list(levels[0])
+    counts = materialize(df.groupBy(*finest, col).agg(F.count(F.lit(1)).alias("_n")))
+    fills, filled = counts.select(*finest).distinct(), counts
+    names = [f"_median{i}" for i in range(1, len(levels) + 1)]
+    for level, name in zip(levels, names):
+        medians = stored(lower_medians(filled, level, col, "_n", name), "medians")
+        fills = fills.join(medians, list(level), "left")
+        filled = filled.join(medians, list(level), "left").withColumn(col, F.coalesce(col, name)).drop(name)
+    # Null-safe, so that a row without its fine key still gets a coarser median.
+    fills = stored(fills, "fills").withColumnsRenamed({c: f"_of_{c}" for c in finest})
+    out = df.join(fills, reduce(and_, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in finest]), "left")
     if flag:
-        out = out.withColumn(flag, F.when(F.col(col).isNotNull(), F.lit(0)))
-    for i, level in enumerate(levels, start=1):
-        level = list(level)
-        medians = out.where(F.col(col).isNotNull()).groupBy(*level).agg(lower_median(col).alias("_median"))
-        out = out.join(medians, level, "left")
-        if flag:
-            out = out.withColumn(flag, F.when(F.col(col).isNull() & F.col("_median").isNotNull(), F.lit(i))
-                                 .otherwise(F.col(flag)))
-        out = out.withColumn(col, F.coalesce(F.col(col), F.col("_median"))).drop("_median")
-    return out.select(*df.columns, *([flag] if flag else []))
+        origin = F.when(F.col(col).isNotNull(), F.lit(0))
+        for i, name in enumerate(names, start=1):
+            origin = origin.when(F.col(name).isNotNull(), F.lit(i))
+        out = out.withColumn(flag, origin)
+    return out.withColumn(col, F.coalesce(col, *names)).select(*df.columns, *([flag] if flag else []))

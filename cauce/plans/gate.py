@@ -88,6 +88,13 @@ def enforce_gate(report: DataFrame) -> list[dict]:
     return rows
 
 
+def enforce_expectations(report: DataFrame) -> None:
+    """Raise when an expectation of the (short) report fails."""
+    failed = [f"{r.expectativa} {r.columna or ''}".strip() for r in report.where(~F.col("exito")).collect()]
+    if failed:
+        raise GateFailed("expectations failed: " + ", ".join(failed))
+
+
 # The declared expectation suite: a row-count bound and two not-null rules.
 EXPECTATION_SUITE = (
     {"expectativa": "row_count_between", "columna": None, "min": 1, "max": None},

@@ -101,8 +101,14 @@ def parse_measurement_rows(raw: DataFrame, as_of: dt.date = rules.DEFAULT_AS_OF)
     return annotate_measurements(raw, as_of, keep=()).where(F.col("motivo").isNull()).select(*PARSED_COLUMNS)
 
 
+def kept_measurements(raw: DataFrame, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
+    """The rows of the clean table before imputation: one accepted row per
+    sample key (NULL point equal to NULL), the lowest fila. Reports that need
+    neither units nor values start here."""
+    return _keep_first_sample(parse_measurement_rows(raw, as_of))
+
+
 def _keep_first_sample(parsed: DataFrame) -> DataFrame:
-    """One row per sample key (NULL point equal to NULL): the lowest fila."""
     return dedupe_by_key(parsed, SAMPLE_KEY, ["fila"])
 
 
@@ -116,31 +122,36 @@ def impute_measurements(kept: DataFrame, with_flags: bool = False) -> DataFrame:
     return out
 
 
-def clean_measurements(raw: DataFrame, as_of: dt.date = rules.DEFAULT_AS_OF, with_flags: bool = False,
-                       checkpoint: bool = True) -> DataFrame:
+def clean_measurements(raw: DataFrame, as_of: dt.date = rules.DEFAULT_AS_OF, with_flags: bool = False) -> DataFrame:
     """The clean water-quality table: one row per sample key, imputed.
 
-    The kept rows are read four times by the imputation steps, so they are
-    checkpointed to the shared folder first (``checkpoint=False`` keeps the
-    plan lazy, for callers that materialise the result themselves).
+    The kept rows are read by each imputation step, so they are checkpointed
+    to the shared folder first.
     ``with_flags`` adds ``unidad_imputada`` (boolean) and ``valor_origen``
     (0 original, 1 department median, 2 parameter median, NULL missing).
     """
-    kept = _keep_first_sample(parse_measurement_rows(raw, as_of))
-    if checkpoint:
-        kept = materialize(kept)
-    out = impute_measurements(kept, with_flags)
+    out = impute_measurements(materialize(kept_measurements(raw, as_of)), with_flags)
     cols = [*CLEAN_COLUMNS, *(["unidad_imputada", "valor_origen"] if with_flags else [])]
     return out.select(*cols)
 
 
+def clean_and_rejected(raw: DataFrame, as_of: dt.date = rules.DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
+    """The clean table and the quarantine of the rows it lacks, parsed once."""
+    rows = materialize(annotate_measurements(raw, as_of, keep=()))
+    kept = materialize(_keep_first_sample(rows.where(F.col("motivo").isNull()).select(*PARSED_COLUMNS)))
+    return impute_measurements(kept).select(*CLEAN_COLUMNS), _rejects(rows)
+
+
 def measurement_rejects(raw: DataFrame, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
     """Every delivered row that cleaning drops, by ``fila``, with the first
     reason: the per-row reasons, then ``duplicado`` for a row whose sample
     key survives through a row with a lower fila."""
-    annotated = annotate_measurements(raw, as_of, keep=())
+    return _rejects(materialize(annotate_measurements(raw, as_of, keep=()).select("fila", "motivo", *SAMPLE_KEY)))
+
+
+def _rejects(annotated: DataFrame) -> DataFrame:
     per_row = annotated.where(F.col("motivo").isNotNull()).select("fila", "motivo")
-    accepted = annotated.where(F.col("motivo").isNull()).select(*PARSED_COLUMNS)
+    accepted = annotated.where(F.col("motivo").isNull()).select("fila", *SAMPLE_KEY)
     dups = duplicate_losers(accepted, SAMPLE_KEY, ["fila"], ["fila"]).select("fila", F.lit("duplicado").alias("motivo"))
     return per_row.unionByName(dups)
 

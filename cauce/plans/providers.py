@@ -15,6 +15,7 @@ from cauce.functions.text import fold_accents, normalize_name, trimmed, upper_tr
 from cauce.operators.dedupe import dedupe_by_key, duplicate_losers
 from cauce.operators.impute import impute_mode
 from cauce.plans import rules
+from cauce.session import materialize
 
 PROVIDER_KEY = ("provider_id", "servicio", "departamento", "municipio")
 LENIENT_COLUMNS = ("provider_id", "nombre", "departamento", "municipio", "servicio", "estado", "clasificacion",
@@ -156,7 +157,7 @@ def clean_providers_strict(csv: DataFrame, api: DataFrame) -> DataFrame:
     position), NULL classification from its service's mode, and finally no
     blank key part."""
     rows = _strict_candidates(csv, api).where(F.col("motivo").isNull())
-    kept = dedupe_by_key(rows.drop("motivo"), PROVIDER_KEY, ["_fuente", "id"])
+    kept = materialize(dedupe_by_key(rows.drop("motivo"), PROVIDER_KEY, ["_fuente", "id"]))
     filled = impute_mode(kept, "clasificacion", ["servicio"], blank_is_missing=False)
     return filled.where(~_blank_key()).select(*STRICT_COLUMNS)
 
@@ -165,7 +166,7 @@ def provider_rejects_strict(csv: DataFrame, api: DataFrame) -> DataFrame:
     """Input rows that the strict cleaner drops, with the first reason:
     ``campo_nulo``, ``departamento_fuera_de_catalogo``, ``duplicado`` or
     ``clave_vacia``."""
-    rows = _strict_candidates(csv, api)
+    rows = materialize(_strict_candidates(csv, api))
     per_row = rows.where(F.col("motivo").isNotNull()).select("fuente", "id", "motivo")
     passing = rows.where(F.col("motivo").isNull()).drop("motivo")
     dups = duplicate_losers(passing, PROVIDER_KEY, ["_fuente", "id"], ["fuente", "id"]) \

@@ -6,9 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cauce.functions.quantiles import lower_medians
 from cauce.operators.aggregates import distinct_with_null, range_status
 from cauce.operators.impute import lower_median, mode_of
 from cauce.plans import rules
+from cauce.session import materialize
 
 GEO = ["departamento", "municipio"]
 
@@ -55,14 +57,24 @@ def department_summary(dim_calidad: DataFrame) -> DataFrame:
 
 def grouping_sets_summary(clean: DataFrame) -> DataFrame:
     """Readings, sampled municipalities and lower median value per
-    (department, parameter), per department, per parameter and overall, in
-    one CUBE aggregate; ``nivel`` names the grouping."""
-    gid = F.grouping_id("departamento", "parametro")
-    nivel = (F.when(gid == 0, "departamento_parametro").when(gid == 1, "departamento")
-             .when(gid == 2, "parametro").otherwise("total"))
-    return clean.cube("departamento", "parametro").agg(
-        nivel.alias("nivel"),
-        F.count(F.lit(1)).alias("mediciones"),
-        F.count_distinct("departamento", "municipio").alias("municipios"),
-        lower_median("valor").alias("valor_mediana"),
-    ).select("nivel", "departamento", "parametro", "mediciones", "municipios", "valor_mediana")
+    (department, parameter), per department, per parameter and overall;
+    ``nivel`` names the grouping.
+
+    Rows are counted per place, parameter and value first. Only these counts
+    are repeated for the four groupings, and no task holds all values of one.
+    """
+    counts = materialize(clean.groupBy(*GEO, "parametro", "valor").agg(F.count(F.lit(1)).alias("_n")))
+    dep, par, none = F.col("departamento"), F.col("parametro"), F.lit(None).cast("string")
+    levels = [("departamento_parametro", dep, par), ("departamento", dep, none), ("parametro", none, par),
+              ("total", none, none)]
+    # Blank text stands for "all" until the end, so that the groups can be joined.
+    keys = ["nivel", "_dep", "_par"]
+    long = counts.select("*", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("nivel"), F.coalesce(d, F.lit("")).alias("_dep"), F.coalesce(p, F.lit("")).alias("_par"))
+        for name, d, p in levels])))
+    medians = lower_medians(long, keys, "valor", "_n", "valor_mediana")
+    places = long.groupBy(*keys, *GEO).agg(F.sum("_n").alias("_n"))
+    totals = places.groupBy(*keys).agg(F.sum("_n").alias("mediciones"), F.count(F.lit(1)).alias("municipios"))
+    return totals.join(medians, keys, "left").select(
+        "nivel", F.nullif("_dep", F.lit("")).alias("departamento"), F.nullif("_par", F.lit("")).alias("parametro"),
+        "mediciones", "municipios", "valor_mediana")

@@ -394,4 +394,27 @@ SELECT provider_id, nombre, departamento, municipio, servicio, estado, clasifica
 SELECT fuente, id, motivo FROM strict_rows WHERE motivo IS NOT NULL
 UNION ALL SELECT fuente, id, 'duplicado' FROM ranked WHERE rn > 1
 UNION ALL SELECT fuente, id, 'clave_vacia' FROM filled WHERE blank_key"""
+    q["build_star_warehouse"] = f"""{_strict_prefix()},
+s AS (SELECT * FROM filled WHERE NOT blank_key),
+dim AS (SELECT *, row_number() OVER (PARTITION BY provider_id ORDER BY departamento, municipio, servicio) AS pos FROM s)
+SELECT f.provider_id, f.servicio, DATE '2026-12-31' AS fecha, f.estado, d.nombre, d.clasificacion, d.departamento, d.municipio
+FROM (SELECT provider_id, servicio, min(estado) AS estado FROM s GROUP BY provider_id, servicio) f
+JOIN dim d ON d.provider_id = f.provider_id AND d.pos = 1"""
+    q["reading_collision_review"] = f"""{_clean_prefix()}
+SELECT departamento, municipio, fecha_muestra, parametro, CAST(count(*) AS BIGINT) AS lecturas, min(valor) AS valor_min,
+       max(valor) AS valor_max, CAST(count(DISTINCT unidad) AS BIGINT) AS unidades,
+       (list(valor ORDER BY nombre_punto NULLS FIRST))[1] AS valor_hecho
+FROM clean GROUP BY departamento, municipio, fecha_muestra, parametro HAVING count(*) > 1"""
+    key = "departamento, municipio, provider_id"
+    fields = ("nombre", "servicio", "estado", "clasificacion", "direccion", "telefono", "email")
+    changed = " UNION ALL ".join(
+        f"SELECT {key}, 'modificado' AS cambio, '{c}' AS campo, o.{c} AS valor_anterior, n.{c} AS valor_nuevo "
+        f"FROM o JOIN n USING ({key}) WHERE o.{c} IS DISTINCT FROM n.{c}" for c in fields)
+    q["provider_dimension_changes"] = f"""{_merge_prefix()},
+n AS (SELECT upper(trim(departamento)) AS departamento, upper(trim(municipio)) AS municipio, provider_id,
+             {', '.join(f'max({c}) AS {c}' for c in fields)} FROM merged GROUP BY ALL),
+o AS (SELECT DISTINCT ON ({key}) * FROM prestadores_previos)
+{changed}
+UNION ALL SELECT {key}, 'nuevo', NULL, NULL, NULL FROM n ANTI JOIN o USING ({key})
+UNION ALL SELECT {key}, 'ausente', NULL, NULL, NULL FROM o ANTI JOIN n USING ({key})"""
     return q

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cauce.plans import rules
 from cauce.plans.measurements import annotate_measurements, plausible_value
+from cauce.plans.provider_reports import DIM_PRESTADORES_ATTRS, DIM_PRESTADORES_KEY, collapse_providers
 
 _REQUIRED = {"sin_departamento": "departamento", "sin_municipio": "municipio", "sin_fecha": "fecha", "sin_parametro": "propiedad_observada"}
 
@@ -44,3 +45,37 @@ def service_coverage(clean: DataFrame, merged: DataFrame) -> DataFrame:
     return clean.select(*place).distinct().join(covered, place, "left").groupBy("departamento").agg(
         F.count(F.lit(1)).alias("municipios"), F.count("cubierto").alias("cubiertos"),
     ).withColumn("proporcion", F.col("cubiertos") / F.col("municipios"))
+
+
+def dimension_changes(published: DataFrame, merged: DataFrame) -> DataFrame:
+    """What the merged providers would change in the published dimension.
+
+    ``cambio`` is ``nuevo`` for a key that only the sources have, ``ausente``
+    for one that only the dimension has, and ``modificado``, with the old and
+    new value, for each attribute that differs. Equal rows are left out.
+    """
+    old = published.dropDuplicates(DIM_PRESTADORES_KEY).select(
+        *DIM_PRESTADORES_KEY, F.struct(*DIM_PRESTADORES_ATTRS).alias("_old"))
+    new = collapse_providers(merged).select(*DIM_PRESTADORES_KEY, F.struct(*DIM_PRESTADORES_ATTRS).alias("_new"))
+    before, after, none = F.col("_old"), F.col("_new"), F.lit(None).cast("string")
+
+    def change(kind, field, a, b):
+        return F.struct(F.lit(kind).alias("cambio"), field.alias("campo"), a.alias("valor_anterior"), b.alias("valor_nuevo"))
+
+    fields = F.array(*[change("modificado", F.lit(c), before[c], after[c]) for c in DIM_PRESTADORES_ATTRS])
+    changes = (F.when(before.isNull(), F.array(change("nuevo", none, none, none)))
+               .when(after.isNull(), F.array(change("ausente", none, none, none)))
+               .otherwise(F.filter(fields, lambda x: ~x["valor_anterior"].eqNullSafe(x["valor_nuevo"]))))
+    return old.join(new, DIM_PRESTADORES_KEY, "full_outer").select(*DIM_PRESTADORES_KEY, F.inline(changes))
+
+
+def colliding_readings(clean: DataFrame) -> DataFrame:
+    """Municipality, day and parameter with several clean readings, of which
+    the fact table keeps one (``valor_hecho``): that of the first point by
+    name, an unnamed point before all others."""
+    point = F.col("nombre_punto")
+    return clean.groupBy("departamento", "municipio", "fecha_muestra", "parametro").agg(
+        F.count(F.lit(1)).alias("lecturas"), F.min("valor").alias("valor_min"), F.max("valor").alias("valor_max"),
+        F.count_distinct("unidad").alias("unidades"),
+        F.min_by("valor", F.struct(point.isNotNull(), point)).alias("valor_hecho"),
+    ).where(F.col("lecturas") > 1)

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cauce.operators.dedupe import dedupe_by_key
@@ -22,8 +22,17 @@ FACT_CALIDAD_COLUMNS = ["id", "departamento", "municipio", "parametro", "valor",
 DEFAULT_SERVICE = "acueducto"
 
 
-def empty_like(spark, columns_types: list[tuple[str, str]]) -> DataFrame:
-    return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in columns_types))
+def empty_dimension(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], ", ".join(f"{c} string" for c in PRESTADOR_COLUMNS))
+
+
+def empty_service_facts(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], "id long, provider_id string, servicio string, estado string, fecha date")
+
+
+def empty_quality_facts(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], "id long, departamento string, municipio string, parametro string, "
+                                     "valor double, fecha date, unidad string")
 
 
 def upsert_prestador(dim: DataFrame, stage: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The daily warehouse run and the preview views.
+"""The daily warehouse runs and the preview views.
 
 Order: clean both sources (materialised once), gate, build and upsert the
 three geographic dimensions, build the geography insert-only and backfill it
@@ -10,11 +10,13 @@ anything is committed.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cauce.operators.merge import upsert
+from cauce.operators.dedupe import dedupe_by_key
+from cauce.operators.merge import assign_ids, upsert
 from cauce.plans import gate as GT
 from cauce.plans import geography as G
 from cauce.plans import measurements as M
@@ -22,6 +24,9 @@ from cauce.plans import provider_reports as RP
 from cauce.plans import providers as PR
 from cauce.plans import quality_dimension as Q
 from cauce.plans import rules
+from cauce.plans import star as ST
+from cauce.sources import api_pages as AP
+from cauce.sources import csv_lines as CL
 from cauce.sources import publish as PB
 
 GEO = ["departamento", "municipio"]
@@ -61,7 +66,9 @@ def build_warehouse(spark: SparkSession, csv: DataFrame, api: DataFrame, samples
 
     ``run_id`` names the run (default: the as-of date); rerunning the same
     run after a stop writes fresh attempt folders and publishes the same
-    tables.
+    tables. ``provider_mode`` is ``lenient`` (every provider row is kept, with
+    sentinels) or ``strict``. The rows that cleaning rejects are stored with the
+    run as ``rechazos_calidad`` and, in strict mode, ``rechazos_prestadores``.
     The upserts start from the latest committed version of each dimension
     of an earlier run (for the provider dimension, ``previous_prestadores``
     when none was published yet).
@@ -81,7 +88,11 @@ def build_warehouse(spark: SparkSession, csv: DataFrame, api: DataFrame, samples
     # visible to readers until the commit at the end. The clean tables are
     # materialised once here and read back by every later step.
     merged = write(merged, "clean_staging")
-    clean = write(M.clean_measurements(samples, as_of), "clean_calidad")
+    clean, rejected = M.clean_and_rejected(samples, as_of)
+    clean = write(clean, "clean_calidad")
+    write(rejected, "rechazos_calidad")
+    if provider_mode == "strict":
+        write(PR.provider_rejects_strict(csv, api), "rechazos_prestadores")
 
     GT.enforce_gate(GT.quality_gate(merged, clean, as_of))
 
@@ -109,3 +120,78 @@ def build_warehouse(spark: SparkSession, csv: DataFrame, api: DataFrame, samples
     out = geo.join(staged["dim_prestacion_geo"], GEO, "left").join(staged["dim_calidad_geo"], GEO, "left")
     return out.select(*GEO, "total_prestadores", "operativos_total", "suspendidos_total", "fecha_ult_muestra",
                       "estado_ph", "estado_cloro", "mediciones")
+
+
+DAILY_TABLES = ("stg_old", "stg_new", "stg_api", "clean_staging", "clean_calidad", "rechazos_calidad", "dim_geo",
+                "dim_prestadores", "dim_prestacion_geo", "dim_calidad_geo")
+
+
+def run_daily_etl(spark: SparkSession, lines: DataFrame, pages: DataFrame, previous_prestadores: DataFrame,
+                  warehouse: str, as_of: dt.date = rules.DEFAULT_AS_OF, run_id: str | None = None) -> DataFrame:
+    """The daily load from delivered CSV lines and recorded API pages: staging
+    tables, then :func:`build_warehouse`. Returns the stored rows per table.
+
+    The staging tables are committed before the clean tables are built, so
+    that they can be examined when the gate stops the run. Rows are numbered
+    by their place in the deliveries, never by the order in which lines and
+    pages are stored.
+    """
+    run_id = run_id or as_of.strftime("%Y%m%d")
+    attempt = PB.new_attempt()
+    staged, paths = {}, {}
+    for name, rows in [("stg_old", CL.ingest_provider_csv(lines)), ("stg_new", CL.ingest_measurement_csv(lines)),
+                       ("stg_api", AP.read_api_pages(pages))]:
+        staged[name], paths[name] = PB.write_version(rows, warehouse, name, run_id, attempt)
+    PB.commit(spark, warehouse, run_id, attempt, paths)
+    delivered = ["archivo", "numero"]
+    build_warehouse(spark, assign_ids(staged["stg_old"], delivered, 0, id_col="fila"),
+                    assign_ids(staged["stg_api"], ["consulta", "desplazamiento", "posicion"], 0, id_col="registro"),
+                    assign_ids(staged["stg_new"], delivered, 0, id_col="fila"), previous_prestadores, warehouse, as_of, run_id)
+    stored = PB.run_paths(spark, warehouse, run_id)
+    counts = [spark.read.parquet(stored[name]).agg(F.lit(name).alias("tabla"), F.count(F.lit(1)).alias("filas"))
+              for name in DAILY_TABLES]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def build_star_warehouse(spark: SparkSession, csv: DataFrame, api: DataFrame, samples: DataFrame, warehouse: str,
+                         as_of: dt.date = rules.DEFAULT_AS_OF, run_id: str | None = None) -> DataFrame:
+    """Load strictly cleaned providers and clean water quality into a stored
+    star model: ``dim_prestador``, ``fact_servicio`` and ``fact_calidad``.
+
+    A provider takes all its attributes from one clean row, the first by
+    department, municipality and service. Facts are only appended: a fact key
+    already stored is skipped. If an expectation on the water-quality table
+    fails, nothing is published. Rejected rows are stored with the run.
+    Returns the service facts with the attributes of their provider.
+    """
+    run_id = run_id or as_of.strftime("%Y%m%d")
+    attempt = PB.new_attempt()
+    paths: dict[str, str] = {}
+
+    def write(df, name):
+        out, paths[name] = PB.write_version(df, warehouse, name, run_id, attempt)
+        return out
+
+    def stored(name, empty):
+        table = PB.read_current(spark, warehouse, name, before_run=run_id)
+        return empty(spark) if table is None else table
+
+    providers = write(PR.clean_providers_strict(csv, api), "clean_prestadores")
+    write(PR.provider_rejects_strict(csv, api), "rechazos_prestadores")
+    clean, rejected = M.clean_and_rejected(samples, as_of)
+    clean = write(clean, "clean_calidad")
+    write(rejected, "rechazos_calidad")
+    GT.enforce_expectations(GT.run_expectations(clean))
+
+    one_each = dedupe_by_key(providers, ["provider_id"], [*GEO, "servicio"])
+    absent = [c for c in ST.PRESTADOR_COLUMNS if c not in one_each.columns]
+    dim, services = ST.load_star(
+        stored("dim_prestador", ST.empty_dimension), stored("fact_servicio", ST.empty_service_facts),
+        one_each.select("*", *[F.lit(None).cast("string").alias(c) for c in absent]),
+        providers.select("provider_id", "servicio", "estado", F.lit(as_of).alias("fecha")), as_of)
+    quality = ST.append_facts(stored("fact_calidad", ST.empty_quality_facts), ST.stage_quality_facts(clean, as_of),
+                              ST.FACT_CALIDAD_KEY, ST.FACT_CALIDAD_COLUMNS)
+    dim, services = write(dim, "dim_prestador"), write(services, "fact_servicio")
+    write(quality, "fact_calidad")
+    PB.commit(spark, warehouse, run_id, attempt, paths)
+    return services.join(dim, "provider_id").select("provider_id", "servicio", "fecha", "estado", "nombre", "clasificacion", *GEO)

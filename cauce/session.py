@@ -37,6 +37,17 @@ def run_folder(spark: SparkSession, *parts: str) -> str:
     return "/".join([base, "cauce", *parts, f"run-{uuid.uuid4().hex}"])
 
 
+def stored(df: DataFrame, *parts: str) -> DataFrame:
+    """Write a derived table to a fresh shared folder and read it back.
+
+    Unlike a checkpoint, the table read back has its real size, so the planner
+    broadcasts it to a join exactly when it is small enough.
+    """
+    path = run_folder(df.sparkSession, "derived", *parts)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of a DataFrame that later steps read several times.
 

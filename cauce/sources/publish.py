@@ -41,6 +41,15 @@ def committed_runs(spark: SparkSession, base: str) -> list[dict]:
     return [r.asDict() for r in log.select("run_id", "paths", "committed_at").orderBy("committed_at").collect()]
 
 
+def run_paths(spark: SparkSession, base: str, run_id: str) -> dict[str, str]:
+    """Folder of every table that a run committed, newest attempt first."""
+    paths: dict[str, str] = {}
+    for record in committed_runs(spark, base):
+        if record["run_id"] == run_id:
+            paths |= record["paths"] or {}
+    return paths
+
+
 def current_path(spark: SparkSession, base: str, table: str, before_run: str | None = None) -> str | None:
     """Folder of the current version of ``table``; None when it was never published.
 

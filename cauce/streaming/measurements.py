@@ -77,7 +77,7 @@ def _write_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
 _MARKER_SCHEMA = "batch long, path string, committed_at timestamp"
 
 
-def _committed(spark: SparkSession, out_dir: str, below: int | None = None) -> list[tuple[int, str]]:
+def _committed(spark: SparkSession, out_dir: str) -> list[tuple[int, str]]:
     """(batch, folder) of every committed batch, newest attempt per batch."""
     try:
         markers = spark.read.option("recursiveFileLookup", "true").schema(_MARKER_SCHEMA).json(f"{out_dir}/commits")
@@ -85,14 +85,12 @@ def _committed(spark: SparkSession, out_dir: str, below: int | None = None) -> l
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return []
-    if below is not None:
-        markers = markers.where(F.col("batch") < below)
     latest = markers.groupBy("batch").agg(F.max_by("path", "committed_at").alias("path"))
     return sorted((r["batch"], r["path"]) for r in latest.collect())
 
 
-def _batches(spark: SparkSession, out_dir: str, below: int | None = None) -> DataFrame | None:
-    paths = [p for _, p in _committed(spark, out_dir, below)]
+def _batches(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    paths = [p for _, p in _committed(spark, out_dir)]
     return spark.read.parquet(*paths) if paths else None
 
 
@@ -140,26 +138,20 @@ def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame | None:
 
 # --- merged aggregates ------------------------------------------------------------------
 
-def _merge_updates(out_dir: str, keys: list[str]):
-    """foreachBatch sink: merge the batch's updated keys into the previous
-    version and write version ``batch_id``."""
+def _append_updates(out_dir: str):
+    """foreachBatch sink: append the keys that the batch changed, with its number."""
     def run(updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        previous = _latest_version(spark, out_dir, below=batch_id)
-        merged = updates if previous is None else previous.join(updates.select(*keys), keys, "left_anti") \
-            .unionByName(updates)
-        _write_batch(merged, out_dir, batch_id)
+        _write_batch(updates.withColumn("_lote", F.lit(batch_id).cast("long")), out_dir, batch_id)
     return run
 
 
-def _latest_version(spark: SparkSession, out_dir: str, below: int | None = None) -> DataFrame | None:
-    """The result table as of the newest committed batch (before ``below``)."""
-    committed = _committed(spark, out_dir, below)
-    return spark.read.parquet(committed[-1][1]) if committed else None
-
-
-def read_latest(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    return _latest_version(spark, out_dir)
+def read_latest(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame | None:
+    """The result table: of every key, the row of the newest batch that changed it."""
+    batches = _batches(spark, out_dir)
+    if batches is None:
+        return None
+    rest = [c for c in batches.columns if c not in (*keys, "_lote")]
+    return batches.groupBy(*keys).agg(F.max_by(F.struct(*rest), "_lote").alias("_r")).select(*keys, "_r.*")
 
 
 DAILY_KEYS = ["departamento", "municipio", "parametro", "fecha_muestra"]
@@ -177,7 +169,7 @@ def start_daily_counts(stream: DataFrame, out_dir: str, checkpoint: str, as_of:
            .agg(F.count(F.lit(1)).alias("muestras"),
                 F.collect_set(F.coalesce(F.col("nombre_punto"), F.lit(_NO_POINT))).alias("_puntos")))
     out = agg.select(*DAILY_KEYS, "muestras", F.size("_puntos").cast("long").alias("puntos"))
-    writer = (out.writeStream.outputMode("update").foreachBatch(_merge_updates(out_dir, DAILY_KEYS))
+    writer = (out.writeStream.outputMode("update").foreachBatch(_append_updates(out_dir))
               .option("checkpointLocation", checkpoint))
     return (writer.trigger(availableNow=True) if trigger_once else writer).start()
 
@@ -205,6 +197,6 @@ def start_quality_alerts(stream: DataFrame, out_dir: str, checkpoint: str, as_of
            .agg(F.min("recibido").alias("primera_llegada"), F.count(F.lit(1)).alias("lecturas"),
                 F.min_by("valor_leido", F.struct(-F.col("_dist"), F.col("valor_leido"))).alias("peor_valor")))
     out = agg.select(*ALERT_KEYS, "primera_llegada", "lecturas", "peor_valor")
-    writer = (out.writeStream.outputMode("update").foreachBatch(_merge_updates(out_dir, ALERT_KEYS))
+    writer = (out.writeStream.outputMode("update").foreachBatch(_append_updates(out_dir))
               .option("checkpointLocation", checkpoint))
     return (writer.trigger(availableNow=True) if trigger_once else writer).start()

@@ -25,7 +25,7 @@ def empty_folder(spark, small):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job_on_empty_tables(spark, empty_folder, name):
-    if name == "build_warehouse":
+    if name in ("build_warehouse", "build_star_warehouse", "run_daily_etl"):
         with pytest.raises(GateFailed):
             getattr(jobs, name)(spark, empty_folder)
         return

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from cauce import jobs
+from cauce.plans.measurements import kept_measurements
 
 
 def plan_of(df) -> str:
@@ -44,3 +45,15 @@ def test_windows_are_partitioned(spark, medium, name):
     plan = plan_of(getattr(jobs, name)(spark, medium))
     for spec in re.findall(r"windowspecdefinition\(([^)]*)", plan):
         assert not spec.strip().startswith("ORDER BY") and "specifiedwindowframe" not in spec.split(",")[0], spec
+
+
+def test_imputation_leaves_the_large_table_in_place(spark, medium):
+    """Neither parameters nor departments, which have few values, decide where rows go."""
+    plan = plan_of(jobs.clean_measurements(spark, medium))
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+
+
+def test_cleaning_scans_once_and_combines_before_the_shuffle(spark, medium):
+    raw = spark.read.parquet(f"{medium}/muestras_calidad.parquet")
+    plan = plan_of(kept_measurements(raw))
+    assert scans(plan) == 1 and "partial_min_by" in plan and "Window" not in plan
