@@ -126,7 +126,7 @@ def test_stream_alerts_match_batch(spark, samples):
     for i, p in enumerate(parts):
         _land(p, source, f"p{i}")
         SM.start_quality_alerts(SM.measurement_stream(spark, source), out, ckpt).awaitTermination()
-    got = SM.read_latest(spark, out, SM.DAILY_KEYS).select(*SM.ALERT_KEYS, "primera_llegada", "lecturas", "peor_valor").collect()
+    got = SM.read_latest(spark, out, SM.ALERT_KEYS).select(*SM.ALERT_KEYS, "primera_llegada", "lecturas", "peor_valor").collect()
     rows = M.annotate_measurements(samples).where(F.col("motivo").isNull()).select(
         "departamento", "municipio", "parametro", "fecha_muestra", "recibido", "valor_leido").collect()
     want = {}
