@@ -21,7 +21,6 @@ this, as two members of one component need no link of their own.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -52,26 +51,13 @@ class NearCopies:
     rows: int = 5
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-@functools.cache
-def _hashes() -> _WordHashes:
-    return _WordHashes()
-
-
 def shingle_set(text: str | None, words: int) -> np.ndarray:
     """Distinct 64-bit hashes of a text's shingles, sorted.
 
     Words are runs of anything but ASCII white space, with A-Z lower-cased. A
     text with fewer words is one shingle; one without words has none."""
     found = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    hashes = np.fromiter(map(_hashes().__getitem__, found), np.uint64, len(found))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
     size = min(words, len(found))
     if not size:
         return hashes
@@ -138,10 +124,12 @@ def confirmed_links(sets: list[np.ndarray], signatures: np.ndarray, visitor: np.
     minima = rule.bands * rule.rows
     share = rule.percent / 100
     floor = share - 5 * (share * (1 - share) / minima) ** 0.5 / (1 - 0.5**_BITS)
-    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    known = np.concatenate(sets)
+    known.sort()
+    known = known[np.append(True, known[1:] != known[:-1])]
     sizes = np.array([len(x) for x in sets])
-    parts = np.split(codes, np.cumsum(sizes)[:-1])
-    mark = np.zeros(len(codes) + 1, bool)
+    parts = [np.searchsorted(known, x).astype(np.int32) for x in sets]
+    mark = np.zeros(len(known), bool)
     waiting, links = np.ones(len(sets), bool), []
     for first in range(len(sets)):
         if not waiting[first]:
@@ -154,7 +142,7 @@ def confirmed_links(sets: list[np.ndarray], signatures: np.ndarray, visitor: np.
             if not len(near):
                 continue
             mark[parts[one]] = True
-            common = np.add.reduceat(mark[np.concatenate([parts[k] for k in near])], np.cumsum(sizes[near]) - sizes[near], dtype=np.int64)
+            common = np.fromiter((np.count_nonzero(mark[parts[k]]) for k in near), np.int64, len(near))
             mark[parts[one]] = False
             linked = near[100 * common >= rule.percent * (sizes[one] + sizes[near] - common)]
             links += [(one, int(k)) for k in linked]
@@ -169,7 +157,7 @@ def _links(rows: DataFrame, rule: NearCopies, only_visitors: bool) -> DataFrame:
     def run(table: pa.Table) -> pa.Table:
         ids = table["id"].to_numpy()
         words = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint64).reshape(len(ids), -1)
-        links = confirmed_links([shingle_set(x, rule.words) for x in table["text"].to_pylist()], words, table["visitor"].to_numpy(), only_visitors, rule)
+        links = confirmed_links([shingle_set(x.as_py(), rule.words) for x in table["text"]], words, table["visitor"].to_numpy(), only_visitors, rule)
         return pa.table({"a": pa.array([ids[a] for a, _ in links], pa.int64()), "b": pa.array([ids[b] for _, b in links], pa.int64())})
 
     return rows.groupBy("label", "block", "guests").applyInArrow(run, "a long, b long")
