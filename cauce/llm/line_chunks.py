@@ -1,9 +1,9 @@
 """Removal of multi-line passages that repeat over a corpus.
 
-Documents are cut into chunks of lines where a rolling hash over the lines'
-hashes says so. The cuts depend on the lines around them only, so a passage
-is cut alike wherever it stands. Of chunks with equal text the first stays,
-by document key and place. Everything is built-in column functions.
+A passage of many lines repeats exactly if each run of a few lines in it does.
+So every such run is hashed, at every line, and runs that an earlier place has
+too are taken out. Passages go whole wherever they begin and end. Everything is
+built-in column functions.
 """
 
 from __future__ import annotations
@@ -20,54 +20,66 @@ def _settled(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
 
 
-def line_chunks(docs: DataFrame, mean_lines: int, least_lines: int) -> DataFrame:
-    """Chunks of at least ``least_lines`` lines: ``id, version, start, lines, hash``.
-    ``docs``: ``id, version, text``."""
-    hashed = _settled(docs.select("id", "version", F.transform(F.split("text", "\n"), lambda x: F.xxhash64(x)).alias("raw")), hashes=F.col("raw"))
+def line_chunks(docs: DataFrame, least_lines: int) -> DataFrame:
+    """Every run of ``least_lines`` lines that are not blank, with the blank ones
+    between them: ``id, version, start, end, hash``. ``docs``: ``id, version, text``."""
+    lines = _settled(docs, raw=F.split("text", "\n"))
+    filled = F.filter(F.transform("raw", lambda x, i: F.when(x.rlike(r"\S"), i)), lambda i: i.isNotNull())
+    hashed = _settled(lines.select("id", "version", "raw"), hashes=F.transform("raw", lambda x: F.xxhash64(x)), filled=filled)
 
-    def closes(h: Column, i: Column) -> Column:
-        return F.pmod(F.xxhash64(h, F.get("hashes", i - 1)), F.lit(mean_lines)) == 0
+    def chunk(start: Column, k: Column) -> Column:
+        end = F.get("filled", k + (least_lines - 1))
+        return F.struct(start.alias("start"), end.alias("end"), F.xxhash64(F.slice("hashes", start + 1, end - start + 1)).alias("hash"))
 
-    last = F.size("hashes") - 1
-    ends = F.filter(F.transform("hashes", lambda h, i: F.when(closes(h, i) | (i == last), i)), lambda i: i.isNotNull())
-    cut = _settled(hashed.select("id", "version", "hashes"), ends=ends)
+    starts = F.slice("filled", F.lit(1), F.greatest(F.size("filled") - (least_lines - 1), F.lit(0)))
+    return hashed.select("id", "version", F.inline(F.transform(starts, chunk)))
 
-    def chunk(end: Column, k: Column) -> Column:
-        start = F.coalesce(F.get("ends", k - 1) + 1, F.lit(0))
-        return F.struct(start.alias("start"), (end - start + 1).alias("lines"), F.xxhash64(F.slice("hashes", start + 1, end - start + 1)).alias("hash"))
 
-    return cut.select("id", "version", F.inline(F.transform("ends", chunk))).where(F.col("lines") >= least_lines)
+def drop_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text", least_lines: int = 2) -> DataFrame:
+    """The documents, without the passages that an earlier document or place has too.
 
+    A passage has at least ``least_lines`` lines that are not blank. Earlier is
+    by key, then by place; NULL is the smallest key. The first place of every
+    line stays, and so does a passage that overlaps its own first place.
 
-def drop_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text", mean_lines: int = 4, least_lines: int = 2) -> DataFrame:
-    """The documents, without the chunks that an earlier document or place has too.
-
-    All columns are returned; only ``text`` changes, and only where a chunk
+    All columns are returned; only ``text`` changes, and only where a passage
     goes. A text whose lines all go becomes empty, its row stays. NULL texts
     stay NULL. Rows with equal key and text are treated as one document and
-    come out alike; NULL is the smallest key. Chunks with one hash but different
-    bytes are all kept, and so are blank ones. An empty table gives no rows.
+    come out alike. Passages with one hash but different bytes are all kept.
+    An empty table gives no rows.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "line-chunks")
     rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("id"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
-    chunks = line_chunks(rows.where("text is not null").select("id", "version", "text"), mean_lines, least_lines)
+    chunks = line_chunks(rows.where("text is not null").select("id", "version", "text"), least_lines)
 
     same_document = F.col("d.id").eqNullSafe(F.col("found.id")) & (F.col("d.version") == F.col("found.version"))
-    place = F.struct("id", "version", "start")
+    place = F.struct("id", "version", "start", "end")
     repeated = chunks.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first")).where("n > 1").drop("n")
-    marks = chunks.join(repeated, "hash").groupBy("id", "version").agg(
-        F.collect_set(F.struct("start", "lines", "hash", (place == F.col("first")).alias("first"))).alias("marks"))
+    overlaps = F.expr("id <=> first.id and version = first.version and start > first.start and start <= first.end")
+    marks = chunks.join(repeated, "hash").where(~overlaps).groupBy("id", "version").agg(
+        F.collect_set(F.struct("start", "end", "hash", (place == F.col("first")).alias("first"))).alias("marks"))
 
-    # Compare the bytes of each such chunk with those of the first one.
+    # Compare the bytes of each such chunk with those of the first one, by their digests.
     marked = rows.alias("d").join(marks.alias("found"), same_document).select("d.id", "d.version", F.split("text", "\n").alias("raw"), "marks")
-    marked = _settled(marked, all_lines=F.col("raw")).select("id", "version", "all_lines", F.explode("marks").alias("m"))
-    marked.select("id", "version", "m.*", F.array_join(F.slice("all_lines", F.col("m.start") + 1, F.col("m.lines")), "\n").alias("chunk")).write.parquet(folder)
+
+    def digested(m: Column) -> Column:
+        chunk = F.array_join(F.slice("all_lines", m["start"] + 1, m["end"] - m["start"] + 1), "\n")
+        return F.struct(m["start"].alias("start"), m["end"].alias("end"), m["hash"].alias("hash"), m["first"].alias("first"), F.unhex(F.sha2(chunk, 256)).alias("digest"))
+
+    _settled(marked, all_lines=F.col("raw")).select("id", "version", F.inline(F.transform("marks", digested))).write.parquet(folder)
     found = spark.read.parquet(folder)
-    kept = found.where("first").groupBy("hash").agg(F.min("chunk").alias("kept"))
-    dropped = found.where("not first").join(kept, "hash").where((F.col("chunk") == F.col("kept")) & F.col("chunk").rlike(r"\S")).groupBy("id", "version").agg(
-        F.collect_set(F.struct("start", "lines")).alias("dropped"))
+    kept = found.where("first").groupBy("hash").agg(F.min("digest").alias("kept"))
+    dropped = found.where("not first").join(kept, "hash").where("digest = kept").groupBy("id", "version").agg(
+        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("dropped"))
+
+    # What stays lies between one dropped chunk and the next, or the end.
+    joined = rows.alias("d").join(dropped.alias("found"), same_document, "left").select("row", "text", "dropped")
+    joined = _settled(joined, all_lines=F.when(F.col("dropped").isNotNull(), F.split("text", "\n")))
+
+    def before(start: Column, k: Column) -> Column:
+        begin = F.coalesce(F.get("dropped", k - 1)["end"] + 1, F.lit(0))
+        return F.slice("all_lines", begin + 1, F.greatest(start - begin, F.lit(0)))
 
-    joined = rows.alias("d").join(dropped.alias("found"), same_document, "left")
-    rest = F.filter(F.split("text", "\n"), lambda _, i: ~F.exists("dropped", lambda d: (i >= d["start"]) & (i < d["start"] + d["lines"])))
+    rest = F.flatten(F.transform(F.concat(F.col("dropped.start"), F.array(F.size("all_lines"))), before))
     changed = F.when(F.col("dropped").isNotNull(), F.array_join(rest, "\n")).otherwise(F.col("text"))
     return joined.select(*[changed.alias(c) if c == text else F.col(f"row.`{c}`").alias(c) for c in docs.columns])

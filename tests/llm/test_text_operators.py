@@ -100,6 +100,30 @@ def test_line_chunks_keep_the_first_and_shift(spark):
         assert lines[: 3 * k - 1] == dict(rows)[k].split("\n")[: 3 * k - 1] and len(set(lines) & set(passage)) <= 20
 
 
+def test_repeated_passages_go_whole(spark):
+    rng = random.Random(6)
+    pool = [" ".join(_words(rng, 5)) for _ in range(30)] + ["", " "]
+    rows = [(None, "\n".join(pool[:3]))]
+    for k in range(60):
+        lines = [f"only {k} {i}" for i in range(rng.randint(0, 4))]
+        for _ in range(rng.randint(0, 3)):
+            at, begin = rng.randint(0, len(lines)), rng.randrange(len(pool))
+            lines[at:at] = pool[begin : begin + rng.randint(1, 9)]
+        rows.append((k, "\n".join(lines)))
+    rows += [(100, "one\nsame line\ntwo"), (101, "three\n\nsame line\n\nfour"), (102, "\n".join("aaaaa")), (103, "x\n\ny"), (104, "z\nx\n\ny")]
+    first, want = {}, {}
+    for key, text in rows:
+        lines, gone = text.split("\n"), set()
+        filled = [i for i, x in enumerate(lines) if x.strip()]
+        for start, end in zip(filled, filled[1:]):
+            where, last = first.setdefault(tuple(lines[start : end + 1]), (key, end))
+            if where != key or start > last:
+                gone |= set(range(start, end + 1))
+        want[key] = "\n".join(x for i, x in enumerate(lines) if i not in gone)
+    assert want[102] == "a\na" and want[104] == "z" and want[101] == rows[-4][1]
+    assert {r.doc_id: r.text for r in drop_repeated_chunks(_docs(spark, rows)).collect()} == want
+
+
 def test_leaks_are_found_wherever_they_stand(spark):
     rng = random.Random(4)
     items = [(k, " ".join(_words(rng, rng.randint(15, 60)))) for k in range(40)] + [(99, None), (98, "")]
