@@ -140,6 +140,13 @@ def test_leaks_are_found_wherever_they_stand(spark):
     assert drop_leaks(docs, table).count() == len(rows) + 1 - len(leaked)
 
 
+def test_leaks_of_a_large_benchmark(spark):
+    items = [(k, " ".join(f"w{k}x{i}" for i in range(25))) for k in range(20_000)]
+    docs = _docs(spark, [(k, f"before {items[k * 1999][1]} after") for k in range(10)])
+    found = find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(k, k * 1999) for k in range(10)]
+
+
 def test_quality_on_held_out_documents(spark, medium):
     scores = jobs.document_quality(spark, medium).toPandas()
     labels = spark.read.parquet(f"{medium}/labels.parquet").toPandas()
