@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from cauce.llm import jobs, minhash, repeats
+from cauce.llm import decontaminate, jobs, minhash, repeats
 from cauce.llm.decontaminate import drop_leaks, find_leaks
 from cauce.llm.line_chunks import drop_repeated_chunks
 from cauce.llm.packing import pack
@@ -140,6 +140,16 @@ def test_leaks_are_found_wherever_they_stand(spark):
     assert drop_leaks(docs, table).count() == len(rows) + 1 - len(leaked)
 
 
+def test_leak_scores_do_not_depend_on_shards(spark, monkeypatch):
+    rng = random.Random(7)
+    texts = [_words(rng, rng.randint(60, 80)) for _ in range(12)]
+    items = spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(texts)], "item_id long, text string")
+    docs = _docs(spark, [(k, " ".join([*x[:10], "changed", *x[11:]])) for k, x in enumerate(texts)])
+    whole = sorted(tuple(r) for r in find_leaks(docs, items).collect())
+    monkeypatch.setattr(decontaminate, "_SHARD_BYTES", 1000)
+    assert len(whole) == 12 and sorted(tuple(r) for r in find_leaks(docs, items).collect()) == whole
+
+
 def test_leaks_of_a_large_benchmark(spark):
     items = [(k, " ".join(f"w{k}x{i}" for i in range(25))) for k in range(20_000)]
     docs = _docs(spark, [(k, f"before {items[k * 1999][1]} after") for k in range(10)])
