@@ -18,7 +18,7 @@ import unicodedata
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, StringType
@@ -50,20 +50,21 @@ def lines_from_files(spark, path: str) -> DataFrame:
     """Raw lines of delivered CSV files on storage: ``archivo, numero,
     contenido`` (line bytes without the line break).
 
-    Each file is read whole as bytes, then split on newlines through the
-    byte-preserving Latin-1 mapping, so the bytes of every line are exactly
-    the file's; a trailing carriage return is dropped. Encoding detection
-    happens later, per file, in :func:`decode_files`.
+    Files are read in splits, so their size is not limited. A line's number is
+    its place in its split after the lines of the splits before it. The bytes of
+    every line are the file's; a trailing carriage return is dropped, and so may
+    be a byte-order mark. An empty file has no lines. Encoding detection happens
+    later, per file, in :func:`decode_files`.
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    text = F.decode(F.col("content"), "ISO-8859-1")
-    parts = F.split(text, "\n")
-    lines = files.select(F.element_at(F.split("path", "/"), -1).alias("archivo"), F.size(parts).alias("_n"),
-                         F.posexplode(parts).alias("pos", "linea"))
-    # A final line break leaves one empty element after it, which is no line.
-    lines = lines.where(~((F.col("pos") == F.col("_n") - 1) & (F.col("linea") == "") & (F.col("_n") > 1)))
-    return lines.select("archivo", (F.col("pos") + 1).cast("long").alias("numero"),
-                        F.encode(F.regexp_replace("linea", "\r$", ""), "ISO-8859-1").alias("contenido"))
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("path"), F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("archivo"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("id"), F.decode(F.col("value").cast("binary"), "ISO-8859-1").alias("linea"))
+    splits = lines.groupBy("path", "block").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+    through = F.sum("n").over(Window.partitionBy("path").orderBy("block"))
+    splits = splits.select("path", "block", "first", (through - F.col("n")).alias("before"))
+    return lines.join(splits, ["path", "block"]).select(
+        "archivo", (F.col("before") + F.col("id") - F.col("first") + 1).alias("numero"),
+        F.encode(F.regexp_replace("linea", "\r$", ""), "ISO-8859-1").alias("contenido"))
 
 
 def decode_files(lines: DataFrame) -> DataFrame:

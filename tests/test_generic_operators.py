@@ -5,6 +5,7 @@ import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from cauce.operators import checks as C
@@ -70,3 +71,17 @@ def test_lines_from_files_keeps_bytes(spark):
     parsed = {(r.archivo, r.numero): (r.departamento, r.municipio)
               for r in read_csv_lines(lines, ["departamento", "municipio"]).collect()}
     assert parsed[("calidad_a.csv", 2)] == ("Meta", "Peña") and parsed[("calidad_b.csv", 2)] == ("Nariño", None)
+
+
+def test_lines_from_files_reads_one_file_in_splits(spark, tmp_path):
+    want = [f"línea {k} {'x' * (k % 50)}".encode("latin-1") for k in range(300)]
+    (tmp_path / "calidad 1.csv").write_bytes(b"\n".join(want))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        rows = lines_from_files(spark, str(tmp_path)).select("*", F.spark_partition_id().alias("part")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert [bytes(r.contenido) for r in sorted(rows, key=lambda r: r.numero)] == want
+    assert {r.numero for r in rows} == set(range(1, 301)) and len({r.part for r in rows}) > 1
+    assert {r.archivo for r in rows} == {"calidad 1.csv"}
