@@ -5,10 +5,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cauce.llm import decontaminate, line_chunks, minhash, packing, permutation_index, quality, repeats, token_counts, token_files, warc
+from cauce.llm import decontaminate, fill_in_middle, line_chunks, minhash, packing, permutation_index, quality, repeats, secrets, token_counts, token_files, warc
 from cauce.session import run_folder
 from cauce.sources.tables import read_table
 
@@ -70,3 +70,25 @@ def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents to compressed token files and list them as read back, with a checksum of their ids."""
     documents = token_files.token_file_round_trip(read_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), end_id=2)
     return documents.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Checksums of every document as a fill-in-the-middle training text, and of the text rebuilt from it."""
+    texts = fill_in_middle.restored_texts(fill_in_middle.fill_in_middle(read_table(spark, folder, "documents")))
+    return texts.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: those found by pattern as counts and a checksum of their places, and all places as text."""
+    docs = read_table(spark, folder, "documents")
+    found = secrets.find_secrets(docs, secrets.train(secrets.labelled_strings(docs)))
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    by_pattern = F.filter("spans", lambda x: x["kind"] != "random")
+    return found.select("doc_id", *map(count, ("assign", "access", "hex")), F.sha2(places(by_pattern), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
