@@ -2,86 +2,101 @@
 
 ``percentile`` keeps every distinct value of a group in one in-memory map in
 the task that finishes the group. For the few, large groups of column
-profiles (one group per column) this module instead:
-
-1. counts rows per (group, value), combined map-side, so only distinct
-   values are shuffled;
-2. splits each group's distinct values into range buckets whose bounds come
-   from a ``percentile_approx`` sketch of the distinct values (a small array
-   per group), and sums the counts per bucket;
-3. turns bucket sums into offsets with a window over the buckets of a group
-   (a few hundred rows), and ranks values inside each bucket with a window
-   partitioned by (group, bucket), so no task sorts a whole group;
-4. picks the values at the wanted ranks with one aggregate.
-
-The sketch only decides how the work is split; the result is exact.
+profiles (one group per column) this module brackets each wanted rank:
+
+1. one scan builds a mergeable sketch per group, which gives two values with
+   the wanted rank between them, a few ten-thousandths of the rows apart;
+2. a second scan counts rows. Values between such bounds are counted one by
+   one, all others only per gap between the bounds, so nearly nothing is
+   shuffled;
+3. running sums over these counts find the value at each rank.
+
+The sketch only narrows the search; the result is exact. Should a rank lie
+outside its bounds, the counts show it, and wider ones are taken.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cauce.session import materialize, stored
+from cauce.session import stored
+
+#: The sketch finds a rank to within one ten-thousandth of the rows.
+_ACCURACY = 10_000
+#: How far bounds lie from the wanted rank, as shares of all rows; 1 is without bounds.
+_WIDTHS = (3 / _ACCURACY, 0.01, 1.0)
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
-                    method: str = "linear", names: Sequence[str] | None = None, buckets: int = 64) -> DataFrame:
+                    method: str = "linear", names: Sequence[str] | None = None,
+                    widths: Sequence[float] = _WIDTHS) -> DataFrame:
     """Quantiles of ``value`` per ``keys`` group, NULLs ignored.
 
     ``method="linear"`` interpolates at position (n - 1) * q of the sorted
     values (0-based), as numpy and pandas do; ``method="lower"`` returns the
     ceil(q * n)-th smallest value. Returns the keys, ``n`` and one column per
     probability (named by ``names`` or ``q0``, ``q1``, ...). Groups without
-    values are absent.
+    values are absent. ``df`` is read twice. ``widths`` are tried from the
+    first on; the last must be 1.
     """
-    keys = list(keys)
-    names = list(names or [f"q{i}" for i in range(len(probs))])
-    present = df.where(F.col(value).isNotNull())
-    counts = present.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    cuts = [i / buckets for i in range(1, buckets)]
-    # Bounds split the distinct values evenly, which is what balances the
-    # windows below; they are sketched from the count table, not the rows.
-    # Stored, they have a known size: a few groups are broadcast, so a group
-    # that holds most values does not meet in one task.
-    bounds = stored(counts.groupBy(*keys).agg(F.percentile_approx(value, cuts, 1000).alias("_bounds")), "bounds")
-    v = F.col(value)
-    # The sketch may differ between evaluations, so the bucketed counts are
-    # checkpointed once and both the offsets and the ranks read them.
-    bucketed = materialize(counts.join(bounds, keys).withColumn(
-        "_b", F.size(F.filter("_bounds", lambda b: b < v))).drop("_bounds"))
-    per_bucket = bucketed.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
-    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(*keys, "_b", F.coalesce(F.sum("_bc").over(before), F.lit(0)).alias("_off"),
-                                F.sum("_bc").over(Window.partitionBy(*keys)).alias("_n"))
-    inside = Window.partitionBy(*keys, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = bucketed.join(offsets, [*keys, "_b"]).select(
-        *keys, value, "_c", "_n", (F.col("_off") + F.sum("_c").over(inside)).alias("_hi"))
-    lo = F.col("_hi") - F.col("_c")
-    n = F.col("_n")
-
-    def at(pos):
-        return F.max(F.when((lo <= pos) & (pos < F.col("_hi")), v))
-
-    aggs = [F.first("_n").alias("n")]
-    post = []
-    for q, name in zip(probs, names):
+    if method not in ("linear", "lower"):
+        raise ValueError(f"unknown method {method}")
+    keys, names, v = list(keys), list(names or [f"q{i}" for i in range(len(probs))]), F.col(value)
+    present = df.where(v.isNotNull()).select(*keys, value)
+    bounds = stored(_bounds(present, keys, value, probs, widths), "bounds")
+    ends = [(F.col(f"_low{i}"), F.col(f"_high{i}")) for i in range(len(probs))]
+    inside = reduce(or_, [F.coalesce(v >= low, F.lit(True)) & F.coalesce(v <= high, F.lit(True)) for low, high in ends])
+    # A value outside all bounds counts for the gap before the next lower bound; NULL is the gap after all of them.
+    gap = reduce(lambda a, b: F.least(a, b), [F.when(low > v, low) for low, _ in ends], F.lit(None))
+    counts = present.join(bounds, keys).groupBy(*keys, "_n", F.when(inside, v).otherwise(gap).alias("_v"), inside.alias("_inside")).agg(F.count(F.lit(1)).alias("_c"))
+    order = Window.partitionBy(*keys).orderBy(F.col("_v").asc_nulls_last(), "_inside")
+    ranked = counts.withColumn("_upto", F.sum("_c").over(order))
+    n, found, columns = F.col("_n"), [], []
+
+    def at(position: Column, name: str) -> None:
+        here = (F.col("_upto") - F.col("_c") <= position) & (position < F.col("_upto"))
+        found.extend([F.max(F.when(here, F.col("_v"))).alias(name), F.bool_or(here & ~F.col("_inside")).alias(f"{name}_missed")])
+
+    for q, name in zip(probs, names, strict=True):
         if method == "lower":
-            k = F.greatest(F.ceil(F.lit(float(q)) * n) - 1, F.lit(0))
-            aggs.append(at(k).alias(name))
-            post.append(F.col(name))
-        elif method == "linear":
-            pos = (n - 1) * F.lit(float(q))
-            i = F.floor(pos)
-            aggs += [at(i).alias(f"_{name}_a"), at(F.least(i + 1, n - 1)).alias(f"_{name}_b"),
-                     F.first(pos - i).alias(f"_{name}_f")]
-            a, b, frac = F.col(f"_{name}_a"), F.col(f"_{name}_b"), F.col(f"_{name}_f")
-            post.append(F.when(frac == 0, a).otherwise(a + (b - a) * frac).alias(name))
+            at(F.greatest(F.ceil(F.lit(float(q)) * n) - 1, F.lit(0)), f"_{name}")
+            columns.append(F.col(f"_{name}").alias(name))
         else:
-            raise ValueError(f"unknown method {method}")
-    return ranked.groupBy(*keys).agg(*aggs).select(*keys, F.col("n").cast("long"), *post)
+            position = (n - 1) * F.lit(float(q))
+            at(F.floor(position), f"_{name}_a")
+            at(F.least(F.floor(position) + 1, n - 1), f"_{name}_b")
+            a, b, part = F.col(f"_{name}_a"), F.col(f"_{name}_b"), position - F.floor(position)
+            columns.append(F.when(part == 0, a).otherwise(a + (b - a) * part).alias(name))
+    result = stored(ranked.groupBy(*keys, "_n").agg(*found), "quantiles")
+    missed = reduce(or_, [F.col(c) for c in result.columns if c.endswith("_missed")])
+    if result.where(missed).head():
+        return exact_quantiles(df, keys, value, probs, method, names, widths[1:])
+    return result.select(*keys, n.cast("long").alias("n"), *columns)
+
+
+def _bounds(present: DataFrame, keys: list[str], value: str, probs: Sequence[float], widths: Sequence[float]) -> DataFrame:
+    """Per group: ``_n`` rows and, for each wanted rank, ``_low<i>`` and
+    ``_high<i>`` around it; NULL where nothing bounds it."""
+    bounded = [x for x in widths if x < 1]
+    cuts = sorted({min(1.0, max(0.0, q + side * x)) for q in probs for x in bounded for side in (-1, 1)})
+    sketch = F.percentile_approx(value, cuts or [0.5], _ACCURACY).alias("_cuts")
+
+    def end(q: float, side: int) -> Column:
+        out = F.lit(None).cast(present.schema[value].dataType)
+        for x in reversed(bounded):
+            share = q + side * x
+            cut = F.col("_cuts")[cuts.index(share)] if 0 < share < 1 else F.lit(None)
+            # The sketch may be off by a ten-thousandth, and interpolation needs the next value too.
+            out = F.when(F.col("_n") * (x - 2 / _ACCURACY) >= 2, cut).otherwise(out)
+        return out
+
+    ends = [end(q, side).alias(f"_{name}{i}") for i, q in enumerate(probs) for name, side in (("low", -1), ("high", 1))]
+    return present.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), sketch).select(*keys, "_n", *ends)
 
 
 def lower_medians(counts: DataFrame, keys: Sequence[str], value: str, count: str, name: str) -> DataFrame:

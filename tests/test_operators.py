@@ -3,9 +3,11 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from cauce.functions import quantiles
 from cauce.functions.quantiles import exact_quantiles
 from cauce.operators.components import connected_components
 from cauce.operators.dedupe import dedupe_by_key
@@ -89,6 +91,36 @@ def test_exact_quantiles_match_numpy(spark, method):
         assert got[g]["n"] == len(vals)
 
 
+def test_exact_quantiles_of_large_groups(spark, monkeypatch):
+    """Groups large enough for the narrowest bounds, with ties, and bounds that miss."""
+    rng = np.random.default_rng(5)
+    values = {"spread": rng.normal(0, 9, 50_000), "ties": rng.integers(0, 4, 40_000).astype(float), "few": rng.normal(0, 1, 500)}
+    df = spark.createDataFrame(pd.DataFrame([(k, x) for k, some in values.items() for x in some], columns=["g", "v"])).repartition(6)
+    probs = [0.0, 0.0001, 0.25, 0.5, 0.75, 1.0]
+
+    def check():
+        for r in exact_quantiles(df, ["g"], "v", probs).collect():
+            assert [r[f"q{i}"] for i in range(len(probs))] == pytest.approx(np.quantile(values[r.g], probs).tolist()) and r.n == len(values[r.g])
+
+    check()
+    widths, right = [], quantiles._bounds
+
+    def wrong_at_first(present, keys, value, probs, tried):
+        widths.append(tried)
+        found = right(present, keys, value, probs, tried)
+        return found if len(widths) > 1 else found.withColumn("_low2", F.lit(1e6)).withColumn("_high2", F.lit(2e6))
+
+    monkeypatch.setattr(quantiles, "_bounds", wrong_at_first)
+    check()
+    assert len(widths) == 2
+
+
+def test_only_values_near_the_ranks_are_counted_one_by_one(spark):
+    df = spark.range(200_000).select(F.lit("a").alias("g"), (F.col("id") * 7919 % 200_003).cast("double").alias("v"))
+    low, high = quantiles._bounds(df, ["g"], "v", [0.5], quantiles._WIDTHS).select("_low0", "_high0").first()
+    assert 0 < high - low < 300
+
+
 def test_connected_components_match_union_find(spark):
     rng = random.Random(3)
     nodes = list(range(60))
