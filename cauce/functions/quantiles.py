@@ -104,18 +104,12 @@ def lower_medians(counts: DataFrame, keys: Sequence[str], value: str, count: str
     of values and how often each occurs. NULLs are ignored; a group without
     values is absent. Returns the keys and the median as ``name``.
 
-    The counts per whole number tell where a group's median lies, so only the
-    values between two whole numbers have to be put in order.
+    Sorts each group's distinct values, of which measurements with a few
+    decimals have thousands, however many readings there are.
     """
     keys = list(keys)
     values = counts.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.sum(count).alias("_c"))
-    values = values.withColumn("_b", F.floor(value))
-    whole = values.groupBy(*keys, "_b").agg(F.sum("_c").alias("_c")).select(
-        *keys, "_b", "_c", F.sum("_c").over(Window.partitionBy(*keys).orderBy("_b")).alias("_upto"),
-        F.ceil(F.sum("_c").over(Window.partitionBy(*keys)) / 2).alias("_rank"))
-    below = F.col("_upto") - F.col("_c")
-    middle = whole.where((F.col("_upto") >= F.col("_rank")) & (below < F.col("_rank"))).select(
-        *keys, "_b", (F.col("_rank") - below).alias("_rank"))
-    upto = F.sum("_c").over(Window.partitionBy(*keys).orderBy(value))
-    return values.join(middle, [*keys, "_b"]).withColumn("_upto", upto).where(
-        (F.col("_upto") >= F.col("_rank")) & (below < F.col("_rank"))).select(*keys, F.col(value).alias(name))
+    group = Window.partitionBy(*keys)
+    running = values.select(*keys, F.col(value).alias(name), "_c", F.sum("_c").over(group.orderBy(value)).alias("_upto"),
+                            F.ceil(F.sum("_c").over(group) / 2).alias("_rank"))
+    return running.where((F.col("_upto") >= F.col("_rank")) & (F.col("_upto") - F.col("_c") < F.col("_rank"))).select(*keys, name)

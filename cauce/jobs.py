@@ -43,6 +43,11 @@ def _samples(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "muestras_calidad")
 
 
+def _kept(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
+    """The clean table without imputed units and values, for reports that read neither."""
+    return M.kept_measurements(_samples(spark, folder), as_of)
+
+
 # --- measurements -----------------------------------------------------------
 
 def parse_measurement_rows(spark: SparkSession, folder: str, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
@@ -199,7 +204,7 @@ def geo_key_validation(spark: SparkSession, folder: str, as_of: dt.date = rules.
     """Places added to a provider-only geography so that the three geographic
     dimensions have no orphan; fails if an orphan remains."""
     merged = materialize(merge_providers_lenient(spark, folder))
-    clean = clean_measurements(spark, folder, as_of)
+    clean = _kept(spark, folder, as_of)
     base = G.conformed_places(merged)
     children = [("dim_prestadores", RP.build_dim_prestadores(merged, read_table(spark, folder, "prestadores_previos"))),
                 ("dim_prestacion_geo", RP.provision_by_geo(merged)),
@@ -223,13 +228,13 @@ def alert_municipalities_with_providers(spark: SparkSession, folder: str,
 
 def sampled_without_provider(spark: SparkSession, folder: str, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
     """Sampled municipalities without any registered provider."""
-    return G.sampled_without_provider(build_dim_calidad_geo(spark, folder, as_of),
+    return G.sampled_without_provider(Q.quality_by_geo(_kept(spark, folder, as_of)),
                                       merge_providers_folded(spark, folder))
 
 
 def coverage_gaps(spark: SparkSession, folder: str, as_of: dt.date = rules.DEFAULT_AS_OF, dias: int = 90) -> DataFrame:
     """Municipalities without a recent sample, including those never sampled."""
-    clean = materialize(clean_measurements(spark, folder, as_of))
+    clean = materialize(_kept(spark, folder, as_of))
     dim_geo = G.build_dim_geo(merge_providers_lenient(spark, folder), clean)
     return G.coverage_gaps(dim_geo, Q.quality_by_geo(clean), as_of, dias)
 
@@ -248,7 +253,7 @@ def point_latest_reading(spark: SparkSession, folder: str, as_of: dt.date = rule
 
 def sampling_gaps_by_point(spark: SparkSession, folder: str, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
     """Sampling regularity per monitoring point."""
-    return MR.sampling_gaps_by_point(clean_measurements(spark, folder, as_of))
+    return MR.sampling_gaps_by_point(_kept(spark, folder, as_of))
 
 
 def rolling_ph_alert_rate(spark: SparkSession, folder: str, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
@@ -263,7 +268,7 @@ def unit_inconsistency(spark: SparkSession, folder: str, as_of: dt.date = rules.
 
 def municipality_coordinates(spark: SparkSession, folder: str, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
     """Representative coordinates per municipality."""
-    return MR.municipality_coordinates(clean_measurements(spark, folder, as_of))
+    return MR.municipality_coordinates(_kept(spark, folder, as_of))
 
 
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -475,12 +480,19 @@ def incremental_measurement_refresh(spark: SparkSession, folder: str, as_of: dt.
     the clean table after every pending delivery is processed."""
     state = state or run_folder(spark, "incremental")
     IN.refresh(spark, _samples(spark, folder), state, as_of, files_per_refresh)
-    clean = IN.current_clean(spark, state)
-    if clean is None:
-        return spark.createDataFrame([], "departamento string, municipio string, fecha_muestra date, parametro string, "
-                                         "valor double, unidad string, nombre_punto string, latitud double, "
-                                         "longitud double")
-    return clean
+    return IN.current_clean(spark, state)
+
+
+def recall_delivery(spark: SparkSession, folder: str, archivo: str | None = None, as_of: dt.date = rules.DEFAULT_AS_OF,
+                    state: str | None = None) -> DataFrame:
+    """Withdraw a delivery file (by default the one with the most rows) from
+    the stored clean water-quality table; returns the table without it."""
+    state, samples = state or run_folder(spark, "incremental"), _samples(spark, folder)
+    IN.refresh(spark, samples, state, as_of)
+    largest = samples.groupBy("archivo").count().orderBy(F.desc("count"), "archivo").first()
+    if archivo is not None or largest is not None:
+        IN.recall(spark, state, archivo if archivo is not None else largest["archivo"])
+    return IN.current_clean(spark, state)
 
 
 def learned_reading_anomalies(spark: SparkSession, folder: str, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
@@ -500,7 +512,7 @@ def parameter_exceedance_trend(spark: SparkSession, folder: str, as_of: dt.date
 
 def provider_service_coverage(spark: SparkSession, folder: str, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
     """Share of sampled municipalities with an operating aqueduct provider."""
-    return RR.service_coverage(clean_measurements(spark, folder, as_of), merge_providers_folded(spark, folder))
+    return RR.service_coverage(_kept(spark, folder, as_of), merge_providers_folded(spark, folder))
 
 
 def provider_dimension_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Imputation by group mode and group lower median.
 
-Both count the rows of each distinct value first and work on those counts, so
-a group that holds a large share of all rows is reduced in every input
-partition. The resulting fill values, one row per group, are stored and read
-back: the planner then knows their size and leaves the large table in place.
+Both work on a table that says how often each value occurs per group, so a
+group that holds a large share of all rows is reduced in every input
+partition. Such counts can be kept and changed as rows come and go, without
+reading all rows again. The resulting fill values, one row per group, are
+stored and read back: the planner then knows their size and leaves the large
+table in place.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cauce.functions.quantiles import lower_medians
-from cauce.session import materialize, stored
+from cauce.session import stored
 
 
 def lower_median(c: str) -> Column:
@@ -34,11 +36,38 @@ def mode_of(c: str | Column) -> Column:
     return F.mode(c, True)
 
 
-def group_modes(df: DataFrame, col: str, by: Sequence[str], name: str) -> DataFrame:
+def count_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How often each combination of the columns' values occurs, as ``n``."""
+    return df.groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
+
+
+def changed_counts(counts: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
+    """Counts as of :func:`count_values` after some rows came and others went,
+    given the counts of both."""
+    columns = [c for c in counts.columns if c != "n"]
+    changes = counts.unionByName(added).unionByName(removed.withColumn("n", -F.col("n")))
+    return changes.groupBy(*columns).agg(F.sum("n").alias("n")).where("n <> 0")
+
+
+def modes_of_counts(counts: DataFrame, col: str, by: Sequence[str], name: str) -> DataFrame:
     """Most frequent non-NULL value of ``col`` per group as ``name``; ties go
     to the smallest value. Groups without a value are absent."""
-    counts = df.where(F.col(col).isNotNull()).groupBy(*by, col).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.groupBy(*by).agg(F.min_by(col, F.struct(-F.col("_n"), F.col(col))).alias(name))
+    values = counts.where(F.col(col).isNotNull()).groupBy(*by, col).agg(F.sum("n").alias("_n"))
+    return values.groupBy(*by).agg(F.min_by(col, F.struct(-F.col("_n"), F.col(col))).alias(name))
+
+
+def medians_of_counts(counts: DataFrame, col: str, levels: Sequence[Sequence[str]], names: Sequence[str]) -> DataFrame:
+    """Lower medians of ``col`` for every group of the first level, one column
+    per level. Each level is computed over the values as filled by the levels
+    before it."""
+    finest = list(levels[0])
+    filled = counts.groupBy(*finest, col).agg(F.sum("n").alias("n"))
+    fills = filled.select(*finest).distinct()
+    for level, name in zip(levels, names, strict=True):
+        medians = lower_medians(filled, level, col, "n", name)
+        fills = fills.join(medians, list(level), "left")
+        filled = filled.join(medians, list(level), "left").withColumn(col, F.coalesce(col, name)).drop(name)
+    return fills
 
 
 def impute_mode(df: DataFrame, col: str, by: Sequence[str], default: str | None = None,
@@ -53,7 +82,7 @@ def impute_mode(df: DataFrame, col: str, by: Sequence[str], default: str | None
     by = list(by)
     value = F.col(col)
     present = value.isNotNull() & (F.trim(value) != "") if blank_is_missing else value.isNotNull()
-    joined = df.join(stored(group_modes(df.where(present), col, by, "_mode"), "modes"), by, "left")
+    joined = df.join(stored(modes_of_counts(count_values(df.where(present), [*by, col]), col, by, "_mode"), "modes"), by, "left")
     fill = F.col("_mode") if default is None else F.coalesce(F.col("_mode"), F.lit(default))
     filled = F.when(present, value).otherwise(fill)
     if flag:
@@ -73,15 +102,10 @@ def impute_median(df: DataFrame, col: str, levels: Sequence[Sequence[str]], flag
     twice: once for the counts, once to be filled.
     """
     finest = list(levels[0])
-    counts = materialize(df.groupBy(*finest, col).agg(F.count(F.lit(1)).alias("_n")))
-    fills, filled = counts.select(*finest).distinct(), counts
     names = [f"_median{i}" for i in range(1, len(levels) + 1)]
-    for level, name in zip(levels, names):
-        medians = stored(lower_medians(filled, level, col, "_n", name), "medians")
-        fills = fills.join(medians, list(level), "left")
-        filled = filled.join(medians, list(level), "left").withColumn(col, F.coalesce(col, name)).drop(name)
+    counts = stored(count_values(df, [*finest, col]), "counts")
     # Null-safe, so that a row without its fine key still gets a coarser median.
-    fills = stored(fills, "fills").withColumnsRenamed({c: f"_of_{c}" for c in finest})
+    fills = stored(medians_of_counts(counts, col, levels, names), "fills").withColumnsRenamed({c: f"_of_{c}" for c in finest})
     out = df.join(fills, reduce(and_, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in finest]), "left")
     if flag:
         origin = F.when(F.col(col).isNotNull(), F.lit(0))

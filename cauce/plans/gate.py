@@ -28,8 +28,7 @@ def quality_gate(providers: DataFrame, clean: DataFrame, as_of: dt.date = rules.
 
     Row counts pass when above zero, other blocking metrics when zero; the
     municipality-day collision count is informational. When either table is
-    empty only the two row counts are returned. One aggregate per table plus
-    one per uniqueness key; only metric rows reach the driver.
+    empty only the two row counts are returned. Two aggregates per table; only metric rows reach the driver.
     """
     s_stats = providers.agg(
         F.count(F.lit(1)).alias("rows_clean_staging"),
@@ -53,15 +52,16 @@ def quality_gate(providers: DataFrame, clean: DataFrame, as_of: dt.date = rules.
     dups_s = providers.groupBy("provider_id", "servicio", "departamento", "municipio").count() \
         .agg(F.count_if(F.col("count") > 1).alias("dups_clean_staging"))
     point = F.coalesce(F.col("nombre_punto"), F.lit(""))
-    dups_p = clean.groupBy("departamento", "municipio", "parametro", "fecha_muestra", point).count() \
-        .agg(F.count_if(F.col("count") > 1).alias("dups_calidad_punto"))
-    dups_d = clean.groupBy("departamento", "municipio", "parametro", "fecha_muestra").count() \
-        .agg(F.count_if(F.col("count") > 1).alias("colisiones_calidad_muni_dia"))
+    # The counts per point are summed up to those per municipality and day, so the table is grouped once.
+    day = ["departamento", "municipio", "parametro", "fecha_muestra"]
+    per_day = clean.groupBy(*day, point).count().groupBy(*day).agg(
+        F.count_if(F.col("count") > 1).alias("repeated"), F.sum("count").alias("rows"))
+    dups_c = per_day.agg(F.coalesce(F.sum("repeated"), F.lit(0)).alias("dups_calidad_punto"),
+                         F.count_if(F.col("rows") > 1).alias("colisiones_calidad_muni_dia"))
     report = (_metric_rows(s_stats, [(1, "rows_clean_staging", True), (3, "nulls_clean_staging", True)])
               .unionByName(_metric_rows(c_stats, [(2, "rows_clean_calidad", True), (4, "nulls_clean_calidad", True)]))
               .unionByName(_metric_rows(dups_s, [(5, "dups_clean_staging", True)]))
-              .unionByName(_metric_rows(dups_p, [(6, "dups_calidad_punto", True)]))
-              .unionByName(_metric_rows(dups_d, [(7, "colisiones_calidad_muni_dia", False)]))
+              .unionByName(_metric_rows(dups_c, [(6, "dups_calidad_punto", True), (7, "colisiones_calidad_muni_dia", False)]))
               .unionByName(_metric_rows(c_stats, [(8, "fechas_fuera_rango", True), (9, "latlon_despareados", True),
                                                   (10, "coords_fuera_col", True), (11, "ph_fuera_0_14", True),
                                                   (12, "cloro_fuera_0_5", True)])))

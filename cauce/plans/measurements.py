@@ -22,9 +22,9 @@ from cauce.functions.dates import parse_sample_date
 from cauce.functions.numbers import extract_number, to_double_strict
 from cauce.functions.text import normalize_name, trimmed
 from cauce.operators.dedupe import dedupe_by_key, duplicate_losers, evaluate_once
-from cauce.operators.impute import impute_median, impute_mode
+from cauce.operators.impute import count_values, medians_of_counts, modes_of_counts
 from cauce.plans import rules
-from cauce.session import materialize
+from cauce.session import materialize, stored
 
 SAMPLE_KEY = ("departamento", "municipio", "parametro", "fecha_muestra", "nombre_punto")
 
@@ -112,25 +112,45 @@ def _keep_first_sample(parsed: DataFrame) -> DataFrame:
     return dedupe_by_key(parsed, SAMPLE_KEY, ["fila"])
 
 
+def value_counts(kept: DataFrame) -> DataFrame:
+    """How often each unit and value occurs per parameter and department: all that imputation needs to know."""
+    return count_values(kept, ["parametro", "departamento", "unidad", "valor"])
+
+
+def fill_values(counts: DataFrame) -> DataFrame:
+    """Per parameter and department of the counts, what fills a missing unit or
+    value: the parameter's most frequent unit, the lower median of both, and
+    that of the parameter over the values so filled."""
+    medians = medians_of_counts(counts, "valor", [["parametro", "departamento"], ["parametro"]], ["_de_departamento", "_de_parametro"])
+    return medians.join(modes_of_counts(counts, "unidad", ["parametro"], "_unidad"), "parametro", "left")
+
+
+def fill_measurements(kept: DataFrame, fills: DataFrame, with_flags: bool = False) -> DataFrame:
+    """The kept rows with missing units and values filled."""
+    out = kept.join(fills, ["parametro", "departamento"], "left")
+    flags = [(F.col("unidad").isNull() & F.col("_unidad").isNotNull()).alias("unidad_imputada"),
+             F.when(F.col("valor").isNotNull(), 0).when(F.col("_de_departamento").isNotNull(), 1)
+             .when(F.col("_de_parametro").isNotNull(), 2).alias("valor_origen")]
+    filled = {"unidad": F.coalesce("unidad", "_unidad"), "valor": F.coalesce("valor", "_de_departamento", "_de_parametro")}
+    return out.select(*[filled.get(c, F.col(c)).alias(c) for c in kept.columns], *(flags if with_flags else []))
+
+
 def impute_measurements(kept: DataFrame, with_flags: bool = False) -> DataFrame:
     """Unit by parameter mode, then value by (parameter, department) lower
     median and then by parameter lower median over the filled values."""
-    out = impute_mode(kept, "unidad", ["parametro"], blank_is_missing=False,
-                      flag="unidad_imputada" if with_flags else None)
-    out = impute_median(out, "valor", [["parametro", "departamento"], ["parametro"]],
-                        flag="valor_origen" if with_flags else None)
-    return out
+    counts = stored(value_counts(kept), "counts")
+    return fill_measurements(kept, stored(fill_values(counts), "fills"), with_flags)
 
 
 def clean_measurements(raw: DataFrame, as_of: dt.date = rules.DEFAULT_AS_OF, with_flags: bool = False) -> DataFrame:
     """The clean water-quality table: one row per sample key, imputed.
 
-    The kept rows are read by each imputation step, so they are checkpointed
-    to the shared folder first.
+    The kept rows are counted and then filled, so they are checkpointed to the
+    shared folder first.
     ``with_flags`` adds ``unidad_imputada`` (boolean) and ``valor_origen``
     (0 original, 1 department median, 2 parameter median, NULL missing).
     """
-    out = impute_measurements(materialize(kept_measurements(raw, as_of)), with_flags)
+    out = impute_measurements(stored(kept_measurements(raw, as_of), "kept"), with_flags)
     cols = [*CLEAN_COLUMNS, *(["unidad_imputada", "valor_origen"] if with_flags else [])]
     return out.select(*cols)
 

@@ -44,17 +44,19 @@ def read_api_pages(pages: DataFrame, fields: Sequence[str] = rules.PROVIDER_API_
 
     The end of each query is found with one aggregate over the (small) page
     table; with ``check_complete`` a query whose pages before the end are not
-    all present fails. A successful response that can't be read always fails.
+    all present fails. So does a successful response that can't be read, unless it
+    lies after the end.
     """
     ok = pages.where(F.col("estado_http") == 200).select(
         "consulta", F.col("desplazamiento").cast("long").alias("desplazamiento"), F.col("limite").cast("long").alias("limite"),
         _records(F.col("cuerpo"), fields).alias("_recs"))
-    damaged = [(r["consulta"], r["desplazamiento"]) for r in ok.where(F.col("_recs").isNull()).select("consulta", "desplazamiento").limit(10).collect()]
+    ok = ok.withColumn("_n", F.when(F.col("_recs").isNotNull(), F.size("_recs")))
+    ends = ok.where(F.col("_n") < F.col("limite")).groupBy("consulta").agg(F.min("desplazamiento").alias("_end"))
+    wanted = ok.join(ends, "consulta", "left").where(F.col("_end").isNull() | (F.col("desplazamiento") <= F.col("_end")))
+    damaged = [tuple(r) for r in wanted.where(F.col("_recs").isNull()).select("consulta", "desplazamiento").limit(10).collect()]
     if damaged:
         raise DamagedPageError(f"responses that can't be read: {damaged}")
-    ok = ok.withColumn("_n", F.size("_recs"))
-    ends = ok.where(F.col("_n") < F.col("limite")).groupBy("consulta").agg(F.min("desplazamiento").alias("_end"))
-    in_range = ok.join(ends, "consulta").where(F.col("desplazamiento") <= F.col("_end"))
+    in_range = wanted.where(F.col("_end").isNotNull())
     if check_complete:
         coverage = in_range.groupBy("consulta", "_end").agg(
             F.count_distinct("desplazamiento").alias("_pages"), F.min("limite").alias("_lim"),

@@ -13,17 +13,22 @@ is a vectorised UDF that normalises header names (one row per file).
 
 from __future__ import annotations
 
+import itertools
 import re
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, StringType
 
 from cauce.plans import rules
+from cauce.session import stored
 
 # A token no delivered field can contain, so that the parser itself never
 # turns a field into NULL; NA tokens are applied afterwards.
@@ -67,6 +72,88 @@ def lines_from_files(spark, path: str) -> DataFrame:
         F.encode(F.regexp_replace("linea", "\r$", ""), "ISO-8859-1").alias("contenido"))
 
 
+def _whole_records(inside: set[tuple[str, int]]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Joins the lines of each record of a file split. ``inside``: splits that
+    begin within quotes. A record that goes on in another split is given in
+    parts: ``began`` and ``ended`` say which of its ends lie here."""
+    names = ["path", "archivo", "block", "place", "began", "ended", "contenido"]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split, count, part, began, first = None, 0, None, True, 0
+
+        def made(places: list, contents: pa.Array, start: bool = True, end: bool = True) -> pa.RecordBatch:
+            constant = [pa.repeat(pa.scalar(x, t), len(contents)) for x, t in zip((*split, start, end), (pa.string(), pa.string(), pa.int64(), pa.bool_(), pa.bool_()), strict=True)]
+            return pa.RecordBatch.from_arrays([*constant[:3], pa.array(places, pa.int64()), *constant[3:], contents.cast(pa.binary())], names)
+
+        for batch in batches:
+            here = [x.to_numpy(zero_copy_only=False) for x in (batch["path"], batch["block"])]
+            changes = np.flatnonzero((here[0][1:] != here[0][:-1]) | (here[1][1:] != here[1][:-1])) + 1
+            for start, end in itertools.pairwise([0, *changes.tolist(), len(batch)] if len(batch) else []):
+                now = (here[0][start], batch["archivo"][start].as_py(), int(here[1][start]))
+                if now != split:
+                    if part is not None:
+                        yield made([first], pa.array([b"\n".join(part)]), began, False)
+                    split, count, began, first = now, 0, False, 0
+                    part = [] if (now[0], now[2]) in inside else None
+                lines = batch["linea"].slice(start, end - start)
+                after = (np.cumsum(pc.count_substring(lines, '"').to_numpy()) + (part is not None)) % 2 == 1
+                before = np.append(part is not None, after[:-1])
+                alone = np.flatnonzero(~(before | after))
+                yield made(alone + count, lines.take(pa.array(alone)))
+                for k in np.flatnonzero(before | after).tolist():
+                    if not before[k]:
+                        part, began, first = [], True, count + k
+                    part.append(lines[k].as_py())
+                    if not after[k]:
+                        yield made([first], pa.array([b"\n".join(part)]), began, True)
+                        part = None
+                count += end - start
+        if part is not None:
+            yield made([first], pa.array([b"\n".join(part)]), began, False)
+
+    return run
+
+
+def records_from_files(spark, path: str) -> DataFrame:
+    """Records of delivered CSV files whose quoted fields may hold line breaks:
+    ``archivo, numero`` (the record's first line) and ``contenido`` (its bytes,
+    inner line breaks included).
+
+    Like :func:`lines_from_files`, this reads files in splits, so a split may
+    begin within quotes. A first pass counts every split's lines with an odd
+    number of quotes; running sums over the splits of a file tell in which
+    state each begins. The second pass joins lines to records, and parts of a
+    record from neighbouring splits are joined last. Quotes must pair up, as
+    they do where fields with quotes are quoted; a file where they don't fails
+    the job. For files with stray quotes use :func:`lines_from_files`.
+    """
+    value = F.col("value").cast("binary")
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("path"), F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("archivo"),
+        F.col("_metadata.file_block_start").alias("block"), value.alias("linea"))
+    quotes = F.regexp_count(F.decode("linea", "ISO-8859-1"), F.lit('"'))
+    counts = lines.groupBy("path", "block").agg(F.count(F.lit(1)).alias("n"), F.count_if(quotes % 2 == 1).alias("odd"))
+    order = Window.partitionBy("path").orderBy("block")
+    states = counts.select("path", "block", "odd", (F.sum("n").over(order) - F.col("n")).alias("before"),
+                           ((F.sum("odd").over(order) - F.col("odd")) % 2 == 1).alias("inside"), (F.sum("odd").over(order) % 2 == 1).alias("open"))
+    # The record open at a split's end began there, unless the split lies within it from end to end.
+    begins = F.when(F.col("open") & (~F.col("inside") | (F.col("odd") > 0)), F.col("block"))
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    states = stored(states.select("*", F.last(begins, ignorenulls=True).over(earlier).alias("since")), "splits")
+    unpaired = states.groupBy("path").agg(F.max_by("open", "block").alias("open")).where("open").limit(10).collect()
+    if unpaired:
+        raise ValueError(f"files with an unpaired quote: {[r['path'] for r in unpaired]}")
+    inside = {(r["path"], r["block"]) for r in states.where("inside").select("path", "block").collect()}
+    parts = stored(lines.mapInArrow(_whole_records(inside), "path string, archivo string, block long, place long, began boolean, ended boolean, contenido binary"), "records")
+    placed = parts.join(states.select("path", "block", "before", "since"), ["path", "block"]).withColumn("numero", F.col("before") + F.col("place") + 1)
+    text = F.decode("contenido", "ISO-8859-1")
+    torn = placed.where(~(F.col("began") & F.col("ended"))).withColumn("since", F.when(F.col("began"), F.col("block")).otherwise(F.col("since")))
+    pieces = F.transform(F.sort_array(F.collect_list(F.struct("block", text.alias("t")))), lambda x: x["t"])
+    mended = torn.groupBy("path", "archivo", "since").agg(F.min(F.when(F.col("began"), F.col("numero"))).alias("numero"), F.array_join(pieces, "\n").alias("t"))
+    records = placed.where(F.col("began") & F.col("ended")).select("archivo", "numero", text.alias("t")).unionByName(mended.select("archivo", "numero", "t"))
+    return records.select("archivo", "numero", F.encode(F.regexp_replace("t", r"\r\z", ""), "ISO-8859-1").alias("contenido"))
+
+
 def decode_files(lines: DataFrame) -> DataFrame:
     """Decode every line with its file's encoding: ``archivo, numero, texto``."""
     utf8 = lines.groupBy("archivo").agg(F.bool_and(F.is_valid_utf8("contenido")).alias("_utf8"))
@@ -81,7 +168,7 @@ def decode_files(lines: DataFrame) -> DataFrame:
 def _split(text, width: int):
     schema = ", ".join(f"c{i} string" for i in range(width))
     parsed = F.from_csv(text, schema, {"sep": ",", "quote": '"', "escape": '"', "nullValue": _NO_NULL,
-                                       "emptyValue": "", "mode": "PERMISSIVE"})
+                                       "emptyValue": "", "mode": "PERMISSIVE", "multiLine": "true"})
     return F.array(*[parsed[f"c{i}"] for i in range(width)])
 
 
@@ -126,3 +213,11 @@ def ingest_provider_csv(lines: DataFrame) -> DataFrame:
     'prestadores'). Tax ids and phones stay text."""
     files = lines.where(F.col("archivo").startswith("prestadores"))
     return read_csv_lines(files, rules.PROVIDER_CSV_COLUMNS)
+
+
+def ingest_registry_files(spark, path: str) -> DataFrame:
+    """Provider registry from CSV files on storage, by input position; addresses
+    and other quoted fields may span several lines."""
+    columns = [*rules.PROVIDER_CSV_COLUMNS, "tipo_inscripcion", "representante_legal"]
+    table = read_csv_lines(records_from_files(spark, path), ["fila", *columns])
+    return table.select(F.col("fila").cast("long").alias("fila"), *columns)

@@ -113,8 +113,11 @@ def register(spark) -> None:
     spark.dataSource.register(PagedJsonDataSource)
 
 
-def read_paged_json(spark, url: str, fields, page_size: int = 5000, **options):
-    """Read every record of a paged API as a DataFrame of string fields."""
+def read_paged_json(spark, url: str | None, fields, page_size: int = 5000, **options):
+    """Read every record of a paged API as a DataFrame of string fields.
+    Without a ``url`` (None or blank) there is no such source, and no row."""
+    if not (url or "").strip():
+        return spark.createDataFrame([], ", ".join(f"`{f}` string" for f in fields))
     register(spark)
     reader = spark.read.format("paged_json").option("url", url).option("page_size", page_size) \
         .option("fields", ",".join(fields))

@@ -5,8 +5,8 @@ import json
 
 import pytest
 
-from cauce.sources.api_pages import MissingPageError, read_api_pages
-from cauce.sources.csv_lines import normalize_header, read_csv_lines
+from cauce.sources.api_pages import DamagedPageError, MissingPageError, read_api_pages
+from cauce.sources.csv_lines import normalize_header, read_csv_lines, records_from_files
 
 LINES_SCHEMA = "linea_id bigint, archivo string, numero bigint, contenido binary"
 PAGES_SCHEMA = ("pagina_id bigint, consulta string, desplazamiento bigint, limite int, intento int, estado_http int, "
@@ -126,3 +126,49 @@ def test_paged_api_source_reads_every_page(spark):
     got = sorted((r.nombre, r.estado) for r in df.collect())
     assert got == sorted((r["nombre"], r["estado"]) for r in recs)
     assert df.rdd.getNumPartitions() == 3
+
+
+@pytest.mark.parametrize("split_bytes", [60, 997, 10**8])
+def test_quoted_line_breaks_keep_records_whole(spark, tmp_path, split_bytes):
+    """Files of made-up fields, cut anywhere for reading, against Python's csv module."""
+    import csv
+    import random
+    rng, want = random.Random(split_bytes), {}
+    pieces = ["Calle 1", "\n", "\n\n", "\r\n", ",", '"', "ñ", " ", "x" * 90, ""]
+    for name, encoding in (("a 1.csv", "utf-8"), ("b.csv", "latin-1"), ("c+ñ.csv", "utf-8")):
+        rows = [[str(k), "".join(rng.choices(pieces, k=rng.choice([0, 1, 2, 9]))), "".join(rng.choices(pieces, k=2))] for k in range(80)]
+        with open(tmp_path / name, "w", encoding=encoding, newline="") as file:
+            csv.writer(file, lineterminator=rng.choice(["\n", "\r\n"])).writerows([["k", "a", "b"], *rows])
+        want |= {(name, int(k)): (a or None, b or None) for k, a, b in rows}
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    try:
+        found = read_csv_lines(records_from_files(spark, str(tmp_path)), ["k", "a", "b"]).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert {(r.archivo, int(r.k)): (r.a, r.b) for r in found} == want and len(found) == len(want)
+
+
+def test_unpaired_quote_fails(spark, tmp_path):
+    (tmp_path / "good.csv").write_text('a\n"b\nc"\n')
+    assert [bytes(r.contenido) for r in records_from_files(spark, str(tmp_path)).orderBy("numero").collect()] == [b"a", b'"b\nc"']
+    (tmp_path / "bad.csv").write_text('a\n"b\nc\n')
+    with pytest.raises(ValueError, match="bad.csv"):
+        records_from_files(spark, str(tmp_path))
+
+
+def test_damaged_page_after_the_end_is_ignored(spark):
+    last = _page(1, 0, [{"nombre": "a"}])
+    damaged = (2, "c1", 2, 2, 1, 200, "{not json", dt.datetime(2026, 1, 1))
+    assert [r.nombre for r in read_api_pages(spark.createDataFrame([last, damaged], PAGES_SCHEMA)).collect()] == ["a"]
+    full = _page(1, 0, [{"nombre": "a"}, {"nombre": "b"}])
+    for pages in ([full, damaged], [full, damaged, _page(3, 4, [])]):
+        with pytest.raises(DamagedPageError):
+            read_api_pages(spark.createDataFrame(pages, PAGES_SCHEMA))
+
+
+@pytest.mark.parametrize("url", [None, "", " "])
+def test_paged_api_without_an_address_is_empty(spark, url):
+    from cauce.sources.paged_api import read_paged_json
+    table = read_paged_json(spark, url, ["nombre", "estado"])
+    assert table.collect() == [] and table.columns == ["nombre", "estado"]

@@ -90,9 +90,8 @@ def test_entity_resolution_matches_union_find(spark, medium):
 
 
 def test_star_load_is_idempotent_and_checks_orphans(spark, medium):
-    dim = ST.empty_like(spark, [(c, "string") for c in ST.PRESTADOR_COLUMNS])
-    facts = ST.empty_like(spark, [("id", "long"), ("provider_id", "string"), ("servicio", "string"),
-                                  ("estado", "string"), ("fecha", "date")])
+    dim = ST.empty_dimension(spark)
+    facts = ST.empty_service_facts(spark)
     pstage = spark.read.parquet(f"{medium}/prestador_stage.parquet")
     sstage = spark.read.parquet(f"{medium}/servicio_stage.parquet")
     import datetime as dt

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from cauce import jobs
+from cauce.plans import measurements
 from cauce.plans.measurements import kept_measurements
 
 
@@ -50,10 +51,17 @@ def test_windows_are_partitioned(spark, medium, name):
 def test_imputation_leaves_the_large_table_in_place(spark, medium):
     """Neither parameters nor departments, which have few values, decide where rows go."""
     plan = plan_of(jobs.clean_measurements(spark, medium))
-    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+    assert plan.count("BroadcastHashJoin") == 1 and "SortMergeJoin" not in plan and "hashpartitioning" not in plan
 
 
 def test_cleaning_scans_once_and_combines_before_the_shuffle(spark, medium):
     raw = spark.read.parquet(f"{medium}/muestras_calidad.parquet")
     plan = plan_of(kept_measurements(raw))
     assert scans(plan) == 1 and "partial_min_by" in plan and "Window" not in plan
+
+
+@pytest.mark.parametrize("name", ["municipality_coordinates", "sampling_gaps_by_point", "sampled_without_provider", "coverage_gaps",
+                                  "geo_key_validation", "provider_service_coverage"])
+def test_reports_on_places_and_dates_never_impute(spark, medium, monkeypatch, name):
+    monkeypatch.delattr(measurements, "fill_values")
+    assert getattr(jobs, name)(spark, medium).columns

@@ -104,19 +104,47 @@ def test_failed_gate_publishes_nothing(spark, small):
     assert PB.committed_runs(spark, wh) == []
 
 
+def _clean(samples):
+    return _sorted(M.clean_measurements(samples, dt.date(2026, 12, 31)).collect())
+
+
 def test_incremental_refresh_equals_full_rebuild_after_a_stop(spark, samples):
     state = tempfile.mkdtemp(prefix="cauce-test-inc-")
-    files = IN.delivery_order(samples)
-    step = max(len(files) // 4, 1)
-    IN.refresh(spark, samples, state, files_per_refresh=step, max_refreshes=2)
-    done, version = IN.processed(spark, state)
-    assert version == 2 and len(done) == min(2 * step, len(files))
-    IN.refresh(spark, samples, state, files_per_refresh=step)
-    final_version = IN.processed(spark, state)[1]
+    files = samples.select("archivo").distinct().count()
+    step = max(files // 4, 1)
+    assert IN.current_clean(spark, state).collect() == []
+    assert IN.refresh(spark, samples, state, files_per_refresh=step, max_refreshes=2) == 2
+    assert IN.deliveries(spark, state).count() == min(2 * step, files)
+    os.makedirs(os.path.join(state, "rows", "interrupted"))  # a change stopped before its commit
+    final_version = IN.refresh(spark, samples, state, files_per_refresh=step)
     assert IN.refresh(spark, samples, state) == final_version
-    got = IN.current_clean(spark, state)
-    want = M.clean_measurements(samples, dt.date(2026, 12, 31))
-    assert _sorted(got.collect()) == _sorted(want.collect())
+    assert _sorted(IN.current_clean(spark, state).collect()) == _clean(samples)
+
+
+def test_recalled_delivery_leaves_no_trace_and_can_come_back(spark, samples):
+    state = tempfile.mkdtemp(prefix="cauce-test-recall-")
+    # Each sample arrives twice; the second delivery repeats all keys with later positions and other values.
+    again = samples.where("fila % 3 = 0").withColumns({"fila": F.col("fila") + 10_000_000, "archivo": F.lit("again.csv"), "resultado": F.lit("6.25")})
+    both = samples.unionByName(again)
+    first = samples.groupBy("archivo").count().orderBy(F.desc("count")).first()["archivo"]
+    IN.refresh(spark, both, state)
+    complete = _clean(both)
+    assert _sorted(IN.current_clean(spark, state).collect()) == complete
+    version = IN.recall(spark, state, first)
+    assert IN.recall(spark, state, first) == IN.recall(spark, state, "unknown.csv") == IN.refresh(spark, both, state) == version
+    assert _sorted(IN.current_clean(spark, state).collect()) == _clean(both.where(F.col("archivo") != first)) != complete
+    assert IN.recall(spark, state, first, undo=True) == version + 1
+    assert _sorted(IN.current_clean(spark, state).collect()) == complete
+
+
+def test_a_new_delivery_counts_only_its_own_sample_keys(spark, samples, monkeypatch):
+    state, counted = tempfile.mkdtemp(prefix="cauce-test-counts-"), []
+    last = samples.orderBy(F.desc("recibido")).first()["archivo"]
+    IN.refresh(spark, samples.where(F.col("archivo") != last), state)
+    right = M.value_counts
+    monkeypatch.setattr(M, "value_counts", lambda kept: (counted.append(kept.count()), right(kept))[1])
+    IN.refresh(spark, samples, state)
+    assert 0 < max(counted) <= samples.where(F.col("archivo") == last).count()
 
 
 def test_stream_alerts_match_batch(spark, samples):
