@@ -30,13 +30,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cauce.llm.memory import free
 from cauce.operators.components import component_labels
 from cauce.session import run_folder
 
 _BITS = 4  # kept of each minimum
 _FOLD = np.uint64(0x1111111111111111)
 #: Shingles of the members that one task compares at a time.
-_BLOCK_SHINGLES = 4_000_000
+_BLOCK_SHINGLES = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -155,6 +156,7 @@ def _links(rows: DataFrame, rule: NearCopies, only_visitors: bool) -> DataFrame:
     """Confirmed links ``a, b`` of every block. ``rows``: ``label, block, guests, visitor, id, text, signature``."""
 
     def run(table: pa.Table) -> pa.Table:
+        free()
         ids = table["id"].to_numpy()
         words = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint64).reshape(len(ids), -1)
         links = confirmed_links([shingle_set(x.as_py(), rule.words) for x in table["text"]], words, table["visitor"].to_numpy(), only_visitors, rule)

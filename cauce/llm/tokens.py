@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from cauce.llm.memory import can_free
+
 #: The characters with the Unicode property White_Space, as the library's patterns see them.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
@@ -97,6 +99,7 @@ class Encoder(dict):
 def encoder(spec: str) -> Encoder:
     """The encoder of this Python process for a tokenizer file's content."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
+    can_free(encoder.cache_clear)
     return Encoder(spec)
 
 
