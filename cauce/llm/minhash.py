@@ -77,6 +77,7 @@ def _sketches(docs: DataFrame, rule: NearCopies) -> DataFrame:
     factors = random.integers(0, 1 << 63, minima, np.uint64) | np.uint64(1)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free()
         for whole in batches:
             for start in range(0, len(whole), 500):
                 batch = whole.slice(start, 500)

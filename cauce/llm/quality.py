@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cauce.llm.memory import free
 from cauce.session import run_folder
 
 _MARKS = (b"!", b"?", b".", b",", b"|", b"#$%&*", b"<>{}[]=", b"/\\:@", b"-_", b"\"'")
@@ -127,6 +128,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, f
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "quality")
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free()
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([statistics(x) for x in batch["text"].to_pylist()], pa.list_(pa.float64()))], ["doc_id", "x"])
 
@@ -134,7 +136,13 @@ def score_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, f
     docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")).mapInArrow(measure, f"doc_id {kind}, x array<double>").write.parquet(folder)
     measured = spark.read.parquet(folder).withColumn("held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == held_out, F.lit(False)))
     known = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("doc_id"), F.col(label).cast("int").alias("y"))
-    sample = measured.where(~F.col("held_out")).join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "y").limit(most_rows).select("x", "y").collect()
+    learnable = measured.where(~F.col("held_out")).join(known, "doc_id").withColumn("hash", F.xxhash64("doc_id"))
+    # Counts per range of hashes tell where the smallest ones end; without that limit every partition would send most_rows rows.
+    part = F.shiftright("hash", 48)
+    sizes = learnable.groupBy(part.alias("part")).count().orderBy("part").collect()
+    end = int(np.searchsorted(np.cumsum([row["count"] for row in sizes]), most_rows))
+    near = learnable.where(part <= sizes[end]["part"]) if end < len(sizes) else learnable
+    sample = near.orderBy("hash", "doc_id", "y").limit(most_rows).select("x", "y").collect()
     x = np.array([row["x"] for row in sample]).reshape(-1, len(statistics(None)))
     model = spark.sparkContext.broadcast(fit(x, np.array([row["y"] for row in sample], float)))
 

@@ -8,9 +8,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cauce.llm import decontaminate, jobs, minhash, repeats
+from cauce.llm import decontaminate, jobs, minhash, quality, repeats
 from cauce.llm.decontaminate import drop_leaks, find_leaks
 from cauce.llm.line_chunks import drop_repeated_chunks
 from cauce.llm.packing import pack
@@ -164,6 +165,16 @@ def test_quality_on_held_out_documents(spark, medium):
     assert len(held) > 80 and (held.predicted == held.quality).mean() > 0.93 and scores.score.between(0, 1).all()
 
 
+def test_models_learn_from_the_smallest_hashes(spark, monkeypatch):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), (F.col("id") % 9).cast("int")).alias("text"))
+    labels, seen, right = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality")), [], quality.fit
+    monkeypatch.setattr(quality, "fit", lambda x, y: (seen.append((x.tolist(), y.tolist())), right(x, y))[1])
+    for most in (100, 5000):
+        score_quality(docs, labels, most)
+        chosen = docs.where("crc32(string(doc_id)) % 3 <> 1").orderBy(F.xxhash64("doc_id")).limit(most).collect()
+        assert seen.pop() == ([quality.statistics(r.text) for r in chosen], [r.doc_id % 2 for r in chosen])
+
+
 def test_trees_learn_an_interaction():
     x = np.random.default_rng(0).random((3000, 4))
     y = ((x[:, 0] > 0.5) ^ (x[:, 2] > 0.3)).astype(float)
