@@ -78,24 +78,25 @@ def assign_ids(df: DataFrame, order_by: Sequence[str], start_after: int, id_col:
     """Dense ids start_after + 1, + 2, ... in ``order_by`` order, without an
     unpartitioned window over the data.
 
-    Rows are range-partitioned on the order; each partition numbers its rows
-    locally, and a per-partition offset (one small row per partition,
-    broadcast) turns local numbers into global ones. ``start_after`` is the
-    previous maximum id (0 for an empty table).
+    Rows are range-partitioned on the order and sorted inside each partition,
+    where their place is their number; a per-partition offset (one small row
+    per partition, broadcast) turns local numbers into global ones. The rows
+    are shuffled once, into as many parts as their size asks for, unless
+    ``partitions`` says how many. ``start_after`` is the previous maximum id (0
+    for an empty table).
     """
     order_by = list(order_by)
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order_by).withColumn("_part", F.spark_partition_id())
-    # Range bounds are sampled, so two evaluations could split the rows
-    # differently; the numbered rows are checkpointed once and both the
-    # partition sizes and the ids are read from that single evaluation.
-    local = materialize(ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_part").orderBy(*order_by))))
-    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    ranged = df.repartitionByRange(partitions, *order_by) if partitions else df.repartitionByRange(*order_by)
+    # Partition number and place in it, in the upper 31 and the lower 33 bits. Range bounds are sampled, so two
+    # evaluations could split the rows differently: the places are checkpointed once and read by both steps below.
+    local = materialize(ranged.sortWithinPartitions(*order_by).withColumn("_at", F.monotonically_increasing_id()))
+    part = F.shiftright("_at", 33)
+    sizes = local.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    out = local.join(F.broadcast(offsets), "_part")
-    out = out.withColumn(id_col, (F.lit(int(start_after)) + F.col("_offset") + F.col("_rn")).cast("long"))
-    return out.drop("_part", "_rn", "_offset")
+    out = local.join(F.broadcast(offsets), part == F.col("_part"))
+    place = F.col("_at").bitwiseAND((1 << 33) - 1)
+    return out.withColumn(id_col, (F.lit(int(start_after)) + F.col("_offset") + place + 1).cast("long")).drop("_at", "_part", "_offset")
 
 
 def max_id(df: DataFrame, id_col: str = "id") -> int:

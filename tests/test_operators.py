@@ -12,6 +12,7 @@ from cauce.functions.quantiles import exact_quantiles
 from cauce.operators.components import connected_components
 from cauce.operators.dedupe import dedupe_by_key
 from cauce.operators.impute import impute_median, impute_mode
+from cauce.operators import merge
 from cauce.operators.merge import DuplicateKeyError, assign_ids, find_orphans, insert_if_absent, upsert
 
 
@@ -65,10 +66,17 @@ def test_insert_if_absent_and_orphans(spark):
 
 def test_assign_ids_dense_and_above_start(spark):
     df = spark.range(0, 1000).select(F.col("id").alias("key")).repartition(7)
-    got = assign_ids(df, ["key"], 41, partitions=5).collect()
-    ids = sorted(r.id for r in got)
-    assert ids == list(range(42, 1042))
-    assert all(r.id == r.key + 42 for r in got)
+    for partitions in (5, None):
+        got = assign_ids(df, ["key"], 41, partitions=partitions).collect()
+        assert sorted(r.id for r in got) == list(range(42, 1042))
+        assert all(r.id == r.key + 42 for r in got)
+
+
+def test_assign_ids_shuffles_once(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(merge, "materialize", lambda df: (plans.append(df._jdf.queryExecution().executedPlan().toString()), df)[1])
+    assign_ids(spark.range(100).select(F.col("id").alias("key")), ["key"], 0)
+    assert plans[0].count("Exchange") == 1 and "Window" not in plans[0]
 
 
 @pytest.mark.parametrize("method", ["linear", "lower"])
