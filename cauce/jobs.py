@@ -467,10 +467,11 @@ def build_star_warehouse(spark: SparkSession, folder: str, as_of: dt.date = rule
                                    warehouse or run_folder(spark, "star"), as_of, run_id)
 
 
-def publish_preview_views(spark: SparkSession, folder: str, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
-    """Register the preview views and return the water-quality preview."""
+def publish_preview_views(spark: SparkSession, folder: str, as_of: dt.date = rules.DEFAULT_AS_OF,
+                          base: str | None = None) -> DataFrame:
+    """Publish a new edition of the preview views and return the water-quality preview."""
     clean = materialize(clean_measurements(spark, folder, as_of))
-    WH.publish_preview_views(merge_providers_lenient(spark, folder), clean)
+    WH.publish_preview_views(merge_providers_lenient(spark, folder), clean, base or run_folder(spark, "previews"))
     return spark.table("v_clean_calidad_preview")
 
 

@@ -14,6 +14,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from cauce.operators.dedupe import dedupe_by_key
 from cauce.operators.merge import assign_ids, upsert
@@ -36,20 +37,42 @@ CALIDAD_ATTRS = ["fecha_ult_muestra", "estado_ph", "estado_cloro", "puntos_monit
                  "parametros_distintos"]
 
 
-def publish_preview_views(providers: DataFrame, clean: DataFrame) -> dict[str, DataFrame]:
-    """Register the preview views for SQL users: the provider preview (seven
-    columns), the water-quality preview (six columns) and the daily
-    aggregate."""
-    views = {
-        "v_clean_preview": providers.select("provider_id", "nombre", "departamento", "municipio", "clasificacion",
-                                            "servicio", "estado"),
-        "v_clean_calidad_preview": clean.select("departamento", "municipio", "fecha_muestra", "parametro", "valor",
-                                                "unidad"),
-        "v_clean_calidad_agg": Q.daily_aggregate(clean),
-    }
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return views
+PREVIEW_COLUMNS = {
+    "v_clean_preview": ["provider_id", "nombre", "departamento", "municipio", "clasificacion", "servicio", "estado"],
+    "v_clean_calidad_preview": ["departamento", "municipio", "fecha_muestra", "parametro", "valor", "unidad"],
+    "v_clean_calidad_agg": ["departamento", "municipio", "fecha_muestra", "parametro", "valor_mediana", "unidad_moda"],
+}
+
+
+def publish_preview_views(providers: DataFrame, clean: DataFrame, base: str) -> None:
+    """Store a new edition of the previews for SQL users under ``base``: the
+    provider preview, the water-quality preview and the daily aggregate.
+
+    One record, written after all tables, makes the edition current. The views
+    of every session that :func:`create_preview_views` made look it up, so all
+    three change together, and a run that stops before changes nothing.
+    """
+    spark, edition = clean.sparkSession, f"run-{PB.new_attempt()}"
+    tables = {"v_clean_preview": providers, "v_clean_calidad_preview": clean, "v_clean_calidad_agg": Q.daily_aggregate(clean)}
+    for name, columns in PREVIEW_COLUMNS.items():
+        tables[name].select(*columns).write.parquet(f"{base}/{name}/edition={edition}")
+    current = f"{base}/current"
+    try:
+        number = spark.read.schema("number long").parquet(current).agg(F.max("number")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        number = 0
+    spark.createDataFrame([(number + 1, edition)], "number long, edition string").coalesce(1).write.mode("append").parquet(current)
+    create_preview_views(spark, base)
+
+
+def create_preview_views(spark: SparkSession, base: str) -> None:
+    """Make the three preview views in this session. They show the edition that
+    is current when they are queried."""
+    for name, columns in PREVIEW_COLUMNS.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT {', '.join(columns)} FROM parquet.`{base}/{name}` "
+                  f"WHERE edition = (SELECT max_by(edition, number) FROM parquet.`{base}/current`)")
 
 
 def _upsert_or_new(previous: DataFrame | None, source: DataFrame, keys, cols) -> DataFrame:
@@ -116,7 +139,7 @@ def build_warehouse(spark: SparkSession, csv: DataFrame, api: DataFrame, samples
     G.validate_geo_keys(geo, children)
 
     PB.commit(spark, warehouse, run_id, attempt, {k: v for k, v in paths.items() if k != "dim_geo_base"})
-    publish_preview_views(merged, clean)
+    publish_preview_views(merged, clean, f"{warehouse}/previews")
     out = geo.join(staged["dim_prestacion_geo"], GEO, "left").join(staged["dim_calidad_geo"], GEO, "left")
     return out.select(*GEO, "total_prestadores", "operativos_total", "suspendidos_total", "fecha_ult_muestra",
                       "estado_ph", "estado_cloro", "mediciones")

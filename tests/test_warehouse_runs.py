@@ -4,7 +4,11 @@ that the tests add are made up."""
 import datetime as dt
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from cauce import jobs
+from cauce.plans import measurements as M
 from cauce.plans import review_reports as RR
 from cauce.plans import warehouse as WH
 from cauce.sources import publish as PB
@@ -57,3 +61,28 @@ def test_strict_warehouse_stores_both_quarantines(spark, small):
 def test_published_dimension_only_misses_absent_providers(spark, small):
     left = RR.dimension_changes(jobs.build_dim_prestadores(spark, small), jobs.merge_providers_lenient(spark, small))
     assert {r.cambio for r in left.collect()} <= {"ausente"}
+
+
+def test_preview_views_change_together(spark, small, tmp_path, monkeypatch):
+    samples = spark.read.parquet(f"{small}/muestras_calidad.parquet")
+    providers = jobs.merge_providers_lenient(spark, small)
+    clean, base = M.clean_measurements(samples).orderBy("departamento", "municipio", "fecha_muestra", "parametro", "nombre_punto"), str(tmp_path / "previews")
+    WH.publish_preview_views(providers, clean, base)
+    other = spark.newSession()
+    WH.create_preview_views(other, base)
+
+    def shown():
+        return [other.table(name).count() for name in WH.PREVIEW_COLUMNS]
+
+    first = shown()
+    assert first == [providers.count(), clean.count(), jobs.calidad_daily_agg(spark, small).count()]
+    got = other.table("v_clean_calidad_preview")
+    assert got.columns == WH.PREVIEW_COLUMNS["v_clean_calidad_preview"] and got.exceptAll(clean.select(*got.columns)).count() == 0
+    with monkeypatch.context() as stopped:
+        stopped.setattr(WH, "create_preview_views", lambda *_: None)
+        stopped.setattr(WH.Q, "daily_aggregate", lambda _: clean.select(F.raise_error(F.lit("stopped")).alias("departamento"), *[F.lit(1).alias(c) for c in WH.PREVIEW_COLUMNS["v_clean_calidad_agg"][1:]]))
+        with pytest.raises(Exception, match="stopped"):
+            WH.publish_preview_views(providers.limit(2), clean.limit(3), base)
+    assert shown() == first
+    WH.publish_preview_views(providers.limit(2), clean.limit(3), base)
+    assert shown()[:2] == [2, 3] and shown()[2] <= 3
