@@ -317,10 +317,11 @@ def standardize_numbers(spark: SparkSession, folder: str) -> DataFrame:
     return PF.standardize_numbers(_samples(spark, folder))
 
 
-def infer_numeric_columns(spark: SparkSession, folder: str, min_ratio: float = 0.7) -> DataFrame:
-    """Report of which provider-registry columns are mostly numbers."""
-    _, report = P.infer_numeric_columns(PF.registry_without_position(_csv(spark, folder)), min_ratio=min_ratio)
-    return report
+def infer_numeric_columns(spark: SparkSession, folder: str, min_ratio: float = 0.7, converted: bool = False) -> DataFrame:
+    """Report of which provider-registry columns are mostly numbers or, with
+    ``converted``, the registry with those columns as numbers."""
+    table, report = P.infer_numeric_columns(PF.registry_without_position(_csv(spark, folder)), min_ratio=min_ratio)
+    return table if converted else report
 
 
 def describe_table(spark: SparkSession, folder: str) -> DataFrame:

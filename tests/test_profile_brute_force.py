@@ -113,3 +113,36 @@ def test_scorecard(spark, medium, samples_pd):
     for c in samples_pd.columns:
         nulls = int(samples_pd[c].isna().sum())
         assert (got[c].filas, got[c].nulos, got[c].distintos) == (len(samples_pd), nulls, samples_pd[c].nunique())
+
+
+def test_describe_numbers_and_texts(spark, medium, samples_pd, numeric_pd):
+    got = {(r.columna, r.estadistico): r.valor_num if r.valor_txt is None else r.valor_txt for r in jobs.describe_table(spark, medium).collect()}
+    want = {}
+    for c in rules.MEASUREMENT_CSV_COLUMNS:
+        if c in numeric_pd:
+            want |= {(c, k): v for k, v in pd.Series(numeric_pd[c]).describe().items()}
+        else:
+            counts = samples_pd[c].value_counts()
+            top = min(counts.index[counts == counts.max()], key=lambda x: x.encode())
+            want |= {(c, "count"): counts.sum(), (c, "unique"): len(counts), (c, "top"): top, (c, "freq"): counts.max()}
+    assert got == {k: v if isinstance(v, str) else pytest.approx(v) for k, v in want.items()}
+
+
+def test_columns_ranked_by_outliers(spark, medium, samples_pd, numeric_pd):
+    outliers = {}
+    for c, v in numeric_pd.items():
+        q1, q3 = np.quantile(v, [0.25, 0.75])
+        outliers[c] = int(((v < q1 - 1.5 * (q3 - q1)) | (v > q3 + 1.5 * (q3 - q1))).sum())
+    ranked = sorted((-n, c) for c, n in outliers.items() if n >= 0.01 * len(samples_pd))
+    got = sorted((r.rango, r.columna, r.atipicos_iqr, r.destacada) for r in jobs.rank_outlier_columns(spark, medium).collect())
+    assert got == [(k, c, -n, k <= 4) for k, (n, c) in enumerate(ranked, 1)] and got
+
+
+def test_mostly_numeric_registry_columns(spark, medium):
+    table = spark.read.parquet(f"{medium}/prestadores_csv.parquet").drop("fila")
+    numbers = table.select(*[parse_number_like(c).alias(c) for c in table.columns]).toPandas()
+    present = table.toPandas().notna().sum()
+    want = {c: (present[c], numbers[c].notna().sum(), numbers[c].notna().sum() / present[c] >= 0.7) for c in table.columns if present[c]}
+    assert {r.columna: (r.no_nulos, r.convertibles, r.convertida) for r in jobs.infer_numeric_columns(spark, medium).collect()} == want
+    kinds = dict(jobs.infer_numeric_columns(spark, medium, converted=True).dtypes)
+    assert kinds == {c: "double" if c in want and want[c][2] else "string" for c in table.columns} and "double" in kinds.values()
