@@ -101,7 +101,42 @@ def test_line_chunks_keep_the_first_and_shift(spark):
         assert lines[: 3 * k - 1] == dict(rows)[k].split("\n")[: 3 * k - 1] and len(set(lines) & set(passage)) <= 20
 
 
-def test_repeated_passages_go_whole(spark):
+def _without_chunks(rows, everywhere):
+    """Plain version of the removal. ``everywhere``: the rolling hash cuts between any two lines."""
+    texts = {key: text.split("\n") for key, text in rows}
+    filled = {key: [i for i, x in enumerate(lines) if x.strip()] for key, lines in texts.items()}
+    pairs = {key: [tuple(texts[key][a : b + 1]) for a, b in zip(at, at[1:])] for key, at in filled.items()}
+    often = Counter(p for found in pairs.values() for p in found)
+    seen, result = set(), {}
+    for key, lines in texts.items():
+        at, n = filled[key], [often[p] if often[p] > 1 else 0 for p in pairs[key]]
+        n = [0, *n, 0]  # n[i] and n[i + 1] are the pairs around line i
+        cut = [x == 0 or x < n[i - 1] or x < n[i + 1] or everywhere for i, x in enumerate(n)]
+        gone, first = [], 0
+        for i in range(len(at)):
+            if not cut[i + 1]:
+                continue
+            begin, end, how = first, i, 0
+            if first == i and n[i + 1] >= n[i]:
+                end, how = i + 1, 1
+            elif first == i:
+                begin, how = i - 1, 2
+            if n[i] or n[i + 1] or first < i:
+                chunk = (how, *lines[at[begin] : at[min(end, len(at) - 1)] + 1])
+                if chunk in seen:
+                    gone.append((at[first], at[i]))
+                seen.add(chunk)
+            first = i + 1
+        left = set(range(len(lines))) - {i for a, b in gone for i in range(a, b + 1)}
+        for (_, a), (b, _) in zip(gone, gone[1:]):
+            if not any(lines[i].strip() for i in range(a + 1, b)):
+                left -= set(range(a + 1, b))
+        result[key] = "\n".join(x for i, x in enumerate(lines) if i in left)
+    return result
+
+
+@pytest.mark.parametrize("mean_lines", [1, 1 << 40])
+def test_repeated_chunks_match_a_plain_version(spark, mean_lines):
     rng = random.Random(6)
     pool = [" ".join(_words(rng, 5)) for _ in range(30)] + ["", " "]
     rows = [(None, "\n".join(pool[:3]))]
@@ -112,17 +147,23 @@ def test_repeated_passages_go_whole(spark):
             lines[at:at] = pool[begin : begin + rng.randint(1, 9)]
         rows.append((k, "\n".join(lines)))
     rows += [(100, "one\nsame line\ntwo"), (101, "three\n\nsame line\n\nfour"), (102, "\n".join("aaaaa")), (103, "x\n\ny"), (104, "z\nx\n\ny")]
-    first, want = {}, {}
-    for key, text in rows:
-        lines, gone = text.split("\n"), set()
-        filled = [i for i, x in enumerate(lines) if x.strip()]
-        for start, end in zip(filled, filled[1:]):
-            where, last = first.setdefault(tuple(lines[start : end + 1]), (key, end))
-            if where != key or start > last:
-                gone |= set(range(start, end + 1))
-        want[key] = "\n".join(x for i, x in enumerate(lines) if i not in gone)
-    assert want[102] == "a\na" and want[104] == "z" and want[101] == rows[-4][1]
-    assert {r.doc_id: r.text for r in drop_repeated_chunks(_docs(spark, rows)).collect()} == want
+    want = _without_chunks(rows, mean_lines == 1)
+    assert want[104] == "z" and want[101] == rows[-4][1]
+    assert {r.doc_id: r.text for r in drop_repeated_chunks(_docs(spark, rows), mean_lines=mean_lines).collect()} == want
+
+
+def test_repeated_passages_go_whole(spark):
+    rng = random.Random(8)
+    passages = [[f"passage {p} line {i} " + " ".join(_words(rng, 9)) for i in range(2 + 5 * p)] for p in range(8)]
+    rows, want = [(0, "\n\n".join("\n".join(p) for p in passages))], {}
+    for k in range(1, 40):
+        own = [f"own {k} {i}" for i in range(4)]
+        rows.append((k, "\n".join([*own[:2], *passages[k % 8], *own[2:]])))
+        want[k] = "\n".join(own)
+    got = {r.doc_id: r.text for r in drop_repeated_chunks(_docs(spark, rows)).collect()}
+    assert got == {0: rows[0][1], **want}
+    stitched = [(1, "a1\nb1"), (2, "b1\nc1"), (3, "a1\nb1\nc1")]
+    assert {r.doc_id: r.text for r in drop_repeated_chunks(_docs(spark, stitched), mean_lines=1 << 40).collect()} == dict(stitched)
 
 
 def test_leaks_are_found_wherever_they_stand(spark):
