@@ -7,7 +7,8 @@ neighbouring lines also meet elsewhere in the corpus, a cut lies
 - where a passage begins or ends somewhere: the pair of lines around the cut
   occurs less often than the pair beside it;
 - where a rolling hash over the two lines' hashes says so, once in
-  ``mean_lines`` lines, which keeps chunks of long passages short.
+  ``mean_lines`` lines, which keeps chunks of long passages short;
+- where the text runs in a circle: the same pair comes again soon.
 
 Chunks that an earlier place has too are taken out once their bytes were
 compared. Everything is built-in column functions.
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cauce.session import run_folder
 
+_SOON = 8  # how many repeated pairs further a circle is noticed
 _ALONE, _WITH_NEXT, _WITH_PREVIOUS = 0, 1, 2  # what a chunk is compared with: itself, or one more line
 
 
@@ -56,7 +58,9 @@ def _chunks(repeated: DataFrame, mean_lines: int) -> DataFrame:
         follows = F.coalesce((k > 0) & (at(k - 1)["end"] == p["start"]), F.lit(False))
         goes_on = F.coalesce(at(k + 1)["start"] == p["end"], F.lit(False))
         edge = (follows & (p["n"] < at(k - 1)["n"])) | (goes_on & (p["n"] < at(k + 1)["n"]))
-        cut = F.coalesce(edge, F.lit(False)) | (F.pmod(p["hash"], F.lit(mean_lines)) == 0)
+        near = F.slice("pairs", F.greatest(k - _SOON, F.lit(0)) + 1, F.least(k, F.lit(_SOON)) + _SOON + 1)
+        circle = F.size(F.filter(near, lambda other: other["hash"] == p["hash"])) > 1
+        cut = circle | F.coalesce(edge, F.lit(False)) | (F.pmod(p["hash"], F.lit(mean_lines)) == 0)
         return F.struct(p["start"].alias("start"), p["end"].alias("end"), p["n"].alias("n"), cut.alias("cut"), follows.alias("follows"), goes_on.alias("goes_on"))
 
     def border(line: Column, other: Column, n: Column) -> Column:

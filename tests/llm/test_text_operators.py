@@ -111,7 +111,9 @@ def _without_chunks(rows, everywhere):
     for key, lines in texts.items():
         at, n = filled[key], [often[p] if often[p] > 1 else 0 for p in pairs[key]]
         n = [0, *n, 0]  # n[i] and n[i + 1] are the pairs around line i
-        cut = [x == 0 or x < n[i - 1] or x < n[i + 1] or everywhere for i, x in enumerate(n)]
+        repeated = [p for p in pairs[key] if often[p] > 1]
+        circles = {p for i, p in enumerate(repeated) if p in repeated[i + 1 : i + 9]}
+        cut = [x == 0 or x < n[i - 1] or x < n[i + 1] or everywhere or pairs[key][i - 1] in circles for i, x in enumerate(n)]
         gone, first = [], 0
         for i in range(len(at)):
             if not cut[i + 1]:
@@ -146,9 +148,9 @@ def test_repeated_chunks_match_a_plain_version(spark, mean_lines):
             at, begin = rng.randint(0, len(lines)), rng.randrange(len(pool))
             lines[at:at] = pool[begin : begin + rng.randint(1, 9)]
         rows.append((k, "\n".join(lines)))
-    rows += [(100, "one\nsame line\ntwo"), (101, "three\n\nsame line\n\nfour"), (102, "\n".join("aaaaa")), (103, "x\n\ny"), (104, "z\nx\n\ny")]
+    rows += [(100, "one\nsame line\ntwo"), (101, "three\n\nsame line\n\nfour"), (102, "\n".join("aaaaa")), (103, "x\n\ny"), (104, "z\nx\n\ny"), (105, "\n".join("ababababa"))]
     want = _without_chunks(rows, mean_lines == 1)
-    assert want[104] == "z" and want[101] == rows[-4][1]
+    assert want[102] == "a\na" and want[105] == "a\nb\na" and want[104] == "z" and want[101] == rows[-5][1]
     assert {r.doc_id: r.text for r in drop_repeated_chunks(_docs(spark, rows), mean_lines=mean_lines).collect()} == want
 
 
