@@ -26,9 +26,11 @@ from cauce.plans import providers as PR
 from cauce.plans import quality_dimension as Q
 from cauce.plans import rules
 from cauce.plans import star as ST
+from cauce.session import stored
 from cauce.sources import api_pages as AP
 from cauce.sources import csv_lines as CL
 from cauce.sources import publish as PB
+from cauce.sources.buckets import upsert_buckets, write_buckets
 
 GEO = ["departamento", "municipio"]
 PRESTACION_COUNTS = ["total_prestadores", "acueducto_total", "alcantarillado_total", "aseo_total",
@@ -83,7 +85,7 @@ def _upsert_or_new(previous: DataFrame | None, source: DataFrame, keys, cols) ->
 
 def build_warehouse(spark: SparkSession, csv: DataFrame, api: DataFrame, samples: DataFrame,
                     previous_prestadores: DataFrame, warehouse: str, as_of: dt.date = rules.DEFAULT_AS_OF,
-                    run_id: str | None = None, provider_mode: str = "lenient") -> DataFrame:
+                    run_id: str | None = None, provider_mode: str = "lenient", buckets: int = 8) -> DataFrame:
     """Run the whole daily load into ``warehouse`` and return the geography
     joined to the provision and water-quality dimensions.
 
@@ -94,7 +96,9 @@ def build_warehouse(spark: SparkSession, csv: DataFrame, api: DataFrame, samples
     run as ``rechazos_calidad`` and, in strict mode, ``rechazos_prestadores``.
     The upserts start from the latest committed version of each dimension
     of an earlier run (for the provider dimension, ``previous_prestadores``
-    when none was published yet).
+    when none was published yet). The upserted dimensions lie in hash buckets,
+    of which a run writes only those that it changes; ``buckets`` is their
+    number when a dimension is first stored.
     """
     run_id = run_id or as_of.strftime("%Y%m%d")
     attempt = PB.new_attempt()
@@ -119,19 +123,25 @@ def build_warehouse(spark: SparkSession, csv: DataFrame, api: DataFrame, samples
 
     GT.enforce_gate(GT.quality_gate(merged, clean, as_of))
 
-    def prev(name):
-        return PB.read_current(spark, warehouse, name, before_run=run_id)
-
-    prev_prestadores = prev("dim_prestadores")
-    dim_prestadores = RP.build_dim_prestadores(
-        merged, prev_prestadores if prev_prestadores is not None else previous_prestadores)
-    dim_prestacion = _upsert_or_new(prev("dim_prestacion_geo"), RP.provision_by_geo(merged), GEO, PRESTACION_COUNTS)
-    dim_calidad = _upsert_or_new(prev("dim_calidad_geo"), Q.quality_by_geo(clean), GEO, CALIDAD_ATTRS)
-    dim_geo = G.build_dim_geo(merged, clean, prev("dim_geo"))
-
-    staged = {name: write(df, name) for name, df in [
-        ("dim_prestadores", dim_prestadores), ("dim_prestacion_geo", dim_prestacion),
-        ("dim_calidad_geo", dim_calidad), ("dim_geo_base", dim_geo)]}
+    def upserted(name, source, keys, cols, first):
+        """Store the next version of a dimension; ``first`` makes one that isn't in buckets yet from its previous rows."""
+        path, folder = PB.current_path(spark, warehouse, name, before_run=run_id), PB.version_folder(warehouse, name, run_id, attempt)
+        if path and PB.in_buckets(path):
+            paths[name] = upsert_buckets(path, stored(source, name), keys, cols, folder)
+        else:
+            paths[name] = write_buckets(first(PB.read_version(spark, path) if path else None), keys, buckets, folder)
+        return PB.read_version(spark, paths[name])
+
+    provision, quality = RP.provision_by_geo(merged), Q.quality_by_geo(clean)
+    staged = {
+        "dim_prestadores": upserted(
+            "dim_prestadores", RP.collapse_providers(merged), RP.DIM_PRESTADORES_KEY, RP.DIM_PRESTADORES_ATTRS,
+            lambda previous: RP.build_dim_prestadores(merged, previous_prestadores if previous is None else previous)),
+        "dim_prestacion_geo": upserted("dim_prestacion_geo", provision, GEO, PRESTACION_COUNTS,
+                                       lambda previous: _upsert_or_new(previous, provision, GEO, PRESTACION_COUNTS)),
+        "dim_calidad_geo": upserted("dim_calidad_geo", quality, GEO, CALIDAD_ATTRS,
+                                    lambda previous: _upsert_or_new(previous, quality, GEO, CALIDAD_ATTRS)),
+        "dim_geo_base": write(G.build_dim_geo(merged, clean, PB.read_current(spark, warehouse, "dim_geo", before_run=run_id)), "dim_geo_base")}
     children = [("dim_prestadores", staged["dim_prestadores"]), ("dim_prestacion_geo", staged["dim_prestacion_geo"]),
                 ("dim_calidad_geo", staged["dim_calidad_geo"])]
     added = G.backfill_geo(staged["dim_geo_base"], children)
@@ -170,8 +180,8 @@ def run_daily_etl(spark: SparkSession, lines: DataFrame, pages: DataFrame, previ
     build_warehouse(spark, assign_ids(staged["stg_old"], delivered, 0, id_col="fila"),
                     assign_ids(staged["stg_api"], ["consulta", "desplazamiento", "posicion"], 0, id_col="registro"),
                     assign_ids(staged["stg_new"], delivered, 0, id_col="fila"), previous_prestadores, warehouse, as_of, run_id)
-    stored = PB.run_paths(spark, warehouse, run_id)
-    counts = [spark.read.parquet(stored[name]).agg(F.lit(name).alias("tabla"), F.count(F.lit(1)).alias("filas"))
+    published = PB.run_paths(spark, warehouse, run_id)
+    counts = [PB.read_version(spark, published[name]).agg(F.lit(name).alias("tabla"), F.count(F.lit(1)).alias("filas"))
               for name in DAILY_TABLES]
     return reduce(DataFrame.unionByName, counts)
 
@@ -195,7 +205,7 @@ def build_star_warehouse(spark: SparkSession, csv: DataFrame, api: DataFrame, sa
         out, paths[name] = PB.write_version(df, warehouse, name, run_id, attempt)
         return out
 
-    def stored(name, empty):
+    def previous(name, empty):
         table = PB.read_current(spark, warehouse, name, before_run=run_id)
         return empty(spark) if table is None else table
 
@@ -209,10 +219,10 @@ def build_star_warehouse(spark: SparkSession, csv: DataFrame, api: DataFrame, sa
     one_each = dedupe_by_key(providers, ["provider_id"], [*GEO, "servicio"])
     absent = [c for c in ST.PRESTADOR_COLUMNS if c not in one_each.columns]
     dim, services = ST.load_star(
-        stored("dim_prestador", ST.empty_dimension), stored("fact_servicio", ST.empty_service_facts),
+        previous("dim_prestador", ST.empty_dimension), previous("fact_servicio", ST.empty_service_facts),
         one_each.select("*", *[F.lit(None).cast("string").alias(c) for c in absent]),
         providers.select("provider_id", "servicio", "estado", F.lit(as_of).alias("fecha")), as_of)
-    quality = ST.append_facts(stored("fact_calidad", ST.empty_quality_facts), ST.stage_quality_facts(clean, as_of),
+    quality = ST.append_facts(previous("fact_calidad", ST.empty_quality_facts), ST.stage_quality_facts(clean, as_of),
                               ST.FACT_CALIDAD_KEY, ST.FACT_CALIDAD_COLUMNS)
     dim, services = write(dim, "dim_prestador"), write(services, "fact_servicio")
     write(quality, "fact_calidad")

@@ -8,7 +8,7 @@ its commit record; readers only see tables through committed records, so a
 run that stops half-way publishes nothing and the previous versions stay
 readable until the new ones are complete. A rerun writes fresh attempt
 folders and a newer commit record; nothing already written is deleted or
-overwritten.
+overwritten. A table in hash buckets is committed by the path of its manifest.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
+from cauce.sources.buckets import MANIFEST, read_buckets
+
 _COMMIT_SCHEMA = "run_id string, paths map<string, string>, committed_at timestamp"
 
 
@@ -65,13 +67,26 @@ def current_path(spark: SparkSession, base: str, table: str, before_run: str | N
 
 def read_current(spark: SparkSession, base: str, table: str, before_run: str | None = None) -> DataFrame | None:
     path = current_path(spark, base, table, before_run)
-    return spark.read.parquet(path) if path else None
+    return read_version(spark, path) if path else None
+
+
+def read_version(spark: SparkSession, path: str) -> DataFrame:
+    """The table that a commit record names by this path."""
+    return read_buckets(spark, path) if in_buckets(path) else spark.read.parquet(path)
+
+
+def in_buckets(path: str) -> bool:
+    return path.endswith(f"/{MANIFEST}")
+
+
+def version_folder(base: str, table: str, run_id: str, attempt: str) -> str:
+    return f"{base.rstrip('/')}/{table}/run={run_id}/attempt={attempt}"
 
 
 def write_version(df: DataFrame, base: str, table: str, run_id: str, attempt: str) -> tuple[DataFrame, str]:
     """Write one table of a run into a fresh attempt folder; returns the
     table read back and its folder."""
-    path = f"{base.rstrip('/')}/{table}/run={run_id}/attempt={attempt}"
+    path = version_folder(base, table, run_id, attempt)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path), path
 

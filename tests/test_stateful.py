@@ -89,7 +89,7 @@ def test_warehouse_rerun_publishes_the_same_tables(spark, small):
     assert first == again == later
     runs = [r["run_id"] for r in PB.committed_runs(spark, wh)]
     assert runs == ["r1", "r1", "r2"]
-    dims = spark.read.parquet(PB.current_path(spark, wh, "dim_prestadores"))
+    dims = PB.read_current(spark, wh, "dim_prestadores")
     assert dims.groupBy("departamento", "municipio", "provider_id").count().where("count > 1").count() == 0
 
 

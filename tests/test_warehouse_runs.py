@@ -86,3 +86,14 @@ def test_preview_views_change_together(spark, small, tmp_path, monkeypatch):
     assert shown() == first
     WH.publish_preview_views(providers.limit(2), clean.limit(3), base)
     assert shown()[:2] == [2, 3] and shown()[2] <= 3
+
+
+def test_next_run_shares_unchanged_buckets(spark, small):
+    base = tempfile.mkdtemp(prefix="cauce-test-buckets-")
+    first = _rows(jobs.build_warehouse(spark, small, warehouse=base, run_id="1"))
+    tables = ["dim_prestadores", "dim_prestacion_geo", "dim_calidad_geo"]
+    stored = {name: _rows(PB.read_current(spark, base, name)) for name in tables}
+    assert _rows(jobs.build_warehouse(spark, small, warehouse=base, run_id="2")) == first
+    for name in tables:
+        files = [set(PB.read_version(spark, PB.run_paths(spark, base, run)[name]).inputFiles()) for run in "12"]
+        assert files[0] == files[1] and _rows(PB.read_current(spark, base, name)) == stored[name]
