@@ -99,6 +99,16 @@ def _sketches(docs: DataFrame, rule: NearCopies) -> DataFrame:
     return docs.mapInArrow(run, "id long, n_shingles long, equal binary, bands array<long>, signature binary")
 
 
+def _candidates(ones: DataFrame) -> DataFrame:
+    """Pairs ``a, b``: each document and the smallest one that shares a band key with it.
+
+    The planner guesses the size of exploded arrays from the file's, many times
+    too low. The hint keeps it from collecting all band keys for a broadcast."""
+    keyed = ones.select("id", F.explode("bands").alias("band"))
+    hubs = keyed.groupBy("band").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return keyed.join(hubs.hint("merge"), "band").select(F.col("id").alias("a"), F.col("hub").alias("b"))
+
+
 def _packed(least: np.ndarray) -> np.ndarray:
     """The low bits of each row's minima in 64-bit words; unused places hold zeros in every row."""
     per_word = 64 // _BITS
@@ -189,9 +199,7 @@ def near_copies(docs: DataFrame, rule: NearCopies = NearCopies(), key: str = "do
     ones = stored("representatives", linkable.groupBy("equal").agg(first).select("equal", "first.*"))
     same = linkable.select("id", "equal").join(ones.select("equal", F.col("id").alias("b")), "equal").where("id <> b").select(F.col("id").alias("a"), "b")
 
-    keyed = ones.select("id", F.explode("bands").alias("band"))
-    hubs = keyed.groupBy("band").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    candidates = component_labels(keyed.join(hubs, "band").select(F.col("id").alias("a"), F.col("hub").alias("b")))
+    candidates = component_labels(_candidates(ones))
     members = candidates.unionByName(candidates.select(F.col("label").alias("node"), "label").distinct()).withColumnRenamed("node", "id")
     sized = ones.select("id", "n_shingles", "signature").join(members, "id")
     groups = sized.groupBy("label").agg(F.ceil(F.sum("n_shingles") / _BLOCK_SHINGLES).cast("int").alias("blocks"))

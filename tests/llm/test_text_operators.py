@@ -89,6 +89,15 @@ def test_near_copies_match_brute_force(spark, monkeypatch, block):
     assert len(got) == len(rows) + 1
 
 
+def test_band_keys_are_not_broadcast(spark, tmp_path):
+    """The keys of a small file may be far more than its size suggests; collecting them once exhausted the driver's memory."""
+    keys = F.transform(F.sequence(F.lit(0), F.lit(24)), lambda k: F.col("id") % 50 + k)
+    spark.range(5000).select("id", keys.alias("bands"), F.lit("x").alias("signature")).write.parquet(str(tmp_path / "ones"))
+    pairs = minhash._candidates(spark.read.parquet(str(tmp_path / "ones")))
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert {(r.a, r.b) for r in pairs.where("a < 50").collect()} == {(a, b) for a in range(50) for b in range(max(0, a - 24), a + 1)}
+
+
 def test_line_chunks_keep_the_first_and_shift(spark):
     rng = random.Random(3)
     passage = [" ".join(_words(rng, 8)) for _ in range(40)]
