@@ -1,11 +1,13 @@
 """Encoding whole texts with a Hugging Face ``tokenizers`` file, inside tasks.
 
 Byte-pair encoders split a text into words before merging, so no token spans
-two words. A text is therefore cut at white space, each distinct piece is
-encoded once by the library and remembered, and a text's ids are its pieces'
-ids in order. That equals encoding the whole text and is several times
-faster. Where the cut would not be safe (another kind of pre-tokenizer, or a
-text that may hold one of the special tokens) the whole text is encoded.
+two words. Texts in common alphabets are cut into just these words; the
+library's model merges each distinct word once and its ids are remembered.
+Texts with other characters are cut at white space only, and the whole
+tokenizer encodes each distinct piece. A text's ids are its pieces' ids in
+order. That equals encoding the whole text and is several times faster. Where
+a cut would not be safe (another kind of pre-tokenizer, or a text that may
+hold one of the special tokens) the whole text is encoded.
 """
 
 from __future__ import annotations
@@ -32,67 +34,104 @@ _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _BLANK_BEFORE_WORD = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?=[{_SPACE}][^{_SPACE}])|[{_SPACE}]+")
 _WORD = re.compile(f"[^{_SPACE}]+")
 
-#: The tokenizers' own patterns, as far as ASCII texts need them; they cut finer, so more pieces are known already.
+#: Latin and Cyrillic letters, and signs that are neither letters, numbers nor white space. Normalizing leaves them as they are.
+_LETTERS = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u017f\u0400-\u0481\u048a-\u04ff"
+_SIGNS = "\xa1-\xa9\xab\xac\xae-\xb1\xb4\xb6-\xb8\xbb\xbf\xd7\xf7\u2010-\u2027"
+_UNCOMMON = re.compile(f"[^\x00-\x7f{_LETTERS}{_SIGNS}]")
+
 _ENDINGS = "'s|'t|'re|'ve|'m|'ll|'d"
-_ASCII_BLANK_BEFORE_WORD = re.compile(rf"{_ENDINGS}| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
-_ASCII_WORD = re.compile(rf"{_ENDINGS}|[a-z]+|[0-9]|[^\t-\r a-z0-9]+")
-_SLICE = 1_000_000  # characters of texts that are cut at a time
 
 
-def _cutter(spec: dict) -> Callable[[str], list[str]] | None:
-    """How a text may be cut under this tokenizer; None: not at all."""
+def _words_with_blank(letters: str) -> re.Pattern:
+    """The byte-level tokenizers' own pattern, as far as texts with these letters need it, with the commonest case first."""
+    return re.compile(rf" ?[{letters}]+|{_ENDINGS}| ?[0-9]+| ?[^\t-\r {letters}0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
+
+
+def _words(letters: str) -> re.Pattern:
+    """The same for tokenizers that drop white space."""
+    return re.compile(rf"[{letters}]+|{_ENDINGS}|[0-9]|[^\t-\r {letters}0-9]+")
+
+
+def _cutter(spec: dict) -> Callable[[str], tuple[list[str], bool]] | None:
+    """How a text may be cut under this tokenizer, and whether its pieces are single words; None: not at all."""
     if spec["model"]["type"] != "BPE" or spec.get("post_processor") or spec.get("truncation") or spec.get("padding"):
         return None
     before, normalizer = spec.get("pre_tokenizer") or {}, spec.get("normalizer")
     if before.get("type") == "ByteLevel" and before["use_regex"] and not before["add_prefix_space"] and not normalizer:
-        return lambda text: (_ASCII_BLANK_BEFORE_WORD if text.isascii() else _BLANK_BEFORE_WORD).findall(text)
-    steps = [x["type"] for x in (normalizer or {}).get("normalizers", [])]
-    split = (before.get("pretokenizers") or [{}])[0]
-    words = split.get("type") == "Split" and split["behavior"] == "Removed" and split["invert"] and split["pattern"].get("Regex") == (
-        _ENDINGS + r"|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-    if words and steps == ["NFC", "Replace", "Lowercase"]:
-        return lambda text: _ASCII_WORD.findall(text.lower()) if text.isascii() else _WORD.findall(text)
-    return None
+        ascii_words, words, pieces, lower = _words_with_blank("A-Za-z"), _words_with_blank(_LETTERS), _BLANK_BEFORE_WORD, False
+    else:
+        steps = [x["type"] for x in (normalizer or {}).get("normalizers", [])]
+        split, *others = before.get("pretokenizers") or [{}]
+        known = split.get("type") == "Split" and split["behavior"] == "Removed" and split["invert"] and split["pattern"].get("Regex") == (
+            _ENDINGS + r"|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+        bytes_next = [(x["type"], x.get("use_regex"), x.get("add_prefix_space")) for x in others] == [("ByteLevel", False, False)]
+        if not known or not bytes_next or steps != ["NFC", "Replace", "Lowercase"]:
+            return None
+        ascii_words, words, pieces, lower = _words("a-z"), _words(_LETTERS), _WORD, True
+
+    def cut(text: str) -> tuple[list[str], bool]:
+        if text.isascii():
+            return ascii_words.findall(text.lower() if lower else text), True
+        if _UNCOMMON.search(text):
+            return pieces.findall(text), False
+        return words.findall(text.lower() if lower else text), True
+
+    return cut
+
 
+def _byte_letters() -> dict[int, int]:
+    """The printable characters that stand for bytes in byte-level vocabularies."""
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    return dict(zip([x for x in range(256) if x not in shown], range(256, 512), strict=False))
 
-class Encoder(dict):
-    """Ids of pieces of text, as little-endian bytes of ``dtype``; the dict is the memory of pieces seen so far."""
+
+class _Memory(dict):
+    """Ids by piece of text. What is missing is encoded, and kept unless it is long."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.encode(piece)
+        if len(piece) <= 64:
+            self[piece] = ids
+        return ids
+
+
+class Encoder:
+    """Ids of texts, as little-endian bytes of ``dtype``."""
 
     def __init__(self, spec: str, most_pieces: int = 1_500_000):
         """``most_pieces``: after so many the memory starts anew, which changes speed only."""
-        super().__init__()
         parsed = json.loads(spec)
         self.tokenizer, self.cutter, self.most_pieces = Tokenizer.from_str(spec), _cutter(parsed), most_pieces
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         # Special tokens are found anywhere in a text, also next to white space.
         self.markers = tuple({x["content"][:2] for x in parsed.get("added_tokens", [])})
+        self.model, self.letters = self.tokenizer.model, _byte_letters()
+        self.words, self.pieces = _Memory(self.word), _Memory(self.whole)
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype).tobytes()
+
+    def word(self, word: str) -> bytes:
+        """Ids of what the tokenizer would not split before merging."""
+        size = self.dtype.itemsize
+        return b"".join([x.id.to_bytes(size, "little") for x in self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
-        out, some, size = [], [], 0
-        for text in texts:
-            some.append(text)
-            size += len(text)
-            if size >= _SLICE:
-                out += self._encode(some)
-                some, size = [], 0
-        return out + self._encode(some)
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        cut = [None if self.cutter is None or any(x in text for x in self.markers) else self.cutter(text) for text in texts]
-        if len(self) > self.most_pieces:
-            self.clear()
-        new = list({piece for pieces in cut if pieces for piece in pieces if piece not in self})
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self[piece] = np.array(found.ids, self.dtype).tobytes()
-        out = [self.whole(text) if pieces is None else b"".join(map(self.__getitem__, pieces)) for text, pieces in zip(texts, cut, strict=True)]
-        for piece in new:
-            if len(piece) > 64:
-                del self[piece]
-        return out
+        return [self._encode(text) for text in texts]
+
+    def _encode(self, text: str) -> bytes:
+        if self.cutter is None or any(x in text for x in self.markers):
+            return self.whole(text)
+        if len(self.words) + len(self.pieces) > self.most_pieces:
+            self.words.clear()
+            self.pieces.clear()
+        pieces, single = self.cutter(text)
+        return b"".join(map((self.words if single else self.pieces).__getitem__, pieces))
 
 
 @functools.lru_cache(maxsize=2)

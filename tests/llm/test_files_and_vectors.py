@@ -32,6 +32,14 @@ def test_pieces_give_the_ids_of_the_whole_text(name):
     assert [np.frombuffer(x, code.dtype).tolist() for x in code.encode(texts)] == [library.encode(x, add_special_tokens=False).ids for x in texts]
 
 
+@pytest.mark.parametrize("name, words", [("byte_bpe_50k.json", {"Été", " été", ",", "."}), ("word_bpe_49k.json", {"été", ",", "."})])
+def test_words_with_accents_are_encoded_once(name, words):
+    code, library = Encoder(read_spec(_path(name))), Tokenizer.from_file(_path(name))
+    text = "Été, été. été, été"
+    assert np.frombuffer(code.encode([text])[0], code.dtype).tolist() == library.encode(text, add_special_tokens=False).ids
+    assert set(code.words) == words and not code.pieces
+
+
 @pytest.mark.parametrize("count", [1, 2, 255, 700, 9000])
 @pytest.mark.parametrize("vocabulary", [2, 50_257])
 def test_range_coder_round_trip(count, vocabulary):
