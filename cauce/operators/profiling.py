@@ -370,21 +370,25 @@ def column_scorecard(df: DataFrame) -> DataFrame:
     """Per column: Spark type, rows, NULLs, NULL % (2 places, half to even),
     distinct non-NULL values, numeric flag and a real infinity check."""
     fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for f in fields:
-        c = F.col(f"`{f.name}`")
-        aggs += [F.count_if(c.isNull()).alias(f"{f.name}__nulos"), F.count_distinct(c).alias(f"{f.name}__distintos")]
-        if isinstance(f.dataType, NumericType):
-            aggs.append(F.count_if(F.abs(c.cast("double")) == math.inf).alias(f"{f.name}__inf"))
-        else:
-            aggs.append(F.lit(0).alias(f"{f.name}__inf"))
-    stats = df.agg(*aggs)
-    rows = stats.select("__rows", F.inline(F.array(*[
-        F.struct(F.lit(f.name).alias("columna"), F.lit(f.dataType.simpleString()).alias("tipo"),
-                 F.col(f"`{f.name}__nulos`").alias("nulos"), F.col(f"`{f.name}__distintos`").alias("distintos"),
-                 F.lit(isinstance(f.dataType, NumericType)).alias("es_numerico"),
-                 (F.col(f"`{f.name}__inf`") == 0).alias("sin_infinitos")) for f in fields])))
-    return rows.select("columna", "tipo", F.col("__rows").cast("long").alias("filas"), F.col("nulos").cast("long"),
-                       F.when(F.col("__rows") > 0, F.bround(100.0 * F.col("nulos") / F.col("__rows"), 2)).alias(
-                           "pct_nulos"),
-                       F.col("distintos").cast("long"), "es_numerico", "sin_infinitos")
+    # One narrow row per value, with a place for each type, so that counting
+    # distinct values holds the value alone and not a whole row of NULLs.
+    types = list(dict.fromkeys(f.dataType.simpleString() for f in fields))
+    values = [f"v{k}" for k in range(len(types))]
+    long = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("i"), *[(F.col(f"`{f.name}`") if f.dataType.simpleString() == t else F.lit(None).cast(t)).alias(v)
+                                        for t, v in zip(types, values, strict=True)])
+        for i, f in enumerate(fields)])))
+    present = F.greatest(F.lit(False), *[F.col(v).isNotNull() for v in values])
+    numeric = {f.dataType.simpleString() for f in fields if isinstance(f.dataType, NumericType)}
+    infinite = F.coalesce(*[F.abs(F.col(v).cast("double")) == math.inf for t, v in zip(types, values, strict=True) if t in numeric], F.lit(False))
+    counts = long.groupBy("i", *values).agg(F.count(F.lit(1)).alias("n"))
+    stats = counts.groupBy("i").agg(F.sum("n").alias("filas"), F.sum(F.when(present, 0).otherwise(F.col("n"))).alias("nulos"),
+                                    F.count_if(present).alias("distintos"), F.count_if(infinite).alias("infinitos"))
+    names = df.sparkSession.createDataFrame(
+        [(i, f.name, f.dataType.simpleString(), isinstance(f.dataType, NumericType)) for i, f in enumerate(fields)],
+        "i int, columna string, tipo string, es_numerico boolean")
+    filas, nulos, distintos, infinitos = (F.coalesce(c, F.lit(0)).cast("long") for c in ("filas", "nulos", "distintos", "infinitos"))
+    return names.join(F.broadcast(stats), "i", "left").select(
+        "columna", "tipo", filas.alias("filas"), nulos.alias("nulos"),
+        F.when(filas > 0, F.bround(100.0 * nulos / filas, 2)).alias("pct_nulos"),
+        distintos.alias("distintos"), "es_numerico", (infinitos == 0).alias("sin_infinitos"))

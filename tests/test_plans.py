@@ -23,6 +23,11 @@ def test_wide_reports_scan_once(spark, medium, name):
     assert scans(plan_of(getattr(jobs, name)(spark, medium))) == 1
 
 
+def test_distinct_values_are_counted_on_narrow_rows(spark, medium):
+    """Not on copies of whole rows, one a column, which took a task more than twice the memory."""
+    assert "Expand" not in plan_of(jobs.column_scorecard(spark, medium))
+
+
 def test_merged_checks_scan_each_source_once(spark, medium):
     assert scans(plan_of(jobs.check_sentinel_share(spark, medium))) == 2
 
