@@ -19,18 +19,19 @@ _FREQ_BITS = 18  # slots shared by the order-0 frequencies; at least one for eac
 _LANES, _STEPS = 4096, 256  # most lanes; ids a lane has at least before there is another
 _SURE = 7  # highest confidence
 _HASH_BITS = 18
-_MORE = np.array([1, 2, 3, 4, 5, 6, 7, 7])  # confidence after a right guess
+_NEXT = np.array([1, 1, 1, 1, 2, 2, 3, 3, 1, 2, 3, 4, 5, 6, 7, 7])  # confidence after a wrong guess, by the last one; after a right guess
 _WORD = np.uint64(0xFFFFFFFF)
 _U = np.uint64
 
 
 class _Model:
-    def __init__(self, vocabulary: int, lanes: int):
+    def __init__(self, vocabulary: int, lanes: int, finds: bool):
+        """``finds``: whether ``find`` will be used."""
         if vocabulary > 1 << (_FREQ_BITS - 1):
             raise ValueError(f"at most {1 << (_FREQ_BITS - 1)} different ids")
-        self.size, self.step = vocabulary, 0
-        # By context, order 1 and order 2: the guessed id times eight plus the confidence in it.
-        self.guesses = [np.zeros(vocabulary + 1, np.int64), np.zeros(1 << _HASH_BITS, np.int64)]
+        self.size, self.step, self.finds = vocabulary, 0, finds
+        # By context, order 1 and order 2: the guessed id times eight plus the confidence in it. At first the guess is -1, which is no id.
+        self.guesses = [np.full(vocabulary + 1, -8), np.full(1 << _HASH_BITS, -8)]
         self.last = np.full(lanes, vocabulary, np.int64)
         self.before = self.last.copy()
         self.seen = np.zeros(vocabulary, np.int64)
@@ -45,14 +46,16 @@ class _Model:
             self.pending.clear()
         share = 1 + self.seen * ((1 << _FREQ_BITS) - self.size) // max(1, int(self.seen.sum()))
         share[np.argmax(share)] += (1 << _FREQ_BITS) - share.sum()
-        self.bounds = np.concatenate([[0], np.cumsum(share)]).astype(_U)
-        self.holder = np.repeat(np.arange(self.size), share)
+        ends = np.cumsum(share)
+        self.bounds = ((ends - share) << 32 | ends).astype(_U)  # both ends of an id's slots in one number, read at once
+        if self.finds:
+            self.holder = np.repeat(np.arange(self.size, dtype=np.int32), share)
 
     def predict(self) -> None:
         """For each lane: the guessed ids, and where their parts of the range end."""
         self.at = [self.last, (self.before * 40503 + self.last * 2654435761 >> 5) & ((1 << _HASH_BITS) - 1)]
-        found = [guesses.take(at) for guesses, at in zip(self.guesses, self.at, strict=True)]
-        self.ids, self.sure = [x >> 3 for x in found], [x & _SURE for x in found]
+        self.found = [guesses.take(at) for guesses, at in zip(self.guesses, self.at, strict=True)]
+        self.sure = [x & _SURE for x in self.found]
         self.context = self.sure[1] * (_SURE + 1) + self.sure[0]
         total = self.outcomes.sum(1)
         most = (1 << _RANGE_BITS) - (2 << _FREQ_BITS)  # leaves room for the order-0 slots
@@ -63,12 +66,12 @@ class _Model:
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Lower and upper end of each lane's id in the range."""
-        low = self.first + (self.rest * self.bounds.take(ids) >> _U(_FREQ_BITS))
-        high = self.first + (self.rest * self.bounds.take(ids + 1) >> _U(_FREQ_BITS))
-        self.right = [self.ids[0] == ids, self.ids[1] == ids]
-        hit2 = self.right[1] & (self.sure[1] > 0)
-        hit1 = self.right[0] & (self.sure[0] > 0) & ~hit2
-        self.outcome = hit1 + 2 * hit2
+        slots = self.bounds.take(ids)
+        low = self.first + (self.rest * (slots >> _U(32)) >> _U(_FREQ_BITS))
+        high = self.first + (self.rest * (slots & _WORD) >> _U(_FREQ_BITS))
+        self.right = [x >> 3 == ids for x in self.found]
+        hit1, hit2 = self.right
+        self.outcome = np.where(hit2, np.int8(2), hit1.view(np.int8))
         low, high = np.where(hit1, self.second, low), np.where(hit1, self.first, high)
         return np.where(hit2, _U(0), low), np.where(hit2, self.second, high)
 
@@ -77,15 +80,15 @@ class _Model:
         inside = np.maximum(place, self.first) - self.first
         slot = (((inside + _U(1)) << _U(_FREQ_BITS)) - _U(1)) // self.rest
         ids = self.holder[np.minimum(slot, _U((1 << _FREQ_BITS) - 1)).astype(np.int64)]
-        return np.where(place < self.second, self.ids[1], np.where(place < self.first, self.ids[0], ids))
+        return np.where(place < self.second, self.found[1] >> 3, np.where(place < self.first, self.found[0] >> 3, ids))
 
     def update(self, ids: np.ndarray) -> None:
         """Learn the ids that ``interval`` was last asked for."""
         self.outcomes += np.bincount(self.context * 3 + self.outcome, minlength=self.outcomes.size).reshape(-1, 3)
-        fresh = ids * 8 + 1
-        for guesses, at, old, right, sure in zip(self.guesses, self.at, self.ids, self.right, self.sure, strict=True):
-            weaker = np.where(sure > 1, old * 8 + (sure >> 1), fresh)
-            guesses[at] = np.where(right, ids * 8 + _MORE.take(sure), weaker)
+        fresh = ids << 3
+        for guesses, at, old, right, sure in zip(self.guesses, self.at, self.found, self.right, self.sure, strict=True):
+            # A guess stays while there is confidence in it; a right one is the id itself.
+            guesses[at] = np.where(sure > 1, old - sure, fresh) + _NEXT.take(sure + (right.view(np.int8) << 3))
         self.before, self.last = self.last, ids
         self.pending.append(ids)
         self.step += 1
@@ -112,39 +115,36 @@ def encode(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
     table = np.zeros(lanes * steps, np.int64)
     table[: len(ids)] = ids
     table = np.ascontiguousarray(table.reshape(lanes, steps).T)
-    model, lane = _Model(vocabulary, lanes), np.arange(lanes)
-    low, width, used = np.zeros(lanes, _U), np.full(lanes, ~_U(0), _U), np.zeros(lanes, np.int64)
-    words = np.zeros((lanes, steps + 2), np.uint32)
-    for row in table:
+    model = _Model(vocabulary, lanes, finds=False)
+    low, width = np.zeros(lanes, _U), np.full(lanes, ~_U(0), _U)
+    words, done = np.zeros((steps + 2, lanes), np.uint32), np.ones((steps + 2, lanes), bool)
+    for step, row in enumerate(table):
         model.predict()
         low, width, full = _narrow(low, width, *model.interval(row))
-        words[lane[full], used[full]] = low[full] >> _U(32)
-        used += full
+        words[step], done[step] = low >> _U(32), full
         low, width = np.where(full, low << _U(32), low), np.where(full, width << _U(32), width)
         model.update(row)
-    for part in (low >> _U(32), low & _WORD):
-        words[lane, used] = part
-        used += 1
-    return words[np.arange(steps + 2) < used[:, None]], used.astype(np.uint32)
+    words[-2:] = low >> _U(32), low & _WORD
+    return words.T[done.T], done.sum(0, np.uint32)
 
 
 def decode(words: np.ndarray, used: np.ndarray, count: int, vocabulary: int) -> np.ndarray:
     """The ``count`` ids that ``encode`` was given."""
     lanes = len(used)
     steps = -(-count // lanes)
-    model = _Model(vocabulary, lanes)
+    model = _Model(vocabulary, lanes, finds=True)
     end = np.cumsum(used.astype(np.int64))
     at = end - used
-    words = np.append(words, np.uint32(0)).astype(_U)
+    words = np.append(words, np.uint32(0))
     low, width = np.zeros(lanes, _U), np.full(lanes, ~_U(0), _U)
-    code = words[at] << _U(32) | words[at + 1]
+    code = words[at].astype(_U) << _U(32) | words[at + 1]
     at = at + 2
     table = np.zeros((steps, lanes), np.int64)
     for row in table:
         model.predict()
         row[:] = model.find(np.minimum((code - low) // (width >> _U(_RANGE_BITS)), _U((1 << _RANGE_BITS) - 1)))
         low, width, full = _narrow(low, width, *model.interval(row))
-        code = np.where(full, code << _U(32) | words[np.minimum(at, len(words) - 1)], code)
+        code = np.where(full, code << _U(32) | words.take(at, mode="clip"), code)
         at += full
         low, width = np.where(full, low << _U(32), low), np.where(full, width << _U(32), width)
         model.update(row.copy())

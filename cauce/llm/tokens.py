@@ -1,19 +1,22 @@
 """Encoding whole texts with a Hugging Face ``tokenizers`` file, inside tasks.
 
 Byte-pair encoders split a text into words before merging, so no token spans
-two words. Texts in common alphabets are cut into just these words; the
-library's model merges each distinct word once and its ids are remembered.
-Texts with other characters are cut at white space only, and the whole
-tokenizer encodes each distinct piece. A text's ids are its pieces' ids in
-order. That equals encoding the whole text and is several times faster. Where
-a cut would not be safe (another kind of pre-tokenizer, or a text that may
-hold one of the special tokens) the whole text is encoded.
+two words. Texts in common alphabets are cut into just these words, many texts
+at once with numpy; Arrow finds the distinct ones, the library's model merges
+each once and its ids are remembered. Texts with other characters are cut at
+white space only, and the whole tokenizer encodes each distinct piece. A text's
+ids are its pieces' ids in order. That equals encoding the whole text and is
+several times faster. Where a cut would not be safe (another kind of
+pre-tokenizer, or a text that may hold one of the special tokens) the whole
+text is encoded.
 """
 
 from __future__ import annotations
 
+import codecs
 import functools
 import hashlib
+import itertools
 import json
 import os
 import re
@@ -41,48 +44,67 @@ _UNCOMMON = re.compile(f"[^\x00-\x7f{_LETTERS}{_SIGNS}]")
 
 _ENDINGS = "'s|'t|'re|'ve|'m|'ll|'d"
 
-
-def _words_with_blank(letters: str) -> re.Pattern:
-    """The byte-level tokenizers' own pattern, as far as texts with these letters need it, with the commonest case first."""
-    return re.compile(rf" ?[{letters}]+|{_ENDINGS}| ?[0-9]+| ?[^\t-\r {letters}0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
-
-
-def _words(letters: str) -> re.Pattern:
-    """The same for tokenizers that drop white space."""
-    return re.compile(rf"[{letters}]+|{_ENDINGS}|[0-9]|[^\t-\r {letters}0-9]+")
-
-
-def _cutter(spec: dict) -> Callable[[str], tuple[list[str], bool]] | None:
-    """How a text may be cut under this tokenizer, and whether its pieces are single words; None: not at all."""
+_EDGE = "\uffff"  # put between texts; Unicode keeps it free, and texts with it are not common ones
+_OTHER, _LETTER, _DIGIT, _WHITE, _BORDER = range(5)
+
+
+@functools.cache
+def _kinds() -> np.ndarray:
+    """Kind of each 16-bit character, as far as common texts have it."""
+    kinds = np.full(1 << 16, _OTHER, np.uint8)
+    low = "".join(map(chr, range(0x500)))
+    for kind, pattern in ((_LETTER, _LETTERS), (_DIGIT, "0-9"), (_WHITE, "\t-\r ")):
+        kinds[[ord(x) for x in re.findall(f"[{pattern}]", low)]] = kind
+    kinds[ord(_EDGE)] = _BORDER
+    return kinds
+
+
+def _word_starts(text: np.ndarray, blanks: bool) -> np.ndarray:
+    """Where words start in 16-bit characters that begin and end with an edge.
+
+    These are the matches of the tokenizers' own patterns: an English ending, a
+    run of letters, of digits or of other signs, and white space. With
+    ``blanks``, a word has the blank before it, and the last white space before
+    a word is apart from the rest; without, each digit is a word."""
+    kind = _kinds().take(text)
+    new = kind == _BORDER
+    new[1:] |= kind[1:] != kind[:-1]
+    if blanks:
+        last = np.flatnonzero((kind[:-1] == _WHITE) & new[1:] & (kind[1:] != _BORDER))
+        new[last] = True
+        new[last[text[last] == ord(" ")] + 1] = False
+    else:
+        new |= kind == _DIGIT
+    marks = np.flatnonzero(text == ord("'"))
+    marks = marks[new[marks]]
+    first, second = text[marks + 1], text.take(marks + 2, mode="clip")
+    short = np.isin(first, [ord(x) for x in "stmd"])
+    long = np.isin(first, [ord("r"), ord("v")]) & (second == ord("e")) | (first == ord("l")) & (second == ord("l"))
+    new[marks[short | long] + 1] = False
+    new[marks[short] + 2] = True
+    new[marks[long] + 3] = True
+    return new
+
+
+def _cut_by(spec: dict) -> tuple[bool, re.Pattern] | None:
+    """Whether words keep the blank before them under this tokenizer, and the pattern of other texts' pieces; None: texts can't be cut."""
     if spec["model"]["type"] != "BPE" or spec.get("post_processor") or spec.get("truncation") or spec.get("padding"):
         return None
     before, normalizer = spec.get("pre_tokenizer") or {}, spec.get("normalizer")
     if before.get("type") == "ByteLevel" and before["use_regex"] and not before["add_prefix_space"] and not normalizer:
-        ascii_words, words, pieces, lower = _words_with_blank("A-Za-z"), _words_with_blank(_LETTERS), _BLANK_BEFORE_WORD, False
-    else:
-        steps = [x["type"] for x in (normalizer or {}).get("normalizers", [])]
-        split, *others = before.get("pretokenizers") or [{}]
-        known = split.get("type") == "Split" and split["behavior"] == "Removed" and split["invert"] and split["pattern"].get("Regex") == (
-            _ENDINGS + r"|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-        bytes_next = [(x["type"], x.get("use_regex"), x.get("add_prefix_space")) for x in others] == [("ByteLevel", False, False)]
-        if not known or not bytes_next or steps != ["NFC", "Replace", "Lowercase"]:
-            return None
-        ascii_words, words, pieces, lower = _words("a-z"), _words(_LETTERS), _WORD, True
-
-    def cut(text: str) -> tuple[list[str], bool]:
-        if text.isascii():
-            return ascii_words.findall(text.lower() if lower else text), True
-        if _UNCOMMON.search(text):
-            return pieces.findall(text), False
-        return words.findall(text.lower() if lower else text), True
-
-    return cut
+        return True, _BLANK_BEFORE_WORD
+    steps = [x["type"] for x in (normalizer or {}).get("normalizers", [])]
+    split, *others = before.get("pretokenizers") or [{}]
+    known = split.get("type") == "Split" and split["behavior"] == "Removed" and split["invert"] and split["pattern"].get("Regex") == (
+        _ENDINGS + r"|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+    bytes_next = [(x["type"], x.get("use_regex"), x.get("add_prefix_space")) for x in others] == [("ByteLevel", False, False)]
+    return (False, _WORD) if known and bytes_next and steps == ["NFC", "Replace", "Lowercase"] else None
 
 
-def _byte_letters() -> dict[int, int]:
-    """The printable characters that stand for bytes in byte-level vocabularies."""
-    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    return dict(zip([x for x in range(256) if x not in shown], range(256, 512), strict=False))
+def _byte_letters() -> str:
+    """The printable characters that stand for the 256 bytes in byte-level vocabularies."""
+    shown, others = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}, itertools.count(256)
+    return "".join(chr(x if x in shown else next(others)) for x in range(256))
 
 
 class _Memory(dict):
@@ -105,7 +127,8 @@ class Encoder:
     def __init__(self, spec: str, most_pieces: int = 1_500_000):
         """``most_pieces``: after so many the memory starts anew, which changes speed only."""
         parsed = json.loads(spec)
-        self.tokenizer, self.cutter, self.most_pieces = Tokenizer.from_str(spec), _cutter(parsed), most_pieces
+        self.tokenizer, self.most_pieces = Tokenizer.from_str(spec), most_pieces
+        self.blanks, self.piece = _cut_by(parsed) or (False, None)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         # Special tokens are found anywhere in a text, also next to white space.
         self.markers = tuple({x["content"][:2] for x in parsed.get("added_tokens", [])})
@@ -118,20 +141,62 @@ class Encoder:
     def word(self, word: str) -> bytes:
         """Ids of what the tokenizer would not split before merging."""
         size = self.dtype.itemsize
-        return b"".join([x.id.to_bytes(size, "little") for x in self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))])
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text."""
-        return [self._encode(text) for text in texts]
-
-    def _encode(self, text: str) -> bytes:
-        if self.cutter is None or any(x in text for x in self.markers):
-            return self.whole(text)
+        spelled, _ = codecs.charmap_decode(word.encode(), "strict", self.letters)
+        return b"".join([x.id.to_bytes(size, "little") for x in self.model.tokenize(spelled)])
+
+    def encode(self, texts: list[str], most_characters: int = 1 << 20) -> list[bytes]:
+        """The ids of each text. Common texts are cut together, up to ``most_characters`` or a single longer one."""
+        found, common, held = [b""] * len(texts), ([], []), [0, 0]
+
+        def flush(group: int) -> None:
+            for i, ids in zip(common[group], self._common([texts[i] for i in common[group]]), strict=True):
+                found[i] = ids
+            common[group].clear()
+            held[group] = 0
+
+        for i, text in enumerate(texts):
+            plain = text.isascii()
+            if self.piece is None or any(x in text for x in self.markers):
+                found[i] = self.whole(text)
+            elif not plain and _UNCOMMON.search(text):
+                self._forget()
+                found[i] = b"".join(map(self.pieces.__getitem__, self.piece.findall(text)))
+            else:
+                # Texts with accents go by themselves: texts of one language share more words.
+                if held[plain] + len(text) > most_characters:
+                    flush(plain)
+                common[plain].append(i)
+                held[plain] += len(text)
+        flush(False)
+        flush(True)
+        return found
+
+    def _forget(self) -> None:
         if len(self.words) + len(self.pieces) > self.most_pieces:
             self.words.clear()
             self.pieces.clear()
-        pieces, single = self.cutter(text)
-        return b"".join(map((self.words if single else self.pieces).__getitem__, pieces))
+
+    def _common(self, texts: list[str]) -> list[bytes]:
+        """Ids of texts in common letters."""
+        self._forget()
+        joined = _EDGE.join(["", *(texts if self.blanks else [x.lower() for x in texts]), ""])
+        text = np.frombuffer(joined.encode("utf-16-le"), "<u2")
+        starts = np.flatnonzero(_word_starts(text, self.blanks))
+        words = _binary(np.append(starts, len(text)) * 2, text).dictionary_encode()
+        _, ends, spelled = words.dictionary.buffers()
+        ends, spelled = (np.frombuffer(ends, np.int64, len(words.dictionary) + 1) // 2).tolist(), str(spelled, "utf-16-le")
+        distinct = [spelled[a:b] for a, b in zip(ends, ends[1:], strict=False)]
+        # The first is the edge, which has no ids; nor has white space where words go without.
+        ids = [b"", *(self.words[x] if self.blanks or x.strip("\t\n\v\f\r ") else b"" for x in distinct[1:])]
+        _, ends, data = _binary(np.cumsum([0, *map(len, ids)]), b"".join(ids)).take(words.indices).buffers()
+        borders = np.frombuffer(ends, np.int64)[np.flatnonzero(text[starts] == ord(_EDGE))].tolist()
+        data = memoryview(data or b"")
+        return [bytes(data[a:b]) for a, b in zip(borders, borders[1:], strict=False)]
+
+
+def _binary(ends: np.ndarray, data: np.ndarray | bytes) -> pa.LargeBinaryArray:
+    """The strings that lie one after the other in ``data``."""
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data)])
 
 
 @functools.lru_cache(maxsize=2)

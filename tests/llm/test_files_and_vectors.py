@@ -40,6 +40,34 @@ def test_words_with_accents_are_encoded_once(name, words):
     assert set(code.words) == words and not code.pieces
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_texts_cut_together_keep_their_own_ids(name):
+    rng, code, library = random.Random(4), Encoder(read_spec(_path(name))), Tokenizer.from_file(_path(name))
+    common = ["'re", "'ve", "'ll", "'m", "'d", "'t", "'LL", "'r", "'", "x", "É", "ж", "«", " ", " ", "\n", "\t", "\x1c", "\x00", "12", "!", "e", "l"]
+    texts = ["".join(rng.choices(common, k=rng.randint(0, 12))) for _ in range(6000)]
+    got = code.encode(texts, most_characters=200)
+    assert [np.frombuffer(x, code.dtype).tolist() for x in got] == [library.encode(x, add_special_tokens=False).ids for x in texts]
+    assert not code.pieces
+
+
+def test_words_of_many_texts_are_looked_up_once():
+    class Counted(dict):
+        looked_up = 0
+
+        def __getitem__(self, word):
+            self.looked_up += 1
+            return super().__getitem__(word)
+
+        def __missing__(self, word):
+            self[word] = code.word(word)
+            return self[word]
+
+    code = Encoder(read_spec(_path("byte_bpe_50k.json")))
+    code.words = Counted()
+    assert len(set(code.encode(["one two, one two"] * 500))) == 1
+    assert set(code.words) == {"one", " one", " two", ","} and code.words.looked_up <= 8
+
+
 @pytest.mark.parametrize("count", [1, 2, 255, 700, 9000])
 @pytest.mark.parametrize("vocabulary", [2, 50_257])
 def test_range_coder_round_trip(count, vocabulary):
