@@ -183,18 +183,19 @@ class Encoder:
         text = np.frombuffer(joined.encode("utf-16-le"), "<u2")
         starts = np.flatnonzero(_word_starts(text, self.blanks))
         words = _binary(np.append(starts, len(text)) * 2, text).dictionary_encode()
+        # The first distinct word is the edge, which has no ids; nor has white space where words go without.
         _, ends, spelled = words.dictionary.buffers()
-        ends, spelled = (np.frombuffer(ends, np.int64, len(words.dictionary) + 1) // 2).tolist(), str(spelled, "utf-16-le")
+        ends = (np.frombuffer(ends, np.int64, len(words.dictionary) + 1)[1:] // 2 - 1).tolist()
+        spelled = str(memoryview(spelled)[2:], "utf-16-le")
         distinct = [spelled[a:b] for a, b in zip(ends, ends[1:], strict=False)]
-        # The first is the edge, which has no ids; nor has white space where words go without.
-        ids = [b"", *(self.words[x] if self.blanks or x.strip("\t\n\v\f\r ") else b"" for x in distinct[1:])]
-        _, ends, data = _binary(np.cumsum([0, *map(len, ids)]), b"".join(ids)).take(words.indices).buffers()
+        ids = [b"", *(map(self.words.__getitem__, distinct) if self.blanks else (self.words[x] if x.strip("\t\n\v\f\r ") else b"" for x in distinct))]
+        _, ends, data = pa.array(ids, pa.large_binary()).take(words.indices).buffers()
         borders = np.frombuffer(ends, np.int64)[np.flatnonzero(text[starts] == ord(_EDGE))].tolist()
         data = memoryview(data or b"")
         return [bytes(data[a:b]) for a, b in zip(borders, borders[1:], strict=False)]
 
 
-def _binary(ends: np.ndarray, data: np.ndarray | bytes) -> pa.LargeBinaryArray:
+def _binary(ends: np.ndarray, data: np.ndarray) -> pa.LargeBinaryArray:
     """The strings that lie one after the other in ``data``."""
     return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data)])
 
